@@ -127,7 +127,7 @@ type_mentions AS (
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each landed line once, temporary files skipped, with its key."""
-    return landed_lines(tables.bib_lines(spark, folder)).select("path", "byte_offset", "line")
+    return landed_lines(tables.bib_lines(spark, folder))
 
 
 READ_LINES_SQL = LANDED_LINES_SQL + "\nSELECT path, byte_offset, line FROM lines"
@@ -157,7 +157,7 @@ WRITE_COUNTS_SQL = AUTHOR_MENTIONS_SQL_PREFIX + \
 def match_end_tags_report(spark: SparkSession, folder: str) -> DataFrame:
     """(path, byte_offset, pub_type) per line and default type closed on it."""
     mentions = match_end_tags(_lines(spark, folder), _types(spark, folder))
-    return drop_copies(mentions, per=["pub_type"])
+    return drop_copies(mentions)
 
 
 MATCH_END_TAGS_SQL = LANDED_LINES_SQL + type_mentions_sql(True) + \
@@ -166,7 +166,7 @@ MATCH_END_TAGS_SQL = LANDED_LINES_SQL + type_mentions_sql(True) + \
 
 def filter_tagged_lines_report(spark: SparkSession, folder: str) -> DataFrame:
     """Landed lines holding a bare ``<author>`` tag."""
-    return drop_copies(filter_tagged_lines(_lines(spark, folder))).select("path", "byte_offset", "line")
+    return drop_copies(filter_tagged_lines(_lines(spark, folder)).select("path", "byte_offset", "line"))
 
 
 FILTER_TAGGED_LINES_SQL = AUTHOR_MENTIONS_SQL_PREFIX + "\nSELECT path, byte_offset, line FROM tagged"
@@ -439,7 +439,7 @@ TOP_EDITORS_SQL = top_elements_sql("editor")
 
 def end_tag_census(spark: SparkSession, folder: str) -> DataFrame:
     """(tag, n): every distinct closing-tag text and the lines holding it."""
-    mentions = drop_copies(closing_tag_mentions(_lines(spark, folder)), per=["tag"])
+    mentions = drop_copies(closing_tag_mentions(_lines(spark, folder)))
     return count_by_key(mentions, "tag")
 
 
@@ -531,8 +531,8 @@ SELECT reason, n FROM totals WHERE n > 0"""
 
 def invalid_author_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines on which first-author extraction fails (quarantine list)."""
-    return drop_copies(broken_element_lines(_lines(spark, folder), "author")).select(
-        "path", "byte_offset", "line")
+    return drop_copies(broken_element_lines(_lines(spark, folder), "author").select(
+        "path", "byte_offset", "line"))
 
 
 INVALID_AUTHOR_LINES_SQL = LANDED_LINES_SQL + """
@@ -567,8 +567,8 @@ def author_counts_with_quarantine(spark: SparkSession, folder: str) -> DataFrame
     instead of failing, written as a name-sorted count file."""
     work = new_work_dir(spark, "author-counts-with-quarantine")
     lines = _lines(spark, folder)
-    jobs.write_quarantine(drop_copies(broken_element_lines(lines, "author")).select(
-        "path", "byte_offset", "line"), f"{work}/quarantine")
+    jobs.write_quarantine(drop_copies(broken_element_lines(lines, "author").select(
+        "path", "byte_offset", "line")), f"{work}/quarantine")
     counts = jobs.element_counts(lines, "author", "author", strict=False)
     return jobs.write_sorted_counts(counts, f"{work}/counts", "author")
 
@@ -606,7 +606,7 @@ SELECT min(author) AS author, n FROM parsed GROUP BY n ORDER BY n DESC LIMIT 5""
 
 def publication_counts_by_file(spark: SparkSession, folder: str) -> DataFrame:
     """(path, pub_type, n): default type counts per landed file."""
-    mentions = drop_copies(match_end_tags(_lines(spark, folder), _types(spark, folder)), per=["pub_type"])
+    mentions = drop_copies(match_end_tags(_lines(spark, folder), _types(spark, folder)))
     return mentions.groupBy("path", "pub_type").agg(F.count(F.lit(1)).alias("n"))
 
 

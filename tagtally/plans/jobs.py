@@ -58,7 +58,7 @@ def publication_counts(lines: DataFrame, types=DEFAULT_TYPES) -> DataFrame:
 
     A line adds at most one to a type and may add to several; types without
     a match get no row."""
-    return count_by_key(drop_copies(match_end_tags(lines, types), per=["pub_type"]), "pub_type")
+    return count_by_key(drop_copies(match_end_tags(lines, types)), "pub_type")
 
 
 def element_counts(lines: DataFrame, tag: str, alias: str | None = None,

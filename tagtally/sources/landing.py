@@ -8,9 +8,10 @@ see each landed line once:
 * :func:`visible_lines` drops temporary files and removes a byte-order mark
   opening a file.  It is row-local, so Spark fuses it into the scan stage.
 * :func:`drop_copies` keeps one row per (path, byte_offset).  It shuffles,
-  so jobs first narrow the rows (filter tagged lines, cut out the value) and
-  only then drop copies: since copies are identical, deduplicating after a
-  row-local step gives the same result and moves far fewer bytes.
+  so jobs first narrow the rows (filter tagged lines, cut out the value,
+  keep only the columns they need) and only then drop copies: since copies
+  are identical rows, deduplicating after a row-local step gives the same
+  result and moves far fewer bytes.
 """
 
 from __future__ import annotations
@@ -32,21 +33,30 @@ def visible_lines(raw: DataFrame) -> DataFrame:
     return df
 
 
-def drop_copies(df: DataFrame, per: list[str] | tuple[str, ...] = ()) -> DataFrame:
-    """One row per landed line, keyed by (path, byte_offset), or one row per
-    line and value of ``per`` when a line gives several rows (several record
-    types or closing tags on one line).
+def drop_copies(df: DataFrame) -> DataFrame:
+    """One row per landed line and derived value.
+
+    ``df`` holds the line key (path, byte_offset) and columns computed from
+    the line alone (its text, a record type, a tag value, the landing day).
+    The ingest table stores a re-ingested copy as an exact repeat of the
+    original row, so every such row repeats too, and a plain ``distinct``
+    removes exactly the copies.  ``distinct`` groups on the columns
+    themselves, which Spark runs as a partial hash aggregate before the
+    shuffle and a final one after; keeping any one value per key instead
+    (``dropDuplicates``) would need a sort of every row.  A line that gives
+    several rows (several record types or closing tags) keeps them all.
 
     Input read straight from files has no byte offsets and no copies, and is
     returned as it is."""
     if not set(LINE_KEY) <= set(df.columns):
         return df
-    return df.dropDuplicates([*LINE_KEY, *per])
+    return df.distinct()
 
 
-def landed_lines(raw: DataFrame) -> DataFrame:
-    """Every landed line once: :func:`visible_lines` then :func:`drop_copies`."""
-    return drop_copies(visible_lines(raw))
+def landed_lines(raw: DataFrame, columns=("path", "byte_offset", "line")) -> DataFrame:
+    """Every landed line once, as ``columns``: :func:`visible_lines`, then
+    :func:`drop_copies`."""
+    return drop_copies(visible_lines(raw).select(*columns))
 
 
 def read_dump_files(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
