@@ -131,3 +131,19 @@ def test_quarantine_ranking(spark, scratch):
     assert [tuple(r) for r in out.collect()] == [("C", 4), ("A", 3)]
     bad = spark.read.parquet(f"{scratch}/q")
     assert sorted((r.line, r.reason) for r in bad.collect()) == [("B\t3.5", "bad_count"), ("D", "no_tab")]
+
+
+def test_command_line(spark, scratch):
+    from tagtally.__main__ import main
+
+    d = _dump(scratch)
+    assert main(["author-counts", d, f"{scratch}/authors"]) == 0
+    assert _read_text(f"{scratch}/authors").startswith("Ana Lima\t4\n")
+    assert main(["top-authors", f"{scratch}/authors", f"{scratch}/ranking", "--k", "2"]) == 0
+    assert _read_text(f"{scratch}/ranking") == "Ana Lima\t4\nBo Chen\t2\n"
+    assert main(["publication-counts", d, f"{scratch}/types", "--types", "www,article"]) == 0
+    assert _read_text(f"{scratch}/types") == "article\t2\nwww\t1\n"
+    # an existing output folder and a malformed author line both end in status 1
+    assert main(["author-counts", d, f"{scratch}/authors"]) == 1
+    _write(f"{scratch}/bad/part.xml", b"<author>A</author>\n<author>B\n")
+    assert main(["author-counts", f"{scratch}/bad", f"{scratch}/bad-out"]) == 1
