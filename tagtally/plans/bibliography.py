@@ -80,6 +80,16 @@ lines AS (
 )"""
 
 
+# the same lines with their text as stored (no byte-order mark removed)
+STORED_LINES_SQL = """
+WITH lines AS (
+  SELECT DISTINCT path, byte_offset, line
+  FROM bib_lines
+  WHERE NOT (starts_with(regexp_extract(path, '[^/]*$'), '_')
+             OR starts_with(regexp_extract(path, '[^/]*$'), '.'))
+)"""
+
+
 def _mentions_sql(tag: str, alias: str) -> str:
     o, c = f"<{tag}>", f"</{tag}>"
     return f""",
@@ -169,7 +179,8 @@ def filter_tagged_lines_report(spark: SparkSession, folder: str) -> DataFrame:
     return drop_copies(filter_tagged_lines(_lines(spark, folder)).select("path", "byte_offset", "line"))
 
 
-FILTER_TAGGED_LINES_SQL = AUTHOR_MENTIONS_SQL_PREFIX + "\nSELECT path, byte_offset, line FROM tagged"
+FILTER_TAGGED_LINES_SQL = STORED_LINES_SQL + \
+    "\nSELECT path, byte_offset, line FROM lines WHERE contains(line, '<author>')"
 
 
 def extract_first_element_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -274,7 +285,7 @@ def author_ranking_via_count_files(spark: SparkSession, folder: str) -> DataFram
 
 def line_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How often each exact line text occurs, to spot boilerplate."""
-    lines = drop_copies(_lines(spark, folder).select("path", "byte_offset", "line"))
+    lines = landed_lines(tables.bib_lines(spark, folder))
     return count_by_key(lines.where(F.col("line").isNotNull()), "line")
 
 
@@ -535,7 +546,7 @@ def invalid_author_lines(spark: SparkSession, folder: str) -> DataFrame:
         "path", "byte_offset", "line"))
 
 
-INVALID_AUTHOR_LINES_SQL = LANDED_LINES_SQL + """
+INVALID_AUTHOR_LINES_SQL = STORED_LINES_SQL + """
 SELECT path, byte_offset, line FROM lines
 WHERE contains(line, '<author>')
   AND (instr(line, '</author>') = 0 OR instr(line, '</author>') < instr(line, '<author>') + 8)"""

@@ -5,8 +5,12 @@ lines of temporary files (names starting with '_' or '.') and re-ingested
 copies that repeat a (path, byte_offset) with identical content.  The jobs
 see each landed line once:
 
-* :func:`visible_lines` drops temporary files and removes a byte-order mark
-  opening a file.  It is row-local, so Spark fuses it into the scan stage.
+* :func:`visible_lines` drops temporary files.  It is row-local, so Spark
+  fuses it into the scan stage, and it leaves the ``line`` column as stored,
+  so that filters on the line text reach the Parquet scan.
+* :func:`without_bom` removes a byte-order mark opening a file, for the
+  jobs that return line text.  A leading mark never changes whether a line
+  holds a tag or the value of an element on it, so the counting jobs skip it.
 * :func:`drop_copies` keeps one row per (path, byte_offset).  It shuffles,
   so jobs first narrow the rows (filter tagged lines, cut out the value,
   keep only the columns they need) and only then drop copies: since copies
@@ -26,11 +30,15 @@ LINE_SCHEMA = "path STRING, byte_offset BIGINT, modified_at TIMESTAMP, line STRI
 
 
 def visible_lines(raw: DataFrame) -> DataFrame:
-    """Lines of non-temporary files, with a leading byte-order mark removed."""
-    df = raw.where(~is_hidden_file("path"))
-    if "byte_offset" in df.columns:
-        df = df.withColumn("line", strip_leading_bom("line", "byte_offset"))
-    return df
+    """Lines of non-temporary files, as stored."""
+    return raw.where(~is_hidden_file("path"))
+
+
+def without_bom(df: DataFrame) -> DataFrame:
+    """The lines with a byte-order mark opening a file removed."""
+    if "byte_offset" not in df.columns:
+        return df
+    return df.withColumn("line", strip_leading_bom("line", "byte_offset"))
 
 
 def drop_copies(df: DataFrame) -> DataFrame:
@@ -54,9 +62,9 @@ def drop_copies(df: DataFrame) -> DataFrame:
 
 
 def landed_lines(raw: DataFrame, columns=("path", "byte_offset", "line")) -> DataFrame:
-    """Every landed line once, as ``columns``: :func:`visible_lines`, then
-    :func:`drop_copies`."""
-    return drop_copies(visible_lines(raw).select(*columns))
+    """Every landed line once, as ``columns``, with the opening byte-order
+    mark of a file removed."""
+    return drop_copies(without_bom(visible_lines(raw)).select(*columns))
 
 
 def read_dump_files(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:

@@ -6,15 +6,20 @@ and the ledger of files merged so far::
     <store>/v000003-<run id>/table/    (key, n)       Parquet
     <store>/v000003-<run id>/ledger/   (path)         Parquet
 
-A run reads the newest committed version, takes the lines of files not in
-its ledger (a left anti join on ``path``; the ledger has one row per file,
-so adaptive execution broadcasts it while it is small), counts them, adds
-the counts to the stored table with a full outer join on the key, and
-writes the next version: ledger first, table last.  The table's success
-marker commits the version, so a run that stops half way leaves an
-uncommitted folder that readers and later runs ignore, and rerunning
-merges the same files again exactly once.  A re-ingested copy of a line of
-a merged file has a merged path and adds nothing.
+A run reads the newest committed version and finds the files not in its
+ledger at file granularity: the distinct paths of the lines (one partial
+row per file and task) minus the ledger.  That list is materialised in the
+shared checkpoint folder and counted; when it is short enough it is
+broadcast and the lines are filtered against it in the scan stage, without
+moving a line; otherwise the lines are semi-joined to it by path, and
+adaptive execution splits the partition of a very large file.  The new
+lines are counted, the counts are added to the stored table with a full
+outer join on the key, and the next version is written: ledger first,
+table last.  The table's success marker commits the version, so a run that
+stops half way leaves an uncommitted folder that readers and later runs
+ignore, and rerunning merges the same files again exactly once.  A
+re-ingested copy of a line of a merged file has a merged path and adds
+nothing; copies within the new files are dropped by the count itself.
 """
 
 from __future__ import annotations
@@ -26,7 +31,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtally.plans.jobs import author_counts, default_types, publication_counts
+from tagtally.plans.jobs import author_counts, default_types, publication_counts, save
 from tagtally.session import new_work_dir
 from tagtally.sources import fs, tables
 from tagtally.sources.landing import visible_lines
@@ -34,6 +39,11 @@ from tagtally.sources.landing import visible_lines
 Counter = Callable[[DataFrame], DataFrame]
 _VERSION = re.compile(r"^v(\d{6})-[0-9a-f]{32}$")
 
+# New files per run up to which their path list is broadcast (about 100
+# bytes a path, so at most some 20 MB per executor); beyond it the lines are
+# joined to the list through a shuffle.
+BROADCAST_PATHS = 200_000
+
 
 def committed_versions(spark: SparkSession, store: str) -> list[tuple[int, str]]:
     """(number, folder) of versions whose table was fully written, oldest first."""
@@ -60,8 +70,13 @@ def _ledger(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.parquet(f"{versions[-1][1]}/ledger")
 
 
+def new_files(lines: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Distinct paths of ``lines`` that the ledger does not hold."""
+    return lines.select("path").distinct().join(ledger, "path", "left_anti")
+
+
 def merge_new_files(lines: DataFrame, store: str, count: Counter, key: str,
-                    landed_until=None) -> str:
+                    landed_until=None, broadcast_limit: int = BROADCAST_PATHS) -> str:
     """Merge the lines of files not merged yet into the stored table.
 
     ``lines`` are visible dump lines (path, byte_offset, modified_at, line);
@@ -74,16 +89,18 @@ def merge_new_files(lines: DataFrame, store: str, count: Counter, key: str,
     ledger = _ledger(spark, store)
     current = read_store(spark, store, key)
 
-    fresh = lines.join(ledger, "path", "left_anti")
     if landed_until is not None:
-        fresh = fresh.where(F.col("modified_at") <= F.lit(landed_until))
+        lines = lines.where(F.col("modified_at") <= F.lit(landed_until))
+    fresh_paths = save(new_files(lines, ledger))
+    small = fresh_paths.count() <= broadcast_limit
+    fresh = lines.join(F.broadcast(fresh_paths) if small else fresh_paths, "path", "left_semi")
     added = count(fresh)
     merged = (
         current.alias("a").join(added.alias("b"), key, "full_outer")
         .select(key, (F.coalesce("a.n", F.lit(0)) + F.coalesce("b.n", F.lit(0))).cast("bigint").alias("n"))
     )
     target = f"{store.rstrip('/')}/v{number:06d}-{uuid.uuid4().hex}"
-    ledger.unionByName(fresh.select("path").distinct()).write.mode("errorifexists").parquet(f"{target}/ledger")
+    ledger.unionByName(fresh_paths).write.mode("errorifexists").parquet(f"{target}/ledger")
     merged.write.mode("errorifexists").parquet(f"{target}/table")
     return target
 

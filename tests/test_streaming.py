@@ -143,3 +143,15 @@ def test_incremental_runs_split_by_landing_time(spark, scratch):
         incremental.merge_new_files(table, store, author_counts, "author", F.timestamp_seconds(F.lit(int(cut))))
     incremental.merge_new_files(table, store, author_counts, "author")
     assert sorted_rows(incremental.read_store(spark, store, "author")) == [("Ana", 3), ("Bo", 1), ("Cy", 1)]
+
+
+def test_incremental_store_without_broadcast(spark, scratch):
+    # the path list of new files is joined through a shuffle when it is long
+    table = spark.createDataFrame(FILE_A + FILE_B + FILE_C + COPIES, LINE_SCHEMA)
+    store = f"{scratch}/store"
+    incremental.merge_new_files(table.where(F.col("path") != "/land/c.xml"), store, author_counts, "author",
+                                broadcast_limit=0)
+    incremental.merge_new_files(table, store, author_counts, "author", broadcast_limit=0)
+    assert sorted_rows(incremental.read_store(spark, store, "author")) == [("Ana", 3), ("Bo", 1), ("Cy", 1)]
+    ledger = spark.read.parquet(f"{incremental.committed_versions(spark, store)[-1][1]}/ledger")
+    assert sorted(r.path for r in ledger.collect()) == ["/land/a.xml", "/land/b.xml", "/land/c.xml"]

@@ -164,3 +164,15 @@ def test_copies_count_once(spark):
     doubled = df.unionByName(df.where(F.col("line").contains("Ana") | F.col("line").contains("</article>")))
     assert sorted_rows(author_counts(doubled)) == sorted_rows(author_counts(df))
     assert sorted_rows(publication_counts(doubled)) == sorted_rows(publication_counts(df))
+
+
+def test_byte_order_mark_only_leaves_returned_text(spark):
+    from tagtally.sources.landing import landed_lines
+
+    # the first line of a file opens with a byte-order mark (U+FEFF)
+    df = lines_df(spark, ["\ufeff<author>A</author></article>", "<author>B</author>"])
+    assert [r.author for r in extract_first_element(df).collect()] == ["A", "B"]
+    assert [r.pub_type for r in match_end_tags(df).collect()] == ["article"]
+    assert [r.line for r in filter_tagged_lines(df).collect()][0].startswith("\ufeff")
+    assert [r.line for r in landed_lines(df).orderBy("byte_offset").collect()] == [
+        "<author>A</author></article>", "<author>B</author>"]
