@@ -13,8 +13,10 @@ batch with the same id, and the snapshot of a batch id is written with
 overwrite, so a replay replaces its own partial output instead of adding
 to it.  Late files are never dropped: no watermark limits the state.  The
 deduplication state holds one key per landed tagged line; the RocksDB
-state store (see :mod:`tagtally.session`) keeps it on local disk with
-checkpointed changelogs, partitioned across the shuffle partitions.
+state store (:func:`keep_state_on_disk`) keeps it on local disk with
+checkpointed changes, split over the shuffle partitions the query was first
+started with, so a stream meant for a large cluster is first started with
+a matching ``spark.sql.shuffle.partitions``.
 """
 
 from __future__ import annotations
@@ -93,6 +95,22 @@ def snapshot_folder(work: str) -> str:
     return f"{work.rstrip('/')}/published"
 
 
+STATE_STORE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+IN_MEMORY_STATE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Use the RocksDB state store unless the session chose a store itself.
+
+    The deduplication state holds one key per landed line, far more than
+    an executor heap holds at scale; RocksDB keeps it on local disk and
+    checkpoints its changes.  A restarted query keeps the store its
+    checkpoint was started with."""
+    if spark.conf.get(STATE_STORE_PROVIDER) == IN_MEMORY_STATE and spark.conf.isModifiable(STATE_STORE_PROVIDER):
+        spark.conf.set(STATE_STORE_PROVIDER, DISK_STATE)
+
+
 def run_published(state: DataFrame, work: str, publish: Publish | None = None,
                   available_now: bool = True):
     """Run a stateful stream in complete mode, publishing ``publish(state)``
@@ -102,6 +120,7 @@ def run_published(state: DataFrame, work: str, publish: Publish | None = None,
     same ``work`` resumes where the last run stopped.  With
     ``available_now`` the call processes every file present and returns."""
     out = snapshot_folder(work)
+    keep_state_on_disk(state.sparkSession)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         result = publish(batch) if publish else batch
