@@ -35,6 +35,7 @@ from tagtally.operators.ranking import (
     top_k,
     with_top_count_ties,
 )
+from tagtally.operators.records import record_start, with_enclosing_record
 from tagtally.operators.tags import (
     broken_element_lines,
     closing_tag_mentions,
@@ -706,3 +707,74 @@ def approx_author_count_quantiles(spark: SparkSession, folder: str) -> DataFrame
 
 HEAVY_HITTER_AUTHORS_SQL = AUTHOR_MENTIONS_SQL_PREFIX + \
     "\nSELECT author, n FROM counts WHERE n >= 0.01 * (SELECT sum(n) FROM counts)"
+
+
+# --- reports that need each line's enclosing record ------------------------
+
+def record_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """(path, byte_offset, start, author, record_offset, record_type) for
+    every landed line that starts a record or names a first bare author."""
+    lines = _lines(spark, folder)
+    tagged = F.coalesce(has_bare_tag("line", "author"), F.lit(False))
+    events = lines.select(
+        "path", "byte_offset",
+        record_start("line", _types(spark, folder, all_types=True)).alias("start"),
+        F.when(tagged, checked_first_element_value("line", "author")).alias("author"),
+    ).where(F.col("start").isNotNull() | F.col("author").isNotNull())
+    return with_enclosing_record(events)
+
+
+def author_counts_by_record_type(spark: SparkSession, folder: str) -> DataFrame:
+    """(record_type, author, n): first bare author lines per author and type
+    of the record that encloses them (null before a file's first record)."""
+    mentions = record_lines(spark, folder).where(F.col("author").isNotNull())
+    return mentions.groupBy("record_type", "author").agg(F.count(F.lit(1)).alias("n"))
+
+
+def authors_per_record(spark: SparkSession, folder: str) -> DataFrame:
+    """(authors, records): how many records hold each number of first bare
+    author lines, zero included."""
+    per_record = (
+        record_lines(spark, folder).where(F.col("record_offset").isNotNull())
+        .groupBy("path", "record_offset").agg(F.count("author").alias("authors"))
+    )
+    return per_record.groupBy("authors").agg(F.count(F.lit(1)).alias("records"))
+
+
+RECORD_LINES_SQL_PREFIX = AUTHOR_MENTIONS_SQL_PREFIX.replace(
+    "tagged AS (SELECT path, byte_offset, modified_at, line FROM lines WHERE contains(line, '<author>')),",
+    "tagged AS (SELECT path, byte_offset, modified_at, line FROM lines WHERE contains(line, '<author>')),\n"
+    "types AS (SELECT pub_type FROM pub_types),",
+) + """,
+starts AS (
+  SELECT l.path, l.byte_offset,
+         arg_max(t.pub_type, greatest(instr(l.line, '<' || t.pub_type || ' '),
+                                      instr(l.line, '<' || t.pub_type || '>'))) AS start
+  FROM lines l JOIN types t
+    ON greatest(instr(l.line, '<' || t.pub_type || ' '), instr(l.line, '<' || t.pub_type || '>')) > 0
+  GROUP BY l.path, l.byte_offset
+),
+events AS (
+  SELECT coalesce(s.path, m.path) AS path, coalesce(s.byte_offset, m.byte_offset) AS byte_offset,
+         s.start, m.author
+  FROM starts s FULL OUTER JOIN mentions m ON s.path = m.path AND s.byte_offset = m.byte_offset
+),
+ctx AS (
+  SELECT *, last_value(CASE WHEN start IS NOT NULL THEN byte_offset END IGNORE NULLS)
+              OVER (PARTITION BY path ORDER BY byte_offset
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS record_offset
+  FROM events
+),
+records AS (
+  SELECT c.*, s.start AS record_type
+  FROM ctx c LEFT JOIN starts s ON s.path = c.path AND s.byte_offset = c.record_offset
+)"""
+
+AUTHOR_COUNTS_BY_RECORD_TYPE_SQL = RECORD_LINES_SQL_PREFIX + """
+SELECT record_type, author, count(*) AS n FROM records WHERE author IS NOT NULL GROUP BY ALL"""
+
+AUTHORS_PER_RECORD_SQL = RECORD_LINES_SQL_PREFIX + """
+SELECT authors, count(*) AS records
+FROM (SELECT path, record_offset, count(author) AS authors FROM records
+      WHERE record_offset IS NOT NULL GROUP BY ALL)
+GROUP BY authors"""
