@@ -2,29 +2,36 @@
 
 A record starts on the line holding its start tag (``<article key=...>``)
 and every later line of the same file belongs to it until the next record
-starts.  Finding a line's record is a carry-forward of the last start line
-within a file, in byte order.  A window over whole files would put a file
-in one task, and one file can hold a large share of all lines, so the scan
-is done in bounded pieces:
+starts.  A line's record is the start line with the highest byte offset at
+or before it in its file: a running maximum over the file in byte order.
+A window over whole files would put a file in one task, and one file can
+hold a large share of all lines, so the maximum is taken in bounded pieces:
 
 1. Files are cut into chunks of ``chunk_bytes`` by byte offset.  Lines are
-   shuffled once by (path, chunk) and sorted by offset, and a window in each
-   chunk carries the last start line forward.  That shuffle also removes
-   re-ingested copies, which share path and offset and so meet in one task.
+   shuffled once by (path, chunk), which also removes re-ingested copies
+   (they share path and offset, so they meet in one task), and a window in
+   each chunk takes the running maximum.
 2. Lines before the first start line of a chunk belong to the record still
-   open where the chunk begins: the last start line of an earlier chunk.
-   Each chunk's last start line (one row per chunk) is carried forward over
-   chunks within blocks of ``block_chunks`` chunks, and each block's last
-   start line over the blocks of a file.  No window holds more than
-   ``block_chunks`` rows, or one row per block of a file.
+   open where the chunk begins: the highest start line of earlier chunks.
+   One row per chunk holds its highest start line (a hash aggregate on the
+   already partitioned lines); a window over the chunks of a block of
+   ``block_chunks`` chunks, and one over the blocks of a file, carry it
+   forward.  No window holds more than ``block_chunks`` rows, or one row
+   per block of a file.
 3. Lines are joined with the record open at the start of their chunk.  The
    lines are already partitioned by (path, chunk), so only the one-row-per-
    chunk side moves.
+
+A start line is carried as one BIGINT, ``byte_offset * 2**TYPE_BITS + type
+index``, so every step is a maximum over longs, which Spark aggregates with
+hash tables and whole-stage code generation.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,77 +41,80 @@ CHUNK_BYTES = 8 << 20
 BLOCK_CHUNKS = 4096
 
 
+def record_start_pattern(types: Sequence[str]) -> str:
+    """Regular expression of a start tag (``<type `` or ``<type>``) of one of
+    ``types``, with the type as group 1."""
+    names = "|".join(re.escape(t) for t in dict.fromkeys(types))
+    return rf"<({names})[ >]"
+
+
 def record_start(line: Column | str, types: Sequence[str]) -> Column:
-    """The record type whose start tag (``<type `` or ``<type>``) is on the
-    line, null if none; of several, the one whose tag starts last."""
+    """The record type whose start tag (``<type `` or ``<type>``) begins last
+    on the line, or null if the line starts no record.
+
+    A plain substring test picks the few lines that can hold a start tag;
+    only those are scanned with the regular expression."""
     line = F.col(line) if isinstance(line, str) else line
-    candidates = [
-        F.struct(
-            F.greatest(F.instr(line, f"<{t} "), F.instr(line, f"<{t}>")).alias("pos"),
-            F.lit(t).alias("type"),
-        )
-        for t in dict.fromkeys(types)
-    ]
-    if not candidates:
+    types = list(dict.fromkeys(types))
+    if not types:
         return F.lit(None).cast("string")
-    found = F.filter(F.array(*candidates), lambda c: c["pos"] > 0)
-    return F.array_max(found)["type"]
+    candidate = reduce(lambda a, b: a | b, [line.contains(f"<{t}") for t in types])
+    tags = F.regexp_extract_all(line, F.lit(record_start_pattern(types)), 1)
+    return F.when(candidate, F.try_element_at(tags, F.lit(-1)))
 
 
-def _carried(value: str, order: str, *keys: str, before: bool = False) -> Column:
-    frame_end = -1 if before else Window.currentRow
-    w = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, frame_end)
-    return F.last(value, ignorenulls=True).over(w)
+# Low bits of a packed start line that hold the index of its record type;
+# the offset keeps the other 49 bits (files up to 512 TiB).
+TYPE_BITS = 14
 
 
-def _last_in(value: str, order: str, *keys: str) -> Column:
-    w = Window.partitionBy(*keys).orderBy(order).rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing)
-    return F.last(value, ignorenulls=True).over(w)
+def _running_max(value: str, order: str, *keys: str, before: bool = False) -> Column:
+    frame_end = -1 if before else Window.currentRow
+    w = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, frame_end)
+    return F.max(value).over(w)
 
 
-def with_enclosing_record(lines: DataFrame, start: str = "start",
+def with_enclosing_record(lines: DataFrame, types: Sequence[str], start: str = "start",
                           chunk_bytes: int = CHUNK_BYTES, block_chunks: int = BLOCK_CHUNKS) -> DataFrame:
     """Add ``record_offset`` and ``record_type``: the byte offset and type of
     the last start line at or before each line in its file.
 
-    ``lines`` holds ``path``, ``byte_offset``, ``start`` (the record type a
-    line starts, or null) and any columns computed from the line alone;
-    identical rows (re-ingested copies) are kept once.  Lines before the
-    first record of a file get nulls."""
-    mark = F.when(F.col(start).isNotNull(), F.struct(F.col("byte_offset").alias("offset"),
-                                                     F.col(start).alias("type")))
+    ``lines`` holds ``path``, ``byte_offset``, ``start`` (one of ``types``
+    that the line starts, or null) and any columns computed from the line
+    alone; identical rows (re-ingested copies) are kept once.  Lines before
+    the first record of a file get nulls."""
+    types = list(dict.fromkeys(types))
+    if len(types) >= 1 << TYPE_BITS:
+        raise ValueError(f"at most {(1 << TYPE_BITS) - 1} record types")
+    names = F.array(*[F.lit(t) for t in types])
+    index = F.array_position(names, F.col(start)) - 1
+    packed = F.when(F.col(start).isNotNull(),
+                    F.shiftleft(F.col("byte_offset"), TYPE_BITS) + index)
+
     chunked = (
         lines.withColumn("_chunk", F.floor(F.col("byte_offset") / F.lit(chunk_bytes)).cast("bigint"))
         .repartition("path", "_chunk")
         .distinct()
-        .withColumn("_mark", mark)
-    )
-    in_chunk = chunked.select(
-        "*",
-        _carried("_mark", "byte_offset", "path", "_chunk").alias("_own"),
-        _last_in("_mark", "byte_offset", "path", "_chunk").alias("_chunk_last"),
+        .withColumn("_mark", packed)
     )
+    in_chunk = chunked.withColumn("_own", _running_max("_mark", "byte_offset", "path", "_chunk"))
 
     chunks = (
-        in_chunk.select("path", "_chunk", "_chunk_last").distinct()
+        chunked.groupBy("path", "_chunk").agg(F.max("_mark").alias("_chunk_last"))
         .withColumn("_block", F.floor(F.col("_chunk") / F.lit(block_chunks)).cast("bigint"))
+        .withColumn("_in_block", _running_max("_chunk_last", "_chunk", "path", "_block", before=True))
     )
-    chunks = chunks.select(
-        "*",
-        _carried("_chunk_last", "_chunk", "path", "_block", before=True).alias("_in_block"),
-        _last_in("_chunk_last", "_chunk", "path", "_block").alias("_block_last"),
+    blocks = (
+        chunks.groupBy("path", "_block").agg(F.max("_chunk_last").alias("_block_last"))
+        .withColumn("_before_block", _running_max("_block_last", "_block", "path", before=True))
     )
-    blocks = chunks.select("path", "_block", "_block_last").distinct()
-    blocks = blocks.select(
-        "path", "_block", _carried("_block_last", "_block", "path", before=True).alias("_before_block"))
     open_at_chunk = chunks.join(blocks, ["path", "_block"]).select(
-        "path", "_chunk", F.coalesce("_in_block", "_before_block").alias("_open"))
+        "path", "_chunk", F.greatest("_in_block", "_before_block").alias("_open"))
 
     record = F.coalesce("_own", "_open")
-    keep = [c for c in lines.columns]
+    type_at = F.element_at(names, (record.bitwiseAND(F.lit((1 << TYPE_BITS) - 1)) + 1).cast("int"))
     return in_chunk.join(open_at_chunk, ["path", "_chunk"], "left").select(
-        *keep,
-        record["offset"].alias("record_offset"),
-        record["type"].alias("record_type"),
+        *lines.columns,
+        F.shiftright(record, TYPE_BITS).alias("record_offset"),
+        F.when(record.isNotNull(), type_at).alias("record_type"),
     )

@@ -715,13 +715,14 @@ def record_lines(spark: SparkSession, folder: str) -> DataFrame:
     """(path, byte_offset, start, author, record_offset, record_type) for
     every landed line that starts a record or names a first bare author."""
     lines = _lines(spark, folder)
+    types = _types(spark, folder, all_types=True)
     tagged = F.coalesce(has_bare_tag("line", "author"), F.lit(False))
     events = lines.select(
         "path", "byte_offset",
-        record_start("line", _types(spark, folder, all_types=True)).alias("start"),
+        record_start("line", types).alias("start"),
         F.when(tagged, checked_first_element_value("line", "author")).alias("author"),
     ).where(F.col("start").isNotNull() | F.col("author").isNotNull())
-    return with_enclosing_record(events)
+    return with_enclosing_record(events, types)
 
 
 def author_counts_by_record_type(spark: SparkSession, folder: str) -> DataFrame:
@@ -741,18 +742,11 @@ def authors_per_record(spark: SparkSession, folder: str) -> DataFrame:
     return per_record.groupBy("authors").agg(F.count(F.lit(1)).alias("records"))
 
 
-RECORD_LINES_SQL_PREFIX = AUTHOR_MENTIONS_SQL_PREFIX.replace(
-    "tagged AS (SELECT path, byte_offset, modified_at, line FROM lines WHERE contains(line, '<author>')),",
-    "tagged AS (SELECT path, byte_offset, modified_at, line FROM lines WHERE contains(line, '<author>')),\n"
-    "types AS (SELECT pub_type FROM pub_types),",
-) + """,
+RECORD_LINES_SQL_PREFIX = AUTHOR_MENTIONS_SQL_PREFIX + """,
+pattern AS (SELECT '<(' || string_agg(pub_type, '|') || ')[ >]' AS p FROM pub_types),
 starts AS (
-  SELECT l.path, l.byte_offset,
-         arg_max(t.pub_type, greatest(instr(l.line, '<' || t.pub_type || ' '),
-                                      instr(l.line, '<' || t.pub_type || '>'))) AS start
-  FROM lines l JOIN types t
-    ON greatest(instr(l.line, '<' || t.pub_type || ' '), instr(l.line, '<' || t.pub_type || '>')) > 0
-  GROUP BY l.path, l.byte_offset
+  SELECT l.path, l.byte_offset, regexp_extract_all(l.line, pattern.p, 1)[-1] AS start
+  FROM lines l, pattern WHERE regexp_matches(l.line, pattern.p)
 ),
 events AS (
   SELECT coalesce(s.path, m.path) AS path, coalesce(s.byte_offset, m.byte_offset) AS byte_offset,

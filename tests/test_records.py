@@ -32,6 +32,8 @@ def _files(seed):
                 lines.append("<title>padding " + "x" * rng.randint(0, 80) + "</title>")
             nxt = rng.choice(TYPES)
             lines.append(f"</{t}><{nxt} key='n'>" if rng.random() < 0.1 else f"</{t}>")
+            if rng.random() < 0.05:
+                lines.append(f"<{t} key='x'><{nxt} key='y'><{t} key='z'>")
         lines.append("</bib>")
         for line in lines:
             rows.append((path, offset, line))
@@ -44,11 +46,12 @@ def _expected(rows):
     for path in {r[0] for r in rows}:
         current = None
         for _, offset, line in sorted((r for r in rows if r[0] == path), key=lambda r: r[1]):
+            # the start tag that begins last on the line
             best = None
             for t in TYPES:
-                pos = [p for p in (line.find(f"<{t} "), line.find(f"<{t}>")) if p >= 0]
-                if pos and (best is None or max(pos) > best[0]):
-                    best = (max(pos), t)
+                pos = max(line.rfind(f"<{t} "), line.rfind(f"<{t}>"))
+                if pos >= 0 and (best is None or pos > best[0]):
+                    best = (pos, t)
             if best:
                 current = (offset, best[1])
             out[(path, offset)] = current
@@ -62,7 +65,7 @@ def test_enclosing_record_matches_a_scan(spark, seed, chunk, block):
     # re-ingested copies of some lines
     df = df.unionByName(df.where(F.col("byte_offset") % 3 == 0)).repartition(5)
     events = df.select("path", "byte_offset", record_start("line", TYPES).alias("start"), "line")
-    got = with_enclosing_record(events, chunk_bytes=chunk, block_chunks=block).collect()
+    got = with_enclosing_record(events, TYPES, chunk_bytes=chunk, block_chunks=block).collect()
     expected = _expected(rows)
     assert len(got) == len(rows)
     for r in got:
@@ -78,6 +81,8 @@ def test_enclosing_record_matches_a_scan(spark, seed, chunk, block):
         ("</article>", None),
         ("<articles>", None),
         ("</inproceedings><article key='b'>", "article"),
+        ("<www key='a'><article key='b'><www key='c'>", "www"),
+        ("<article key='a'><www key='b'>", "www"),
         ("<mastersthesis key='m'>", "mastersthesis"),
         ("<masterthesis key='m'>", "masterthesis"),
         ("<author>A</author>", None),
@@ -98,7 +103,7 @@ def test_counts_by_record_type(spark):
     df = spark.createDataFrame(rows, "path STRING, byte_offset BIGINT, line STRING")
     events = df.select("path", "byte_offset", record_start("line", TYPES).alias("start"),
                        F.regexp_extract("line", "<author>(.*)</author>", 1).alias("author"))
-    ctx = with_enclosing_record(events, chunk_bytes=32, block_chunks=2)
+    ctx = with_enclosing_record(events, TYPES, chunk_bytes=32, block_chunks=2)
     named = ctx.where(F.col("author") != "")
     assert sorted_rows(named.groupBy("record_type", "author").count()) == [
         ("article", "X", 1), ("www", "X", 1), ("www", "Y", 1)]
