@@ -11,10 +11,10 @@ DataFrame level (lazy, composable):
 
 Folder level (``write_*`` / ``run_*``): each reads its input, checks the
 output folder is new before any work, writes ``key TAB n`` lines and a
-success marker, and returns the computed table.  The table is checkpointed
-to the shared folder first, so writing the file and returning the result
-do not compute it twice, and a failing input (a malformed line) fails the
-job before anything is written.
+success marker, and returns the computed table.  The table is first written
+as Parquet to a new folder of the shared checkpoint folder (:func:`save`),
+so writing the file and returning the result do not compute it twice, and a
+failing input (a malformed line) fails the job before the output is written.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tagtally.operators.aggregate import count_by_key
 from tagtally.operators.ranking import sort_by_key, top_distinct_counts
 from tagtally.operators.tags import DEFAULT_TYPES, element_mentions, match_end_tags
-from tagtally.session import shared_dir
+from tagtally.session import new_work_dir
 from tagtally.sources import fs
 from tagtally.sources.count_files import (
     invalid_count_lines,
@@ -90,30 +90,45 @@ def top_authors_from_lines(lines: DataFrame, k: int = 5) -> DataFrame:
 
 # --- folder-to-folder runs -------------------------------------------------
 
-def save(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def save(df: DataFrame, label: str = "saved") -> DataFrame:
+    """Write ``df`` once as a Parquet table in a new folder of the shared
+    checkpoint folder and return the table read back.
 
+    Every later use reads the written files instead of recomputing ``df``,
+    a lost executor cannot lose them, and a failing row (a malformed line)
+    fails here, before anything else is written."""
+    spark = df.sparkSession
+    folder = new_work_dir(spark, label)
+    df.write.mode("errorifexists").parquet(folder)
+    return spark.read.parquet(folder)
 
-def write_sorted_counts(counts: DataFrame, output_path: str, key: str) -> DataFrame:
-    """Write ``key TAB n`` lines in ``key`` byte order; return the counts."""
+
+def write_sorted_counts(counts: DataFrame, output_path: str, key: str,
+                        bounded: bool = False) -> DataFrame:
+    """Write ``key TAB n`` lines in ``key`` byte order; return the counts.
+
+    The lines are range-partitioned by key and sorted, so that part files
+    read in name order give the whole order.  ``bounded`` marks a table
+    whose size is fixed by its keys (one row per listed record type), which
+    is sorted and written as one file instead."""
     fs.require_absent(counts.sparkSession, output_path)
-    saved = save(counts)
-    write_count_file(sort_by_key(saved, key), output_path, key)
+    saved = save(counts, "counts")
+    ordered = saved.coalesce(1).sortWithinPartitions(key) if bounded else sort_by_key(saved, key)
+    write_count_file(ordered, output_path, key)
     return saved
 
 
 def write_ranking(ranking: DataFrame, output_path: str) -> DataFrame:
     """Write ``author TAB n`` lines in ``n`` descending order; return them."""
     fs.require_absent(ranking.sparkSession, output_path)
-    saved = save(ranking)
-    write_count_file(saved.orderBy(F.col("n").desc()).coalesce(1), output_path, "author")
+    saved = save(ranking, "ranking")
+    write_count_file(saved.coalesce(1).sortWithinPartitions(F.col("n").desc()), output_path, "author")
     return saved
 
 
 def write_publication_counts(lines: DataFrame, output_path: str, types=DEFAULT_TYPES) -> DataFrame:
-    return write_sorted_counts(publication_counts(lines, types), output_path, "pub_type")
+    """Type counts: at most one row per listed type, so one sorted file."""
+    return write_sorted_counts(publication_counts(lines, types), output_path, "pub_type", bounded=True)
 
 
 def write_author_counts(lines: DataFrame, output_path: str) -> DataFrame:

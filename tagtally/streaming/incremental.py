@@ -91,7 +91,7 @@ def merge_new_files(lines: DataFrame, store: str, count: Counter, key: str,
 
     if landed_until is not None:
         lines = lines.where(F.col("modified_at") <= F.lit(landed_until))
-    fresh_paths = save(new_files(lines, ledger))
+    fresh_paths = save(new_files(lines, ledger), "new-files")
     small = fresh_paths.count() <= broadcast_limit
     fresh = lines.join(F.broadcast(fresh_paths) if small else fresh_paths, "path", "left_semi")
     added = count(fresh)
