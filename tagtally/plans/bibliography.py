@@ -725,6 +725,29 @@ def record_lines(spark: SparkSession, folder: str) -> DataFrame:
     return with_enclosing_record(events, types)
 
 
+def record_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """(record_type, records, author_lines, lines) per record type: records
+    started, first bare author lines inside them, and all landed lines from
+    each record's start line up to the next start line of its file.
+
+    A record's own start line carries its type, so one partial aggregate by
+    type gives all three totals without grouping by record."""
+    lines = _lines(spark, folder)
+    types = _types(spark, folder, all_types=True)
+    tagged = F.coalesce(has_bare_tag("line", "author"), F.lit(False))
+    events = lines.select(
+        "path", "byte_offset",
+        record_start("line", types).alias("start"),
+        F.when(tagged, checked_first_element_value("line", "author")).alias("author"),
+    )
+    inside = with_enclosing_record(events, types).where(F.col("record_offset").isNotNull())
+    return inside.groupBy("record_type").agg(
+        F.count("start").alias("records"),
+        F.count("author").alias("author_lines"),
+        F.count(F.lit(1)).alias("lines"),
+    )
+
+
 def author_counts_by_record_type(spark: SparkSession, folder: str) -> DataFrame:
     """(record_type, author, n): first bare author lines per author and type
     of the record that encloses them (null before a file's first record)."""
@@ -772,3 +795,14 @@ SELECT authors, count(*) AS records
 FROM (SELECT path, record_offset, count(author) AS authors FROM records
       WHERE record_offset IS NOT NULL GROUP BY ALL)
 GROUP BY authors"""
+
+RECORD_SUMMARY_SQL = RECORD_LINES_SQL_PREFIX.replace(
+    "FROM starts s FULL OUTER JOIN mentions m ON s.path = m.path AND s.byte_offset = m.byte_offset",
+    "FROM lines l LEFT JOIN starts s ON s.path = l.path AND s.byte_offset = l.byte_offset\n"
+    "  LEFT JOIN mentions m ON m.path = l.path AND m.byte_offset = l.byte_offset",
+).replace(
+    "SELECT coalesce(s.path, m.path) AS path, coalesce(s.byte_offset, m.byte_offset) AS byte_offset,",
+    "SELECT l.path, l.byte_offset,",
+) + """
+SELECT record_type, count(start) AS records, count(author) AS author_lines, count(*) AS lines
+FROM records WHERE record_offset IS NOT NULL GROUP BY record_type"""

@@ -109,3 +109,24 @@ def test_counts_by_record_type(spark):
         ("article", "X", 1), ("www", "X", 1), ("www", "Y", 1)]
     assert sorted_rows(count_by_key(ctx.where(F.col("start").isNotNull()), "record_type")) == [
         ("article", 1), ("www", 1)]
+
+
+def test_record_totals_match_a_scan(spark):
+    from collections import Counter
+
+    rows = _files(5)
+    expected = _expected(rows)
+    records, lines, authors = Counter(), Counter(), Counter()
+    for path, offset, line in rows:
+        rec = expected[(path, offset)]
+        if rec is None:
+            continue
+        lines[rec[1]] += 1
+        records[rec[1]] += rec[0] == offset
+        authors[rec[1]] += "<author>" in line
+    df = spark.createDataFrame(rows, "path STRING, byte_offset BIGINT, line STRING")
+    events = df.select("path", "byte_offset", record_start("line", TYPES).alias("start"),
+                       F.when(F.col("line").contains("<author>"), F.lit("a")).alias("author"))
+    inside = with_enclosing_record(events, TYPES, chunk_bytes=16, block_chunks=2).where("record_offset is not null")
+    got = inside.groupBy("record_type").agg(F.count("start"), F.count("author"), F.count(F.lit(1)))
+    assert sorted_rows(got) == sorted((t, records[t], authors[t], lines[t]) for t in lines)
