@@ -48,7 +48,7 @@ from tagtally.plans import jobs
 from tagtally.session import new_work_dir
 from tagtally.sources import tables
 from tagtally.sources.count_files import invalid_count_lines as count_line_problems
-from tagtally.sources.count_files import parse_count_lines, valid_count_lines
+from tagtally.sources.count_files import parse_count_lines
 from tagtally.sources.landing import drop_copies, landed_lines, visible_lines
 
 
