@@ -8,11 +8,12 @@ and the ledger of files merged so far::
 
 A run reads the newest committed version and finds the files not in its
 ledger at file granularity: the distinct paths of the lines (one partial
-row per file and task) minus the ledger.  That list is materialised in the
-shared checkpoint folder and counted; when it is short enough it is
-broadcast and the lines are filtered against it in the scan stage, without
-moving a line; otherwise the lines are semi-joined to it by path, and
-adaptive execution splits the partition of a very large file.  The new
+row per file and task) minus the ledger.  That list is saved in the shared
+checkpoint folder and counted (:func:`only_new_files`): a short list becomes
+a ``path IN (...)`` filter in the Parquet scan, a longer one is broadcast and
+the lines are filtered against it in the scan stage without moving a line,
+and beyond that the lines are semi-joined to it by path, where adaptive
+execution splits the partition of a very large file.  The new
 lines are counted, the counts are added to the stored table with a full
 outer join on the key, and the next version is written: ledger first,
 table last.  The table's success marker commits the version, so a run that
@@ -39,9 +40,12 @@ from tagtally.sources.landing import visible_lines
 Counter = Callable[[DataFrame], DataFrame]
 _VERSION = re.compile(r"^v(\d{6})-[0-9a-f]{32}$")
 
-# New files per run up to which their path list is broadcast (about 100
-# bytes a path, so at most some 20 MB per executor); beyond it the lines are
+# New files per run up to which their paths become a literal IN filter that
+# reaches the Parquet scan (row groups of other files are skipped by their
+# path statistics); up to which the list is broadcast (about 100 bytes a
+# path, so at most some 20 MB per executor); beyond both the lines are
 # joined to the list through a shuffle.
+FILTER_PATHS = 10_000
 BROADCAST_PATHS = 200_000
 
 
@@ -75,8 +79,25 @@ def new_files(lines: DataFrame, ledger: DataFrame) -> DataFrame:
     return lines.select("path").distinct().join(ledger, "path", "left_anti")
 
 
+def only_new_files(lines: DataFrame, fresh_paths: DataFrame, filter_limit: int = FILTER_PATHS,
+                   broadcast_limit: int = BROADCAST_PATHS) -> DataFrame:
+    """The lines of the files listed in ``fresh_paths`` (a saved table).
+
+    The list is counted first; a short one is applied as a scan filter, a
+    longer one as a broadcast semi-join, and a very long one as a shuffled
+    semi-join."""
+    n = fresh_paths.count()
+    if n <= filter_limit:
+        paths = [r.path for r in fresh_paths.limit(filter_limit).collect()]
+        return lines.where(F.col("path").isin(paths))
+    if n <= broadcast_limit:
+        return lines.join(F.broadcast(fresh_paths), "path", "left_semi")
+    return lines.join(fresh_paths, "path", "left_semi")
+
+
 def merge_new_files(lines: DataFrame, store: str, count: Counter, key: str,
-                    landed_until=None, broadcast_limit: int = BROADCAST_PATHS) -> str:
+                    landed_until=None, filter_limit: int = FILTER_PATHS,
+                    broadcast_limit: int = BROADCAST_PATHS) -> str:
     """Merge the lines of files not merged yet into the stored table.
 
     ``lines`` are visible dump lines (path, byte_offset, modified_at, line);
@@ -92,8 +113,7 @@ def merge_new_files(lines: DataFrame, store: str, count: Counter, key: str,
     if landed_until is not None:
         lines = lines.where(F.col("modified_at") <= F.lit(landed_until))
     fresh_paths = save(new_files(lines, ledger), "new-files")
-    small = fresh_paths.count() <= broadcast_limit
-    fresh = lines.join(F.broadcast(fresh_paths) if small else fresh_paths, "path", "left_semi")
+    fresh = only_new_files(lines, fresh_paths, filter_limit, broadcast_limit)
     added = count(fresh)
     merged = (
         current.alias("a").join(added.alias("b"), key, "full_outer")

@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from conftest import sorted_rows
 from pyspark.sql import functions as F
 
@@ -145,13 +147,15 @@ def test_incremental_runs_split_by_landing_time(spark, scratch):
     assert sorted_rows(incremental.read_store(spark, store, "author")) == [("Ana", 3), ("Bo", 1), ("Cy", 1)]
 
 
-def test_incremental_store_without_broadcast(spark, scratch):
-    # the path list of new files is joined through a shuffle when it is long
+@pytest.mark.parametrize("filter_limit, broadcast_limit", [(0, 0), (0, 100), (100, 100)])
+def test_incremental_store_new_file_strategies(spark, scratch, filter_limit, broadcast_limit):
+    # short lists of new files filter the scan, longer ones are broadcast or shuffled
     table = spark.createDataFrame(FILE_A + FILE_B + FILE_C + COPIES, LINE_SCHEMA)
     store = f"{scratch}/store"
+    limits = {"filter_limit": filter_limit, "broadcast_limit": broadcast_limit}
     incremental.merge_new_files(table.where(F.col("path") != "/land/c.xml"), store, author_counts, "author",
-                                broadcast_limit=0)
-    incremental.merge_new_files(table, store, author_counts, "author", broadcast_limit=0)
+                                **limits)
+    incremental.merge_new_files(table, store, author_counts, "author", **limits)
     assert sorted_rows(incremental.read_store(spark, store, "author")) == [("Ana", 3), ("Bo", 1), ("Cy", 1)]
     ledger = spark.read.parquet(f"{incremental.committed_versions(spark, store)[-1][1]}/ledger")
     assert sorted(r.path for r in ledger.collect()) == ["/land/a.xml", "/land/b.xml", "/land/c.xml"]
