@@ -44,8 +44,15 @@ def top_k(counts: DataFrame, k: int = 5, name: str = "author", rank: str | None
 def top_distinct_counts(counts: DataFrame, k: int = 5, name: str = "author") -> DataFrame:
     """The ranking of the count jobs: the k highest distinct counts, each with
     the smallest name holding it; other tied names are dropped.  Rows come
-    in ``n`` descending order."""
-    return one_per_count(counts, name).orderBy(F.col("n").desc()).limit(k)
+    in ``n`` descending order.
+
+    The k highest counts are found first, over the counts alone (a hash
+    aggregate of longs and a top-k per partition); only the rows holding one
+    of them, joined against those at most k values, are grouped for their
+    smallest name, so the names of the whole table are never sorted."""
+    best = counts.select("n").distinct().orderBy(F.col("n").desc()).limit(k)
+    holders = counts.select(name, "n").join(F.broadcast(best), "n")
+    return one_per_count(holders, name).orderBy(F.col("n").desc()).limit(k)
 
 
 def highest_counts(counts: DataFrame, k: int = 5, rank: str = "rank") -> DataFrame:
