@@ -748,6 +748,39 @@ def record_summary(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+YEAR_PATTERN = r"^[0-9]{4}$"  # a publication year: exactly four ASCII digits
+
+
+def author_active_years(spark: SparkSession, folder: str) -> DataFrame:
+    """(author, records, first_year, last_year): per first bare author, the
+    author lines inside records, and the lowest and highest year of those
+    records.  A record's year is the smallest four-digit value of its first
+    bare ``<year>`` elements; records without one add to ``records`` only.
+
+    Years are gathered per record (one row per record) and joined to the
+    record's author lines by record key; records are small, so no key of
+    that join is hot, and the per-author totals are partial aggregates."""
+    lines = _lines(spark, folder)
+    types = _types(spark, folder, all_types=True)
+    tagged = F.coalesce(has_bare_tag("line", "author"), F.lit(False))
+    year = first_element_value("line", "year")
+    events = lines.select(
+        "path", "byte_offset",
+        record_start("line", types).alias("start"),
+        F.when(tagged, checked_first_element_value("line", "author")).alias("author"),
+        F.when(year.rlike(YEAR_PATTERN), year.cast("int")).alias("year"),
+    ).where(F.col("start").isNotNull() | F.col("author").isNotNull() | F.col("year").isNotNull())
+    inside = with_enclosing_record(events, types).where(F.col("record_offset").isNotNull())
+    record = ["path", "record_offset"]
+    years = inside.where(F.col("year").isNotNull()).groupBy(*record).agg(F.min("year").alias("year"))
+    authors = inside.where(F.col("author").isNotNull()).select(*record, "author")
+    return authors.join(years, record, "left").groupBy("author").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+    )
+
+
 def author_counts_by_record_type(spark: SparkSession, folder: str) -> DataFrame:
     """(record_type, author, n): first bare author lines per author and type
     of the record that encloses them (null before a file's first record)."""
@@ -806,3 +839,35 @@ RECORD_SUMMARY_SQL = RECORD_LINES_SQL_PREFIX.replace(
 ) + """
 SELECT record_type, count(start) AS records, count(author) AS author_lines, count(*) AS lines
 FROM records WHERE record_offset IS NOT NULL GROUP BY record_type"""
+
+AUTHOR_ACTIVE_YEARS_SQL = RECORD_LINES_SQL_PREFIX.replace(
+    "FROM starts s FULL OUTER JOIN mentions m ON s.path = m.path AND s.byte_offset = m.byte_offset",
+    "FROM lines l LEFT JOIN starts s ON s.path = l.path AND s.byte_offset = l.byte_offset\n"
+    "  LEFT JOIN mentions m ON m.path = l.path AND m.byte_offset = l.byte_offset\n"
+    "  LEFT JOIN years y ON y.path = l.path AND y.byte_offset = l.byte_offset",
+).replace(
+    "SELECT coalesce(s.path, m.path) AS path, coalesce(s.byte_offset, m.byte_offset) AS byte_offset,\n"
+    "         s.start, m.author",
+    "SELECT l.path, l.byte_offset, s.start, m.author, y.year",
+).replace(
+    "\nevents AS (",
+    """
+years AS (
+  SELECT path, byte_offset, TRY_CAST(v AS INTEGER) AS year
+  FROM (SELECT path, byte_offset,
+               CASE WHEN contains(line, '<year>') AND instr(line, '</year>') >= instr(line, '<year>') + 6
+                    THEN substr(line, instr(line, '<year>') + 6,
+                                instr(line, '</year>') - instr(line, '<year>') - 6) END AS v
+        FROM lines)
+  WHERE regexp_full_match(v, '[0-9]{4}')
+),
+events AS (""",
+) + """,
+record_years AS (
+  SELECT path, record_offset, min(year) AS year FROM records
+  WHERE year IS NOT NULL AND record_offset IS NOT NULL GROUP BY ALL
+)
+SELECT r.author, count(*) AS records, min(y.year) AS first_year, max(y.year) AS last_year
+FROM records r LEFT JOIN record_years y ON y.path = r.path AND y.record_offset = r.record_offset
+WHERE r.author IS NOT NULL AND r.record_offset IS NOT NULL
+GROUP BY r.author"""

@@ -130,3 +130,25 @@ def test_record_totals_match_a_scan(spark):
     inside = with_enclosing_record(events, TYPES, chunk_bytes=16, block_chunks=2).where("record_offset is not null")
     got = inside.groupBy("record_type").agg(F.count("start"), F.count("author"), F.count(F.lit(1)))
     assert sorted_rows(got) == sorted((t, records[t], authors[t], lines[t]) for t in lines)
+
+
+def test_author_active_years_on_a_table_folder(spark, scratch):
+    import datetime as dt
+
+    from tagtally.plans.bibliography import author_active_years
+
+    landed = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    lines = ["<bib>", "<article key='a'>", "<author>X</author>", "<year>2001</year>", "</article>",
+             "<book key='b'>", "<year>1999</year>", "<author>X</author>", "<author>Y</author>", "</book>",
+             "<www key='c'>", "<author>Y</author>", "</www>",
+             "<article key='d'>", "<author>Z</author>", "<year>20x1</year>", "</article>"]
+    rows, offset = [], 0
+    for line in lines:
+        rows.append(("/land/a.xml", offset, landed, line))
+        offset += len(line) + 1
+    spark.createDataFrame(rows, "path STRING, byte_offset BIGINT, modified_at TIMESTAMP, line STRING") \
+        .write.parquet(f"{scratch}/bib_lines.parquet")
+    spark.createDataFrame([("article", True), ("book", False), ("www", False)],
+                          "pub_type STRING, in_default BOOLEAN").write.parquet(f"{scratch}/pub_types.parquet")
+    got = sorted_rows(author_active_years(spark, scratch))
+    assert got == [("X", 2, 1999, 2001), ("Y", 2, 1999, 1999), ("Z", 1, None, None)]

@@ -61,6 +61,7 @@ CHECKED = {
     "author_counts_by_record_type": (bib.author_counts_by_record_type, bib.AUTHOR_COUNTS_BY_RECORD_TYPE_SQL),
     "authors_per_record": (bib.authors_per_record, bib.AUTHORS_PER_RECORD_SQL),
     "record_summary": (bib.record_summary, bib.RECORD_SUMMARY_SQL),
+    "author_active_years": (bib.author_active_years, bib.AUTHOR_ACTIVE_YEARS_SQL),
     "publication_counts_per_landing_day": (streams.publication_counts_per_landing_day,
                                            streams.PUBLICATION_COUNTS_PER_LANDING_DAY_SQL),
     "author_mentions_per_landing_day": (streams.author_mentions_per_landing_day,
