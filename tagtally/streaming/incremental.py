@@ -83,14 +83,13 @@ def only_new_files(lines: DataFrame, fresh_paths: DataFrame, filter_limit: int =
                    broadcast_limit: int = BROADCAST_PATHS) -> DataFrame:
     """The lines of the files listed in ``fresh_paths`` (a saved table).
 
-    The list is counted first; a short one is applied as a scan filter, a
-    longer one as a broadcast semi-join, and a very long one as a shuffled
-    semi-join."""
-    n = fresh_paths.count()
-    if n <= filter_limit:
-        paths = [r.path for r in fresh_paths.limit(filter_limit).collect()]
-        return lines.where(F.col("path").isin(paths))
-    if n <= broadcast_limit:
+    At most ``filter_limit + 1`` paths are fetched first; a list that short
+    is applied as a scan filter.  A longer one is counted, then used as a
+    broadcast semi-join, or as a shuffled semi-join when very long."""
+    head = fresh_paths.limit(filter_limit + 1).collect()
+    if len(head) <= filter_limit:
+        return lines.where(F.col("path").isin([r.path for r in head]))
+    if fresh_paths.count() <= broadcast_limit:
         return lines.join(F.broadcast(fresh_paths), "path", "left_semi")
     return lines.join(fresh_paths, "path", "left_semi")
 
