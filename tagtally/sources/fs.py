@@ -37,6 +37,17 @@ def child_folders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    hpath, fs = _path_and_fs(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder and its files; callers pass only folders they wrote."""
+    hpath, fs = _path_and_fs(spark, folder)
+    fs.delete(hpath, True)
+
+
 def require_absent(spark: SparkSession, path: str) -> None:
     """Fail before any work when an output folder already exists."""
     if exists(spark, path):

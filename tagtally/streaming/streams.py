@@ -112,19 +112,29 @@ def keep_state_on_disk(spark: SparkSession) -> None:
 
 
 def run_published(state: DataFrame, work: str, publish: Publish | None = None,
-                  available_now: bool = True):
+                  available_now: bool = True, keep_snapshots: int = 2):
     """Run a stateful stream in complete mode, publishing ``publish(state)``
     after every batch as ``<work>/published/batch-<id>``.
 
     The checkpoint lives in ``<work>/checkpoint``; running again with the
-    same ``work`` resumes where the last run stopped.  With
+    same ``work`` resumes where the last run stopped.  Of the snapshots a
+    run publishes, the newest ``keep_snapshots`` stay (all with 0); older
+    ones it published itself are removed, earlier runs' are left alone.  With
     ``available_now`` the call processes every file present and returns."""
     out = snapshot_folder(work)
     keep_state_on_disk(state.sparkSession)
 
+    written: list[str] = []
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         result = publish(batch) if publish else batch
-        result.write.mode("overwrite").parquet(f"{out}/batch-{batch_id:012d}")
+        folder = f"{out}/batch-{batch_id:012d}"
+        result.write.mode("overwrite").parquet(folder)
+        # keep the newest snapshots; older ones this run wrote are removed
+        if folder not in written:
+            written.append(folder)
+        while keep_snapshots and len(written) > keep_snapshots:
+            fs.remove_folder(batch.sparkSession, written.pop(0))
 
     writer = (
         state.writeStream.outputMode("complete")
@@ -155,7 +165,12 @@ def _empty_result(spark: SparkSession, state: DataFrame, publish: Publish | None
 def _run(spark: SparkSession, folder: str, label: str,
          build: Callable[[DataFrame], DataFrame], publish: Publish | None = None) -> DataFrame:
     work = new_work_dir(spark, label)
-    state = build(read_line_stream(spark, folder, file_glob="bib_lines.parquet"))
+    table = f"{folder.rstrip('/')}/bib_lines.parquet"
+    if fs.is_folder(spark, table):
+        source = read_line_stream(spark, table)
+    else:
+        source = read_line_stream(spark, folder, file_glob="bib_lines.parquet")
+    state = build(source)
     run_published(state, work, publish)
     return latest_snapshot(spark, work, _empty_result(spark, state, publish))
 

@@ -159,3 +159,21 @@ def test_incremental_store_new_file_strategies(spark, scratch, filter_limit, bro
     assert sorted_rows(incremental.read_store(spark, store, "author")) == [("Ana", 3), ("Bo", 1), ("Cy", 1)]
     ledger = spark.read.parquet(f"{incremental.committed_versions(spark, store)[-1][1]}/ledger")
     assert sorted(r.path for r in ledger.collect()) == ["/land/a.xml", "/land/b.xml", "/land/c.xml"]
+
+
+def test_old_snapshots_of_a_run_are_removed(spark, scratch):
+    import os
+
+    folder = _landing(spark, scratch, [FILE_A, FILE_B, FILE_C])
+    work = f"{scratch}/authors"
+    streams.run_published(streams.author_count_state(_stream(spark, folder)), work, keep_snapshots=1)
+    published = sorted(os.listdir(streams.snapshot_folder(work)))
+    assert published == ["batch-000000000002"]
+    assert sorted_rows(streams.latest_snapshot(spark, work, None)) == [("Ana", 3), ("Bo", 1), ("Cy", 1)]
+
+
+def test_stream_over_a_table_folder(spark, scratch):
+    # the line table stored as a folder of part files
+    spark.createDataFrame(FILE_A + FILE_B, LINE_SCHEMA).repartition(3).write.parquet(f"{scratch}/bib_lines.parquet")
+    got = streams.author_counts_stream(spark, scratch)
+    assert sorted_rows(got) == [("Ana", 2), ("Bo", 1), ("Cy", 1)]
