@@ -50,26 +50,52 @@ def read_line_stream(spark: SparkSession, source: str, max_files_per_trigger: in
     return reader.load(source)
 
 
+def read_dump_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
+                     file_glob: str | None = None) -> DataFrame:
+    """Dump files landing in a folder, as a stream of (path, modified_at,
+    line).  Files are read as text, decompressed by extension; files named
+    ``_*`` or ``.*`` are skipped, and each new file is read once, so the
+    stream holds no copies to drop."""
+    reader = spark.readStream.format("text")
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.load(source).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.make_valid_utf8(F.col("value")).alias("line"),
+    )
+
+
+def _once(df: DataFrame, *per: str) -> DataFrame:
+    """Drop re-ingested copies of ingest-table lines; lines read from dump
+    files carry no offsets and have none."""
+    if "byte_offset" not in df.columns:
+        return df
+    return df.dropDuplicates([*LINE_KEY, *per])
+
+
 # --- stateful transformations of the line stream ----------------------------------
 
 def publication_count_state(stream: DataFrame, types) -> DataFrame:
     """(pub_type, n) over every landed line so far."""
     mentions = match_end_tags(visible_lines(stream), types)
-    return mentions.dropDuplicates([*LINE_KEY, "pub_type"]).groupBy("pub_type").agg(
+    return _once(mentions, "pub_type").groupBy("pub_type").agg(
         F.count(F.lit(1)).alias("n"))
 
 
 def author_count_state(stream: DataFrame) -> DataFrame:
     """(author, n) over every landed tagged line so far."""
     mentions = extract_first_element(visible_lines(stream), "author")
-    return mentions.dropDuplicates(LINE_KEY).groupBy("author").agg(F.count(F.lit(1)).alias("n"))
+    return _once(mentions).groupBy("author").agg(F.count(F.lit(1)).alias("n"))
 
 
 def daily_publication_state(stream: DataFrame, types) -> DataFrame:
     """(day, pub_type, n) by the UTC day each line's file landed."""
     lines = visible_lines(stream).withColumn("day", utc_day("modified_at"))
     mentions = match_end_tags(lines, types, carry=["day"])
-    return mentions.dropDuplicates([*LINE_KEY, "pub_type"]).groupBy("day", "pub_type").agg(
+    return _once(mentions, "pub_type").groupBy("day", "pub_type").agg(
         F.count(F.lit(1)).alias("n"))
 
 
@@ -77,7 +103,7 @@ def daily_author_state(stream: DataFrame) -> DataFrame:
     """(day, author, n): tagged lines per landing day and author."""
     lines = visible_lines(stream).withColumn("day", utc_day("modified_at"))
     mentions = extract_first_element(lines, "author", carry=["day"])
-    return mentions.dropDuplicates(LINE_KEY).groupBy("day", "author").agg(
+    return _once(mentions).groupBy("day", "author").agg(
         F.count(F.lit(1)).alias("n"))
 
 

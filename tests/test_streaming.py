@@ -177,3 +177,33 @@ def test_stream_over_a_table_folder(spark, scratch):
     spark.createDataFrame(FILE_A + FILE_B, LINE_SCHEMA).repartition(3).write.parquet(f"{scratch}/bib_lines.parquet")
     got = streams.author_counts_stream(spark, scratch)
     assert sorted_rows(got) == [("Ana", 2), ("Bo", 1), ("Cy", 1)]
+
+
+def test_stream_over_landing_dump_files(spark, scratch):
+    import gzip
+    import os
+
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+
+    def land(name, text, compress=False):
+        data = text.encode()
+        with open(f"{landing}/{name}", "wb") as f:
+            f.write(gzip.compress(data) if compress else data)
+
+    land("a.xml", "<article key='a'>\n<author>Ana</author>\n<author>Bo</author>\n</article>\n")
+    land("_partial.xml", "<author>Ghost</author>\n")
+    work = f"{scratch}/authors"
+
+    def run():
+        stream = streams.read_dump_stream(spark, landing, max_files_per_trigger=1)
+        streams.run_published(streams.author_count_state(stream), work)
+        return sorted_rows(streams.latest_snapshot(spark, work, None))
+
+    assert run() == [("Ana", 1), ("Bo", 1)]
+    land("b.xml.gz", "<www key='h'>\n<author>Ana</author>\n</www>\n", compress=True)
+    assert run() == [("Ana", 2), ("Bo", 1)]
+    types = ["article", "www"]
+    stream = streams.read_dump_stream(spark, landing)
+    streams.run_published(streams.publication_count_state(stream, types), f"{scratch}/types")
+    assert sorted_rows(streams.latest_snapshot(spark, f"{scratch}/types", None)) == [("article", 1), ("www", 1)]
