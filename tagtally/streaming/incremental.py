@@ -3,8 +3,8 @@
 A store is a folder of versions; each version holds the full count table
 and the ledger of files merged so far::
 
-    <store>/v000003-<run id>/table/    (key, n)       Parquet
-    <store>/v000003-<run id>/ledger/   (path)         Parquet
+    <store>/v000003-<run id>/table/    (key, n)              Parquet
+    <store>/v000003-<run id>/ledger/   (path, modified_at)   Parquet
 
 A run reads the newest committed version and finds the files not in its
 ledger at file granularity: the distinct paths of the lines (one partial
@@ -48,6 +48,8 @@ _VERSION = re.compile(r"^v(\d{6})-[0-9a-f]{32}$")
 FILTER_PATHS = 10_000
 BROADCAST_PATHS = 200_000
 
+LEDGER_SCHEMA = "path STRING, modified_at TIMESTAMP"
+
 
 def committed_versions(spark: SparkSession, store: str) -> list[tuple[int, str]]:
     """(number, folder) of versions whose table was fully written, oldest first."""
@@ -70,13 +72,15 @@ def read_store(spark: SparkSession, store: str, key: str) -> DataFrame:
 def _ledger(spark: SparkSession, store: str) -> DataFrame:
     versions = committed_versions(spark, store)
     if not versions:
-        return spark.createDataFrame([], "path STRING")
+        return spark.createDataFrame([], LEDGER_SCHEMA)
     return spark.read.parquet(f"{versions[-1][1]}/ledger")
 
 
 def new_files(lines: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Distinct paths of ``lines`` that the ledger does not hold."""
-    return lines.select("path").distinct().join(ledger, "path", "left_anti")
+    """(path, modified_at) of the files of ``lines`` that the ledger does
+    not hold, one row per file."""
+    files = lines.groupBy("path").agg(F.max("modified_at").alias("modified_at"))
+    return files.join(ledger.select("path"), "path", "left_anti")
 
 
 def only_new_files(lines: DataFrame, fresh_paths: DataFrame, filter_limit: int = FILTER_PATHS,
@@ -95,13 +99,17 @@ def only_new_files(lines: DataFrame, fresh_paths: DataFrame, filter_limit: int =
 
 
 def merge_new_files(lines: DataFrame, store: str, count: Counter, key: str,
-                    landed_until=None, filter_limit: int = FILTER_PATHS,
+                    landed_until=None, lookback=None, filter_limit: int = FILTER_PATHS,
                     broadcast_limit: int = BROADCAST_PATHS) -> str:
     """Merge the lines of files not merged yet into the stored table.
 
     ``lines`` are visible dump lines (path, byte_offset, modified_at, line);
     ``count`` turns lines into (key, n); ``landed_until`` (a timestamp)
-    limits the run to files that had landed by then.  Returns the folder of
+    limits the run to files that had landed by then.  ``lookback`` (a
+    timedelta) opts into reading only lines that landed less than that
+    before the newest merged file, a filter the Parquet scan applies with
+    its statistics; it is exact only if every file reaches the table within
+    ``lookback`` of landing.  Without it every run checks all files.  Returns the folder of
     the version written."""
     spark = lines.sparkSession
     versions = committed_versions(spark, store)
@@ -111,6 +119,10 @@ def merge_new_files(lines: DataFrame, store: str, count: Counter, key: str,
 
     if landed_until is not None:
         lines = lines.where(F.col("modified_at") <= F.lit(landed_until))
+    if lookback is not None and versions:
+        newest = ledger.agg(F.max("modified_at")).first()[0]
+        if newest is not None:
+            lines = lines.where(F.col("modified_at") > F.lit(newest - lookback))
     fresh_paths = save(new_files(lines, ledger), "new-files")
     fresh = only_new_files(lines, fresh_paths, filter_limit, broadcast_limit)
     added = count(fresh)

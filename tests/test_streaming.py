@@ -207,3 +207,21 @@ def test_stream_over_landing_dump_files(spark, scratch):
     stream = streams.read_dump_stream(spark, landing)
     streams.run_published(streams.publication_count_state(stream, types), f"{scratch}/types")
     assert sorted_rows(streams.latest_snapshot(spark, f"{scratch}/types", None)) == [("article", 1), ("www", 1)]
+
+
+def test_incremental_lookback_reads_only_recent_lines(spark, scratch):
+    table = spark.createDataFrame(FILE_A + FILE_B + FILE_C, LINE_SCHEMA)
+    store = f"{scratch}/store"
+    day = dt.timedelta(days=1)
+    for path in ("/land/a.xml", "/land/b.xml", "/land/c.xml"):
+        seen = table.where(F.col("path") <= path)
+        incremental.merge_new_files(seen, store, author_counts, "author", lookback=day)
+    assert sorted_rows(incremental.read_store(spark, store, "author")) == [("Ana", 3), ("Bo", 1), ("Cy", 1)]
+    # a file that reaches the table long after it landed is outside the window;
+    # the default run, which checks every file, still merges it
+    late = spark.createDataFrame(_rows("/land/old.xml", dt.datetime(2026, 1, 1, tzinfo=UTC),
+                                       ["<author>Late</author>"]), LINE_SCHEMA)
+    incremental.merge_new_files(table.unionByName(late), store, author_counts, "author", lookback=day)
+    assert ("Late", 1) not in sorted_rows(incremental.read_store(spark, store, "author"))
+    incremental.merge_new_files(table.unionByName(late), store, author_counts, "author")
+    assert ("Late", 1) in sorted_rows(incremental.read_store(spark, store, "author"))
