@@ -128,7 +128,7 @@ def test_closing_tag_texts(spark, line, expected):
     assert sorted(r.tag for r in mentions.collect()) == sorted(expected)
 
 
-SMALL_DUMP = """<dblp>
+SMALL_DUMP = """<bib>
 <article key="a1">
 <author>Ana Lima</author>
 <author>Bo Chen</author>
@@ -149,7 +149,7 @@ SMALL_DUMP = """<dblp>
 <www key="h1">
 <author>Ana Lima</author>
 </www>
-</dblp>""".split("\n")
+</bib>""".split("\n")
 
 
 def test_small_dump_counts(spark):
