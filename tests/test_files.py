@@ -147,3 +147,17 @@ def test_command_line(spark, scratch):
     assert main(["author-counts", d, f"{scratch}/authors"]) == 1
     _write(f"{scratch}/bad/part.xml", b"<author>A</author>\n<author>B\n")
     assert main(["author-counts", f"{scratch}/bad", f"{scratch}/bad-out"]) == 1
+
+
+def test_file_name_globs_match_like_the_shell(spark):
+    import fnmatch
+
+    from pyspark.sql import functions as F
+
+    from tagtally.plans.bibliography import glob_pattern
+
+    names = ["a.gz", "a.GZ", "a.xml.gz", "bib-delta-1.xml", "b.bz2", "ab.bz2", "x.gz.tmp", ".h.gz", "gz", "a\nb.gz"]
+    df = spark.createDataFrame([(n,) for n in names], "name STRING")
+    for glob in ["*.gz", "bib-*.xml", "?.bz2", "[ab]*.gz", "*"]:
+        got = sorted(r.name for r in df.where(F.col("name").rlike(glob_pattern(glob))).collect())
+        assert got == sorted(n for n in names if fnmatch.fnmatchcase(n, glob)), glob
