@@ -39,8 +39,9 @@ def parser() -> argparse.ArgumentParser:
     ac = sub.add_parser("author-counts", help="lines per first bare author")
     ac.add_argument("input")
     ac.add_argument("output")
-    for name, first in (("top-authors", "counts"), ("top-authors-from-lines", "input")):
-        r = sub.add_parser(name, help="five highest distinct counts, one author each")
+    for name, first, source in (("top-authors", "counts", "count files"),
+                                ("top-authors-from-lines", "input", "dump lines")):
+        r = sub.add_parser(name, help=f"five highest distinct counts, one author each, from {source}")
         r.add_argument(first)
         r.add_argument("output")
         r.add_argument("--k", type=int, default=5)
