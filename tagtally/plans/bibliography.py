@@ -282,6 +282,20 @@ def author_ranking_via_count_files(spark: SparkSession, folder: str) -> DataFram
     return jobs.write_ranking_via_count_files(_lines(spark, folder), f"{work}/counts", f"{work}/ranking")
 
 
+# the written 'name TAB n' lines split again at tabs, as the ranking job reads
+# them: a tab inside a name shifts the count field and fails the job
+RANKING_VIA_COUNT_FILES_SQL = AUTHOR_MENTIONS_SQL_PREFIX + """,
+written AS (SELECT author || chr(9) || CAST(n AS VARCHAR) AS line FROM counts),
+reread AS (
+  SELECT split_part(line, chr(9), 1) AS author,
+         CASE WHEN regexp_full_match(split_part(line, chr(9), 2), '[+-]?[0-9]+')
+              THEN CAST(split_part(line, chr(9), 2) AS BIGINT)
+              ELSE error('malformed count line') END AS n
+  FROM written
+)
+SELECT min(author) AS author, n FROM reread GROUP BY n ORDER BY n DESC LIMIT 5"""
+
+
 # --- more reports over author mentions ----------------------------------------
 
 def line_counts(spark: SparkSession, folder: str) -> DataFrame:

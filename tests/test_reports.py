@@ -27,7 +27,7 @@ CHECKED = {
     "author_counts": (bib.author_counts, bib.AUTHOR_COUNTS_SQL),
     "top_authors": (bib.top_authors, bib.TOP_AUTHORS_SQL),
     "top_authors_from_lines": (bib.top_authors_from_lines, bib.TOP_AUTHORS_FROM_LINES_SQL),
-    "author_ranking_via_count_files": (bib.author_ranking_via_count_files, bib.TOP_AUTHORS_FROM_LINES_SQL),
+    "author_ranking_via_count_files": (bib.author_ranking_via_count_files, bib.RANKING_VIA_COUNT_FILES_SQL),
     "line_counts": (bib.line_counts, bib.LINE_COUNTS_SQL),
     "sorted_count_lines": (bib.sorted_count_lines, bib.SORTED_COUNT_LINES_SQL),
     "top_k_authors": (bib.top_k_authors, bib.TOP_K_AUTHORS_SQL),
