@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -153,9 +154,15 @@ def run_published(state: DataFrame, work: str, publish: Publish | None = None,
     written: list[str] = []
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        result = publish(batch) if publish else batch
         folder = f"{out}/batch-{batch_id:012d}"
-        result.write.mode("overwrite").parquet(folder)
+        if publish:
+            # a derived result may read the batch more than once; keep it so
+            # the stateful part of the batch runs once
+            kept = batch.persist(StorageLevel.MEMORY_AND_DISK)
+            publish(kept).write.mode("overwrite").parquet(folder)
+            kept.unpersist()
+        else:
+            batch.write.mode("overwrite").parquet(folder)
         # keep the newest snapshots; older ones this run wrote are removed
         if folder not in written:
             written.append(folder)
