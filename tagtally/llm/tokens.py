@@ -24,6 +24,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagtally.llm.words import let_workers_import, map_batches
 from tagtally.sources.tables import read_table
 
 SPACE = "▁"
@@ -207,7 +208,7 @@ def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
                 yield pa.record_batch([part.column(0), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)], ["doc_id", "ids"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, ids array<int>")
+    return map_batches(docs.select("doc_id", "text"), encode, f"doc_id {kind}, ids array<int>")
 
 
 def decode_texts(encoded: DataFrame, model: bytes) -> DataFrame:
@@ -218,6 +219,7 @@ def decode_texts(encoded: DataFrame, model: bytes) -> DataFrame:
         own = tokenizer(model)
         return ids.map(lambda x: "" if x is None else own.decode(x.tolist()))
 
+    let_workers_import(encoded.sparkSession)
     return encoded.withColumn("decoded", decode("ids"))
 
 

@@ -7,14 +7,16 @@ bounded number of words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import os
+from collections.abc import Callable, Iterator
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+PACKAGE_PARENT = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 SPACES = r"[\x20\x09-\x0D]+"
 
 
@@ -33,6 +35,23 @@ def word_hashes(text: Column) -> Column:
     return F.transform(words(text), lambda w: F.xxhash64(w))
 
 
+def let_workers_import(spark: SparkSession) -> None:
+    """Add the folder of this package to the search path of Python workers.
+
+    That serves local sessions and executors with the package at the same
+    place; elsewhere the package comes with ``--py-files``."""
+    environment = spark.sparkContext.environment
+    paths = environment.get("PYTHONPATH", "").split(os.pathsep)
+    if PACKAGE_PARENT not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join([PACKAGE_PARENT, *filter(None, paths)])
+
+
+def map_batches(df: DataFrame, function: Callable, schema) -> DataFrame:
+    """``mapInArrow`` with a function that may use this package."""
+    let_workers_import(df.sparkSession)
+    return df.mapInArrow(function, schema)
+
+
 def slices(column: pa.Array, most: int = 1 << 20) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cut a list column into runs of whole rows with about ``most`` values.
 
