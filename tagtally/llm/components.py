@@ -1,0 +1,29 @@
+"""Connected components of an undirected graph given as a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tagtally.plans.jobs import save
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """(node, component) for every node of ``links`` (a, b); a component is its smallest node.
+
+    Every round gives a node the smallest label among its neighbours and then
+    that label's own label, so chains shorten by half; each round's labels
+    are written to the shared folder.  Only label changes are counted on the
+    driver.  Repeated links and loops do no harm; null ends are ignored."""
+    links = links.where("a is not null and b is not null").select("a", "b")
+    both = save(links.union(links.select("b", "a")).distinct(), "links")
+    labels = save(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("component")), "labels")
+    while True:
+        near = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node")).agg(
+            F.min("component").alias("near"))
+        lower = labels.join(near, "node").select("node", F.col("component").alias("old"), F.least("component", "near").alias("to"))
+        own = labels.select(F.col("node").alias("to"), F.col("component").alias("of_to"))
+        after = save(lower.join(own, "to").select("node", "old", F.least("to", "of_to").alias("component")), "labels")
+        labels = after.select("node", "component")
+        if after.where("component <> old").limit(1).count() == 0:
+            return labels
