@@ -18,14 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtally.llm.components import connected_components
-from tagtally.llm.words import gram_hashes, let_workers_import, lower_ascii, map_batches, mix, slices, word_hashes
+from tagtally.llm.words import (
+    gram_hashes, let_workers_import, lower_ascii, map_batches, mix, shared_ids, slices, word_hashes,
+)
 from tagtally.plans.jobs import save
 from tagtally.sources.tables import read_table
 
 WORDS = 5          # in a shingle
 BANDS, ROWS = 40, 7  # finds a pair of similarity 0.85 but for two in ten million
 BLOCK = 256        # texts compared in one task
-SHARED_IDS = 1_000_000  # ids that may be broadcast (16 MB); more are joined by a shuffle
 
 
 def shingle_sets(column: pa.Array, k: int = WORDS):
@@ -135,7 +136,7 @@ def confirmed_links(docs: DataFrame, groups: DataFrame, percent: int, block: int
         F.col("node").alias("doc_id"), "component", "blocks",
         F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block")), "candidates")
     texts = docs.select("doc_id", "text")
-    chosen = texts.join(F.broadcast(members) if members.count() <= SHARED_IDS else members, "doc_id")
+    chosen = texts.join(shared_ids(members), "doc_id")
     # a text goes to the tasks that compare its block with each of the group's blocks
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     dealt = chosen.select("doc_id", "component", "block", word_hashes(lower_ascii(F.col("text"))).alias("w"), other.alias("other"))

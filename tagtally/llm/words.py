@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PACKAGE_PARENT = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+SHARED_IDS = 1_000_000  # ids that may be broadcast (some 16 MB)
 SPACES = r"[\x20\x09-\x0D]+"
 
 
@@ -52,6 +53,11 @@ def map_batches(df: DataFrame, function: Callable, schema) -> DataFrame:
     return df.mapInArrow(function, schema)
 
 
+def shared_ids(ids: DataFrame) -> DataFrame:
+    """A table of ids for a join: broadcast up to SHARED_IDS rows, shuffled beyond."""
+    return F.broadcast(ids) if ids.count() <= SHARED_IDS else ids
+
+
 def slices(column: pa.Array, most: int = 1 << 20) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cut a list column into runs of whole rows with about ``most`` values.
 
