@@ -186,6 +186,21 @@ def fit(docs: DataFrame, sample: int = SAMPLE) -> LanguageModels:
     return models
 
 
+def judge(texts: list[str | None], models: LanguageModels, letters: np.ndarray) -> dict[str, np.ndarray]:
+    """Language number (last: none), score, entropy, trigrams and acceptance of each text."""
+    rows, none = len(texts), len(models.languages)
+    best, score, lowest, n = np.full(rows, none), np.zeros(rows), np.zeros(rows), np.zeros(rows, np.int64)
+    if none:
+        entropies, n = models.entropies([t or "" for t in texts], letters)
+        lowest = entropies.min(axis=1)
+        best = np.where(n > 0, entropies.argmin(axis=1), none)
+        score = np.where(n > 0, 1 / np.exp(-20 * (entropies - lowest[:, None])).sum(axis=1), 0.0)
+    usual = [models.usual.get(x, (np.inf, 0.0, 0.0)) for x in models.languages]
+    mean, spread, one = np.array([*usual, (np.inf, 0.0, 0.0)]).T
+    limit = mean[best] + TOLERANCE * np.sqrt(spread[best] ** 2 + one[best] ** 2 / np.maximum(n, 1))
+    return {"best": best, "score": score, "entropy": lowest, "n": n.astype(np.int64), "accepted": (n > 0) & (lowest <= limit)}
+
+
 def identify(docs: DataFrame, models: LanguageModels, key: str = "doc_id") -> DataFrame:
     """(key, lang_pred, score, entropy, n, accepted) for every row of ``docs``.
 
@@ -197,29 +212,33 @@ def identify(docs: DataFrame, models: LanguageModels, key: str = "doc_id") -> Da
 
     def apply(batches):
         own, letters = shared.value, letter_table()
-        names = [*own.languages, UNKNOWN]
-        usual = [own.usual.get(x, (np.inf, 0.0, 0.0)) for x in own.languages]
-        mean, spread, one = np.array([*usual, (np.inf, 0.0, 0.0)]).T
+        names = pa.array([*own.languages, UNKNOWN])
         for batch in batches:
             for first in range(0, batch.num_rows, 250):
                 part = batch.slice(first, 250)
-                rows = part.num_rows
-                texts = [t or "" for t in part.column(1).to_pylist()]
-                best, score, lowest, n = np.full(rows, len(own.languages)), np.zeros(rows), np.zeros(rows), np.zeros(rows, int)
-                if own.languages:
-                    entropies, n = own.entropies(texts, letters)
-                    some = n > 0
-                    lowest = entropies.min(axis=1)
-                    best = np.where(some, entropies.argmin(axis=1), best)
-                    score = np.where(some, 1 / np.exp(-20 * (entropies - lowest[:, None])).sum(axis=1), 0.0)
-                limit = mean[best] + TOLERANCE * np.sqrt(spread[best] ** 2 + one[best] ** 2 / np.maximum(n, 1))
+                found = judge(part.column(1).to_pylist(), own, letters)
                 yield pa.record_batch(
-                    [part.column(0), pa.array([names[i] for i in best], pa.string()), pa.array(score), pa.array(lowest),
-                     pa.array(n.astype(np.int64)), pa.array((n > 0) & (lowest <= limit))],
-                    [key, "lang_pred", "score", "entropy", "n", "accepted"])
+                    [part.column(0), names.take(pa.array(found.pop("best"))), *map(pa.array, found.values())],
+                    [key, "lang_pred", *found])
 
     kind = docs.schema[key].dataType.simpleString()
-    return map_batches(docs.select(key, "text"), apply, f"{key} {kind}, lang_pred string, score double, entropy double, n long, accepted boolean")
+    return map_batches(docs.select(key, "text"), apply,
+                       f"{key} {kind}, lang_pred string, score double, entropy double, n long, accepted boolean")
+
+
+def accepted_rows(docs: DataFrame, models: LanguageModels) -> DataFrame:
+    """The rows of ``docs`` whose text is accepted as one of the languages, unchanged."""
+    shared = docs.sparkSession.sparkContext.broadcast(models)
+
+    def apply(batches):
+        letters = letter_table()
+        for batch in batches:
+            texts = batch.column(batch.schema.get_field_index("text"))
+            for first in range(0, batch.num_rows, 250):
+                found = judge(texts.slice(first, 250).to_pylist(), shared.value, letters)
+                yield batch.slice(first, 250).filter(pa.array(found["accepted"]))
+
+    return map_batches(docs, apply, docs.schema)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -174,6 +174,12 @@ def near_copy_groups(docs: DataFrame, percent: int = 85, bands: int = BANDS, row
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def without_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
+    """``docs`` with one document, the smallest id, of each group of near copies."""
+    copies = near_copy_groups(docs, percent).where("doc_id <> component_id").select("doc_id")
+    return docs.join(shared_ids(copies), "doc_id", "left_anti").select(*docs.columns)
+
+
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies of every document, and whether it is the one to keep."""
     return near_copy_groups(read_table(spark, folder, "documents")).withColumn("kept", F.expr("doc_id = component_id"))
