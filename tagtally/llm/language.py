@@ -4,8 +4,9 @@ One trigram model per language, learned from a bounded sample of labelled
 rows; trigrams are counted in Spark.  A packed trigram is its own hash: the
 models live in sorted arrays of 64-bit keys, one row of log probabilities per
 key and one column per language, and a text gets the language with the lowest
-cross-entropy per character.  A text is rejected when it has no letter or
-when that entropy lies far above what held-back labelled texts show.
+cross-entropy per character.  A text is rejected when it has no letter or when
+that entropy is closer to scrambled texts than to texts as they are; both are
+measured on labelled texts that the models have not seen.
 """
 
 from __future__ import annotations
@@ -22,7 +23,6 @@ from tagtally.sources.tables import read_table
 
 SAMPLE = 3_000   # about so many labelled texts a language are learned from
 CHECKED = 5      # one in so many of them sets the rejection limit instead
-TOLERANCE = 8.0  # spreads above the usual entropy at which a text is rejected
 UNKNOWN = "und"
 CHAR = np.uint64(21)
 MASK = np.uint64((1 << 21) - 1)
@@ -68,7 +68,7 @@ class LanguageModels:
     tables: list[tuple[np.ndarray, np.ndarray]]    # by length 1 to 3: sorted keys, their log probabilities
     backoffs: list[tuple[np.ndarray, np.ndarray]]  # by context length 1 and 2: sorted keys, log weights
     unseen: float
-    usual: dict[str, tuple[float, float, float]] = field(default_factory=dict)  # mean, spread, spread of one character
+    usual: dict[str, tuple[float, float]] = field(default_factory=dict)  # entropy of real and of scrambled texts
 
     def backed_off(self, grams: np.ndarray, length: int) -> np.ndarray:
         """Log probabilities of n-grams that were not seen at this length."""
@@ -175,14 +175,13 @@ def fit(docs: DataFrame, sample: int = SAMPLE) -> LanguageModels:
                 values[np.searchsorted(keys, m[0][length - 1][0]), i] = np.log(m[0][length - 1][1])
         models.tables.append((keys, values))
 
-    entropy, n = F.col("entropy"), F.col("n")
-    held_back = identify(chosen.where(checked), models, "lang").where("n > 0").groupBy("lang").agg(
-        F.avg("entropy").alias("mean"), F.stddev_pop("entropy").alias("spread"), F.avg(n).alias("n"),
-        F.avg(n * entropy).alias("nh"), F.avg(n * entropy * entropy).alias("nhh"),
-    )
-    for r in held_back.collect():
-        one = max(0.0, r.nhh - 2 * r.mean * r.nh + r.mean**2 * r.n) ** 0.5
-        models.usual[r.lang] = (r.mean, r.spread, one)
+    held_back = chosen.where(checked).select("text", "lang")
+    scrambled = held_back.withColumn("text", F.array_join(F.shuffle(F.split("text", ""), 7), ""))
+    usual, strange = (
+        {r.lang: r.entropy for r in identify(x, models, "lang").where("n > 0").groupBy("lang").agg(
+            F.avg("entropy").alias("entropy")).collect()}
+        for x in (held_back, scrambled))
+    models.usual = {lang: (usual[lang], strange[lang]) for lang in usual}
     return models
 
 
@@ -195,9 +194,9 @@ def judge(texts: list[str | None], models: LanguageModels, letters: np.ndarray)
         lowest = entropies.min(axis=1)
         best = np.where(n > 0, entropies.argmin(axis=1), none)
         score = np.where(n > 0, 1 / np.exp(-20 * (entropies - lowest[:, None])).sum(axis=1), 0.0)
-    usual = [models.usual.get(x, (np.inf, 0.0, 0.0)) for x in models.languages]
-    mean, spread, one = np.array([*usual, (np.inf, 0.0, 0.0)]).T
-    limit = mean[best] + TOLERANCE * np.sqrt(spread[best] ** 2 + one[best] ** 2 / np.maximum(n, 1))
+    usual, strange = np.array([*(models.usual.get(x, (0.0, np.inf)) for x in models.languages), (0.0, 0.0)]).T
+    # halfway to scrambled text; short texts get more room, as their average is less certain
+    limit = ((usual + strange) / 2)[best] + (strange - usual)[best] / np.sqrt(np.maximum(n, 1))
     return {"best": best, "score": score, "entropy": lowest, "n": n.astype(np.int64), "accepted": (n > 0) & (lowest <= limit)}
 
 
