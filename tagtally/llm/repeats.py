@@ -8,7 +8,7 @@ pairs of symbols by their content, so equal passages get equal symbols inside
 and the symbols grow.  For each high-level symbol, all windows that start in
 it make one unit; a unit seen before settles its windows at once.  What is
 left lies at the edges of repeats: a window there is compared only if the
-lowest name among its eight-word runs occurs twice in the corpus.  Names are
+lowest name among its six-word runs occurs twice in the corpus.  Names are
 hashes of content (128 bits where they decide), so no round needs a shared
 dictionary, and results do not depend on how a text happens to be parsed.
 """
@@ -27,7 +27,7 @@ from tagtally.plans.jobs import save
 from tagtally.sources.tables import read_table
 
 WINDOW = 20
-RUN = 8       # words in the runs that windows are sampled by
+RUN = 6       # words in the runs that windows are sampled by
 ROUNDS = 13   # symbols then hold some 40 words on average
 TOP = np.uint64(2**64 - 1)
 
@@ -74,7 +74,7 @@ def windows_of(values: np.ndarray, offsets: np.ndarray, window: int):
 
 
 def sampled_runs(values: np.ndarray, row: np.ndarray, offsets: np.ndarray, inside: np.ndarray, window: int):
-    """Names of the eight-word runs, and the lowest one in each window."""
+    """Names of the six-word runs, and the lowest one in each window."""
     runs = gram_hashes(values, RUN, 13)
     runs[np.arange(len(runs)) + RUN > offsets[row[:len(runs)] + 1]] = TOP
     return runs, over(runs, window - RUN + 1, np.minimum)[:len(inside)]
@@ -149,8 +149,8 @@ def open_windows(docs: DataFrame, marks: DataFrame, window: int) -> DataFrame:
                     rows, found = row[open_], [high[open_], low[open_], open_ - offsets[row[open_]]]
                 yield pa.record_batch([batch.column(0).slice(first, n), *lists(rows, n, *found)], ["doc_id", "high", "low", "start"])
 
-    hashed = docs.select("doc_id", word_hashes(F.col("text")).alias("w")).join(marks, "doc_id")
-    return map_batches(hashed.select("doc_id", "w", "starts", "sizes", "places"), apply,
+    marked = docs.select("doc_id", "text").join(marks, "doc_id")  # texts shuffle smaller than their hashes
+    return map_batches(marked.select("doc_id", word_hashes(F.col("text")).alias("w"), "starts", "sizes", "places"), apply,
                        "doc_id long, high array<long>, low array<long>, start array<long>")
 
 
