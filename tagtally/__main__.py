@@ -25,7 +25,8 @@ import sys
 
 from tagtally.operators.tags import DEFAULT_TYPES
 from tagtally.plans import jobs
-from tagtally.session import build_session
+from tagtally.session import build_session, take_work_dirs
+from tagtally.sources import fs
 
 
 def parser() -> argparse.ArgumentParser:
@@ -66,6 +67,8 @@ def run(args: argparse.Namespace) -> None:
         jobs.run_top_authors_from_lines(spark, args.input, args.output, args.k)
     else:
         jobs.run_ranking_via_count_files(spark, args.input, args.counts, args.output, args.k)
+    for folder in take_work_dirs():  # intermediate copies; the result is in the output folder
+        fs.remove_folder(spark, folder)
 
 
 def main(argv: list[str] | None = None) -> int:

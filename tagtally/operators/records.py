@@ -13,18 +13,14 @@ hold a large share of all lines, so the maximum is taken in bounded pieces:
    each chunk takes the running maximum.
 2. Lines before the first start line of a chunk belong to the record still
    open where the chunk begins: the highest start line of earlier chunks.
-   One row per chunk holds its highest start line (a hash aggregate on the
-   already partitioned lines); a window over the chunks of a block of
-   ``block_chunks`` chunks, and one over the blocks of a file, carry it
-   forward.  No window holds more than ``block_chunks`` rows, or one row
-   per block of a file.
+   That line is found for every chunk straight from the scanned lines (copies
+   do not change a maximum), so only a row per chunk and task is shuffled; a
+   window over the chunks of a block of ``block_chunks`` chunks, and one over
+   the blocks of a file, carry it forward.  No window holds more than
+   ``block_chunks`` rows, or one row per block of a file.
 3. Lines are joined with the record open at the start of their chunk.  The
    lines are already partitioned by (path, chunk), so only the one-row-per-
    chunk side moves.
-
-A start line is carried as one BIGINT, ``byte_offset * 2**TYPE_BITS + type
-index``, so every step is a maximum over longs, which Spark aggregates with
-hash tables and whole-stage code generation.
 """
 
 from __future__ import annotations
@@ -43,9 +39,10 @@ BLOCK_CHUNKS = 4096
 
 def record_start_pattern(types: Sequence[str]) -> str:
     """Regular expression of a start tag (``<type `` or ``<type>``) of one of
-    ``types``, with the type as group 1."""
+    ``types``, with the type as group 1.  White space or the end of the line
+    may follow the name."""
     names = "|".join(re.escape(t) for t in dict.fromkeys(types))
-    return rf"<({names})[ >]"
+    return rf"<({names})(?:[\s>]|\z)"
 
 
 def record_start(line: Column | str, types: Sequence[str]) -> Column:
@@ -63,11 +60,6 @@ def record_start(line: Column | str, types: Sequence[str]) -> Column:
     return F.when(candidate, F.try_element_at(tags, F.lit(-1)))
 
 
-# Low bits of a packed start line that hold the index of its record type;
-# the offset keeps the other 49 bits (files up to 512 TiB).
-TYPE_BITS = 14
-
-
 def _running_max(value: str, order: str, *keys: str, before: bool = False) -> Column:
     frame_end = -1 if before else Window.currentRow
     w = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, frame_end)
@@ -84,23 +76,19 @@ def with_enclosing_record(lines: DataFrame, types: Sequence[str], start: str = "
     alone; identical rows (re-ingested copies) are kept once.  Lines before
     the first record of a file get nulls."""
     types = list(dict.fromkeys(types))
-    if len(types) >= 1 << TYPE_BITS:
-        raise ValueError(f"at most {(1 << TYPE_BITS) - 1} record types")
+    if not types:
+        return lines.distinct().select(*lines.columns, F.lit(None).cast("bigint").alias("record_offset"),
+                                       F.lit(None).cast("string").alias("record_type"))
     names = F.array(*[F.lit(t) for t in types])
-    index = F.array_position(names, F.col(start)) - 1
-    packed = F.when(F.col(start).isNotNull(),
-                    F.shiftleft(F.col("byte_offset"), TYPE_BITS) + index)
-
-    chunked = (
-        lines.withColumn("_chunk", F.floor(F.col("byte_offset") / F.lit(chunk_bytes)).cast("bigint"))
-        .repartition("path", "_chunk")
-        .distinct()
-        .withColumn("_mark", packed)
+    # one number per start line, ordered by offset; null where ``start`` is
+    mark = F.col("byte_offset") * len(types) + F.array_position(names, F.col(start)) - 1
+    chunk = F.floor(F.col("byte_offset") / F.lit(chunk_bytes)).cast("bigint")
+    in_chunk = (
+        lines.withColumn("_chunk", chunk).repartition("path", "_chunk").distinct()
+        .withColumn("_mark", mark).withColumn("_own", _running_max("_mark", "byte_offset", "path", "_chunk"))
     )
-    in_chunk = chunked.withColumn("_own", _running_max("_mark", "byte_offset", "path", "_chunk"))
-
     chunks = (
-        chunked.groupBy("path", "_chunk").agg(F.max("_mark").alias("_chunk_last"))
+        lines.groupBy("path", chunk.alias("_chunk")).agg(F.max(mark).alias("_chunk_last"))
         .withColumn("_block", F.floor(F.col("_chunk") / F.lit(block_chunks)).cast("bigint"))
         .withColumn("_in_block", _running_max("_chunk_last", "_chunk", "path", "_block", before=True))
     )
@@ -110,11 +98,9 @@ def with_enclosing_record(lines: DataFrame, types: Sequence[str], start: str = "
     )
     open_at_chunk = chunks.join(blocks, ["path", "_block"]).select(
         "path", "_chunk", F.greatest("_in_block", "_before_block").alias("_open"))
-
-    record = F.coalesce("_own", "_open")
-    type_at = F.element_at(names, (record.bitwiseAND(F.lit((1 << TYPE_BITS) - 1)) + 1).cast("int"))
-    return in_chunk.join(open_at_chunk, ["path", "_chunk"], "left").select(
+    found = in_chunk.join(open_at_chunk, ["path", "_chunk"], "left").withColumn("_record", F.coalesce("_own", "_open"))
+    return found.select(
         *lines.columns,
-        F.shiftright(record, TYPE_BITS).alias("record_offset"),
-        F.when(record.isNotNull(), type_at).alias("record_type"),
+        F.expr(f"_record div {len(types)}").alias("record_offset"),
+        F.get(names, F.pmod("_record", F.lit(len(types))).cast("int")).alias("record_type"),
     )

@@ -40,8 +40,7 @@ def match_end_tags(lines: DataFrame, types=DEFAULT_TYPES, carry=()) -> DataFrame
     hits = F.array(*[F.when(F.col("line").contains(close_tag(t)), F.lit(t)) for t in types])
     return (
         lines.where(F.col("line").contains("</"))
-        .select(*_key(lines, carry), F.explode(hits).alias("pub_type"))
-        .where(F.col("pub_type").isNotNull())
+        .select(*_key(lines, carry), F.explode(F.array_compact(hits)).alias("pub_type"))
     )
 
 

@@ -13,6 +13,7 @@ over the same tables (table names as views), used to check the report.
 from __future__ import annotations
 
 import fnmatch
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -145,8 +146,11 @@ READ_LINES_SQL = LANDED_LINES_SQL + "\nSELECT path, byte_offset, line FROM lines
 
 
 def read_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Count-file lines parsed into (author, n); a malformed line fails."""
-    return parse_count_lines(_count_lines(spark, folder))
+    """Count-file lines parsed into (author, n).
+
+    All lines are parsed and saved before any row is handed out, so a
+    malformed line fails the query whatever is then done with the result."""
+    return jobs.save(parse_count_lines(_count_lines(spark, folder)), "parsed-counts")
 
 
 READ_COUNTS_SQL = PARSED_COUNTS_SQL_PREFIX + "\nSELECT path, byte_offset, author, n FROM parsed"
@@ -226,9 +230,12 @@ ONE_PER_COUNT_SQL = PARSED_COUNTS_SQL_PREFIX + \
 
 def sorted_count_lines(spark: SparkSession, folder: str) -> DataFrame:
     """(pos, author, n): all count-file rows merged into one list ordered by
-    name in byte order, then count; ``pos`` is the 1-based position."""
-    parsed = read_counts(spark, folder).select("author", "n")
-    return number_in_order(parsed, [F.col("author").asc(), F.col("n").asc()], "pos")
+    name in byte order, then count; ``pos`` is the 1-based position.
+
+    The place in the files comes last in the order: it lets repeated rows
+    spread over several tasks."""
+    order = [F.col(c).asc() for c in ("author", "n", "path", "byte_offset")]
+    return number_in_order(read_counts(spark, folder), order, "pos").select("pos", "author", "n")
 
 
 SORTED_COUNT_LINES_SQL = PARSED_COUNTS_SQL_PREFIX + """
@@ -592,11 +599,7 @@ def author_counts_with_quarantine(spark: SparkSession, folder: str) -> DataFrame
     """Author counts that set malformed lines aside in a quarantine folder
     instead of failing, written as a name-sorted count file."""
     work = new_work_dir(spark, "author-counts-with-quarantine")
-    lines = _lines(spark, folder)
-    jobs.write_quarantine(drop_copies(broken_element_lines(lines, "author").select(
-        "path", "byte_offset", "line")), f"{work}/quarantine")
-    counts = jobs.element_counts(lines, "author", "author", strict=False)
-    return jobs.write_sorted_counts(counts, f"{work}/counts", "author")
+    return jobs.write_author_counts_with_quarantine(_lines(spark, folder), f"{work}/counts", f"{work}/quarantine")
 
 
 AUTHOR_COUNTS_WITH_QUARANTINE_SQL = LANDED_LINES_SQL + """,
@@ -642,7 +645,7 @@ PUBLICATION_COUNTS_BY_FILE_SQL = LANDED_LINES_SQL + type_mentions_sql(True) + \
 
 def glob_pattern(glob: str) -> str:
     """A file-name glob as an anchored Java regular expression."""
-    return "^" + fnmatch.translate(glob)
+    return "^" + re.sub(r"\\[Zz]$", "", fnmatch.translate(glob)) + r"\z"
 
 
 def author_counts_for_glob(spark: SparkSession, folder: str, glob: str = "*.gz") -> DataFrame:
@@ -762,14 +765,14 @@ def record_summary(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-YEAR_PATTERN = r"^[0-9]{4}$"  # a publication year: exactly four ASCII digits
+YEAR_PATTERN = r"^[0-9]{4}\z"  # a publication year: exactly four ASCII digits
 
 
 def author_active_years(spark: SparkSession, folder: str) -> DataFrame:
-    """(author, records, first_year, last_year): per first bare author, the
+    """(author, author_lines, first_year, last_year): per first bare author, the
     author lines inside records, and the lowest and highest year of those
     records.  A record's year is the smallest four-digit value of its first
-    bare ``<year>`` elements; records without one add to ``records`` only.
+    bare ``<year>`` elements; records without one add to ``author_lines`` only.
 
     Years are gathered per record (one row per record) and joined to the
     record's author lines by record key; records are small, so no key of
@@ -782,14 +785,14 @@ def author_active_years(spark: SparkSession, folder: str) -> DataFrame:
         "path", "byte_offset",
         record_start("line", types).alias("start"),
         F.when(tagged, checked_first_element_value("line", "author")).alias("author"),
-        F.when(year.rlike(YEAR_PATTERN), year.cast("int")).alias("year"),
+        F.when(year.rlike(YEAR_PATTERN), year.try_cast("int")).alias("year"),
     ).where(F.col("start").isNotNull() | F.col("author").isNotNull() | F.col("year").isNotNull())
     inside = with_enclosing_record(events, types).where(F.col("record_offset").isNotNull())
     record = ["path", "record_offset"]
     years = inside.where(F.col("year").isNotNull()).groupBy(*record).agg(F.min("year").alias("year"))
     authors = inside.where(F.col("author").isNotNull()).select(*record, "author")
     return authors.join(years, record, "left").groupBy("author").agg(
-        F.count(F.lit(1)).alias("records"),
+        F.count(F.lit(1)).alias("author_lines"),
         F.min("year").alias("first_year"),
         F.max("year").alias("last_year"),
     )
@@ -813,7 +816,7 @@ def authors_per_record(spark: SparkSession, folder: str) -> DataFrame:
 
 
 RECORD_LINES_SQL_PREFIX = AUTHOR_MENTIONS_SQL_PREFIX + """,
-pattern AS (SELECT '<(' || string_agg(pub_type, '|') || ')[ >]' AS p FROM pub_types),
+pattern AS (SELECT '<(' || string_agg(pub_type, '|') || ')(?:[\\s>]|$)' AS p FROM pub_types),
 starts AS (
   SELECT l.path, l.byte_offset, regexp_extract_all(l.line, pattern.p, 1)[-1] AS start
   FROM lines l, pattern WHERE regexp_matches(l.line, pattern.p)
@@ -881,7 +884,7 @@ record_years AS (
   SELECT path, record_offset, min(year) AS year FROM records
   WHERE year IS NOT NULL AND record_offset IS NOT NULL GROUP BY ALL
 )
-SELECT r.author, count(*) AS records, min(y.year) AS first_year, max(y.year) AS last_year
+SELECT r.author, count(*) AS author_lines, min(y.year) AS first_year, max(y.year) AS last_year
 FROM records r LEFT JOIN record_years y ON y.path = r.path AND y.record_offset = r.record_offset
 WHERE r.author IS NOT NULL AND r.record_offset IS NOT NULL
 GROUP BY r.author"""

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tagtally.operators.aggregate import count_by_key
 from tagtally.operators.ranking import sort_by_key, top_distinct_counts
-from tagtally.operators.tags import DEFAULT_TYPES, element_mentions, match_end_tags
+from tagtally.operators.tags import DEFAULT_TYPES, broken_element_lines, element_mentions, match_end_tags
 from tagtally.session import new_work_dir
 from tagtally.sources import fs
 from tagtally.sources.count_files import (
@@ -36,21 +36,15 @@ from tagtally.sources.count_files import (
 )
 from tagtally.sources.landing import drop_copies, read_dump_files
 
-MAX_TYPES = 10_000
-
-
 def default_types(pub_types: DataFrame, all_types: bool = False) -> list[str]:
     """Record type names from the ``pub_types`` dimension table.
 
-    The table is a short, fixed list; it is read with a hard size check so
-    that a wrong input cannot pull a large table into the driver."""
+    The table is a short, fixed list that does not grow with the data."""
     rows = pub_types
     if not all_types:
         rows = rows.where(F.col("in_default"))
-    names = [r[0] for r in rows.select("pub_type").limit(MAX_TYPES + 1).collect()]
-    if len(names) > MAX_TYPES:
-        raise ValueError(f"more than {MAX_TYPES} record types")
-    return sorted(n for n in names if n is not None)
+    names = rows.where(F.col("pub_type").isNotNull()).select("pub_type").distinct()
+    return sorted(r.pub_type for r in names.collect())
 
 
 def publication_counts(lines: DataFrame, types=DEFAULT_TYPES) -> DataFrame:
@@ -173,12 +167,24 @@ def write_top_authors_with_quarantine(count_lines: DataFrame, output_path: str,
                                       quarantine_path: str, k: int = 5) -> DataFrame:
     """Ranking job that skips malformed count lines and writes them, with
     their path, offset and reason, to ``quarantine_path``."""
-    spark = count_lines.sparkSession
-    fs.require_absent(spark, output_path)
+    for path in (output_path, quarantine_path):
+        fs.require_absent(count_lines.sparkSession, path)
     write_quarantine(invalid_count_lines(count_lines), quarantine_path)
     return write_ranking(top_authors(valid_count_lines(count_lines), k), output_path)
 
 
+def write_author_counts_with_quarantine(lines: DataFrame, output_path: str, quarantine_path: str) -> DataFrame:
+    """Author counts that skip lines whose first author element is broken and
+    write them, once each with path and offset, to ``quarantine_path``.
+
+    Nothing is written if either folder exists."""
+    for path in (output_path, quarantine_path):
+        fs.require_absent(lines.sparkSession, path)
+    keys = [c for c in ("path", "byte_offset") if c in lines.columns]
+    write_quarantine(drop_copies(broken_element_lines(lines, "author").select(*keys, "line")), quarantine_path)
+    return write_sorted_counts(element_counts(lines, "author", "author", strict=False), output_path, "author")
+
+
 # --- the same jobs over files, as the command line runs them --------------
 
 def run_publication_counts(spark: SparkSession, input_path: str, output_path: str,

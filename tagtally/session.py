@@ -70,6 +70,17 @@ def shared_dir(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+_work_dirs: list[str] = []  # made by this process
+
+
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, not yet existing folder under the shared folder, for one run."""
-    return f"{shared_dir(spark)}/tagtally/{label}-{uuid.uuid4().hex}"
+    _work_dirs.append(f"{shared_dir(spark)}/tagtally/{label}-{uuid.uuid4().hex}")
+    return _work_dirs[-1]
+
+
+def take_work_dirs() -> list[str]:
+    """The work folders that this process has made since the last call."""
+    taken = _work_dirs.copy()
+    _work_dirs.clear()
+    return taken

@@ -40,14 +40,6 @@ from tagtally.sources.landing import visible_lines
 Counter = Callable[[DataFrame], DataFrame]
 _VERSION = re.compile(r"^v(\d{6})-[0-9a-f]{32}$")
 
-# New files per run up to which their paths become a literal IN filter that
-# reaches the Parquet scan (row groups of other files are skipped by their
-# path statistics); up to which the list is broadcast (about 100 bytes a
-# path, so at most some 20 MB per executor); beyond both the lines are
-# joined to the list through a shuffle.
-FILTER_PATHS = 10_000
-BROADCAST_PATHS = 200_000
-
 LEDGER_SCHEMA = "path STRING, modified_at TIMESTAMP"
 
 
@@ -76,56 +68,31 @@ def _ledger(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.parquet(f"{versions[-1][1]}/ledger")
 
 
-def new_files(lines: DataFrame, ledger: DataFrame) -> DataFrame:
-    """(path, modified_at) of the files of ``lines`` that the ledger does
-    not hold, one row per file."""
+def new_files(lines: DataFrame, ledger: DataFrame, landed_until=None) -> DataFrame:
+    """(path, modified_at) of the files of ``lines`` that the ledger does not
+    hold and whose last line had landed by ``landed_until`` (default: all)."""
     files = lines.groupBy("path").agg(F.max("modified_at").alias("modified_at"))
+    if landed_until is not None:
+        files = files.where(F.col("modified_at") <= F.lit(landed_until))
     return files.join(ledger.select("path"), "path", "left_anti")
 
 
-def only_new_files(lines: DataFrame, fresh_paths: DataFrame, filter_limit: int = FILTER_PATHS,
-                   broadcast_limit: int = BROADCAST_PATHS) -> DataFrame:
-    """The lines of the files listed in ``fresh_paths`` (a saved table).
-
-    At most ``filter_limit + 1`` paths are fetched first; a list that short
-    is applied as a scan filter.  A longer one is counted, then used as a
-    broadcast semi-join, or as a shuffled semi-join when very long."""
-    head = fresh_paths.limit(filter_limit + 1).collect()
-    if len(head) <= filter_limit:
-        return lines.where(F.col("path").isin([r.path for r in head]))
-    if fresh_paths.count() <= broadcast_limit:
-        return lines.join(F.broadcast(fresh_paths), "path", "left_semi")
-    return lines.join(fresh_paths, "path", "left_semi")
-
-
-def merge_new_files(lines: DataFrame, store: str, count: Counter, key: str,
-                    landed_until=None, lookback=None, filter_limit: int = FILTER_PATHS,
-                    broadcast_limit: int = BROADCAST_PATHS) -> str:
+def merge_new_files(lines: DataFrame, store: str, count: Counter, key: str, landed_until=None) -> str:
     """Merge the lines of files not merged yet into the stored table.
 
     ``lines`` are visible dump lines (path, byte_offset, modified_at, line);
     ``count`` turns lines into (key, n); ``landed_until`` (a timestamp)
-    limits the run to files that had landed by then.  ``lookback`` (a
-    timedelta) opts into reading only lines that landed less than that
-    before the newest merged file, a filter the Parquet scan applies with
-    its statistics; it is exact only if every file reaches the table within
-    ``lookback`` of landing.  Without it every run checks all files.  Returns the folder of
-    the version written."""
+    limits the run to files that had landed completely by then.  A file is
+    merged with all its lines at once.  Returns the folder of the version
+    written; older versions stay for readers that still use them."""
     spark = lines.sparkSession
     versions = committed_versions(spark, store)
     number = versions[-1][0] + 1 if versions else 1
     ledger = _ledger(spark, store)
     current = read_store(spark, store, key)
 
-    if landed_until is not None:
-        lines = lines.where(F.col("modified_at") <= F.lit(landed_until))
-    if lookback is not None and versions:
-        newest = ledger.agg(F.max("modified_at")).first()[0]
-        if newest is not None:
-            lines = lines.where(F.col("modified_at") > F.lit(newest - lookback))
-    fresh_paths = save(new_files(lines, ledger), "new-files")
-    fresh = only_new_files(lines, fresh_paths, filter_limit, broadcast_limit)
-    added = count(fresh)
+    fresh_paths = save(new_files(lines, ledger, landed_until), "new-files")
+    added = count(lines.join(fresh_paths.select("path"), "path", "left_semi"))
     merged = (
         current.alias("a").join(added.alias("b"), key, "full_outer")
         .select(key, (F.coalesce("a.n", F.lit(0)) + F.coalesce("b.n", F.lit(0))).cast("bigint").alias("n"))
@@ -148,12 +115,18 @@ def landing_cutoffs(lines: DataFrame, runs: int) -> list:
 def _replay(spark: SparkSession, folder: str, label: str, count: Counter, key: str,
             runs: int = 4) -> DataFrame:
     """Merge a table folder's files into a new store in ``runs`` runs split by
-    landing time, as a scheduled job would over time, and return the table."""
+    landing time, as a scheduled job would over time, and return the table.
+
+    A version made here is removed once the next one is committed."""
     store = new_work_dir(spark, label)
     lines = visible_lines(tables.bib_lines(spark, folder))
-    for cut in landing_cutoffs(lines, runs):
-        merge_new_files(lines, store, count, key, F.timestamp_seconds(F.lit(int(cut))))
-    merge_new_files(lines, store, count, key)
+    superseded = None
+    for cut in [*landing_cutoffs(lines, runs), None]:
+        until = None if cut is None else F.timestamp_seconds(F.lit(int(cut)))
+        version = merge_new_files(lines, store, count, key, until)
+        if superseded:
+            fs.remove_folder(spark, superseded)
+        superseded = version
     return read_store(spark, store, key)
 
 

@@ -152,3 +152,17 @@ def test_author_active_years_on_a_table_folder(spark, scratch):
                           "pub_type STRING, in_default BOOLEAN").write.parquet(f"{scratch}/pub_types.parquet")
     got = sorted_rows(author_active_years(spark, scratch))
     assert got == [("X", 2, 1999, 2001), ("Y", 2, 1999, 1999), ("Z", 1, None, None)]
+
+
+def test_any_white_space_or_the_line_end_may_follow_a_record_name(spark):
+    df = spark.createDataFrame([("<article\tkey='a'>",), ("<www",), ("<article2 k>",)], "line STRING")
+    got = [r.start for r in df.select(record_start("line", TYPES).alias("start")).collect()]
+    assert got == ["article", "www", None]
+
+
+def test_lines_are_shuffled_once(spark):
+    rows = spark.createDataFrame(_files(1), "path STRING, byte_offset BIGINT, line STRING")
+    events = rows.select("path", "byte_offset", record_start("line", TYPES).alias("start"), "line")
+    plan = with_enclosing_record(events, TYPES)._jdf.queryExecution().executedPlan().toString()
+    whole = [x for x in plan.split("\n") if "Exchange hashpartitioning(path" in x and "REPARTITION" in x]
+    assert len(whole) == 1

@@ -5,7 +5,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pytest
 
 from conftest import sorted_rows
 from pyspark.sql import functions as F
@@ -147,18 +146,15 @@ def test_incremental_runs_split_by_landing_time(spark, scratch):
     assert sorted_rows(incremental.read_store(spark, store, "author")) == [("Ana", 3), ("Bo", 1), ("Cy", 1)]
 
 
-@pytest.mark.parametrize("filter_limit, broadcast_limit", [(0, 0), (0, 100), (100, 100)])
-def test_incremental_store_new_file_strategies(spark, scratch, filter_limit, broadcast_limit):
-    # short lists of new files filter the scan, longer ones are broadcast or shuffled
-    table = spark.createDataFrame(FILE_A + FILE_B + FILE_C + COPIES, LINE_SCHEMA)
+def test_incremental_store_takes_a_file_only_when_all_of_it_landed(spark, scratch):
+    early, late = dt.datetime(2026, 1, 1, tzinfo=UTC), dt.datetime(2026, 1, 9, tzinfo=UTC)
+    table = spark.createDataFrame(
+        [("/land/a.xml", 0, early, "<author>Ana</author>"), ("/land/a.xml", 30, late, "<author>Bo</author>")], LINE_SCHEMA)
     store = f"{scratch}/store"
-    limits = {"filter_limit": filter_limit, "broadcast_limit": broadcast_limit}
-    incremental.merge_new_files(table.where(F.col("path") != "/land/c.xml"), store, author_counts, "author",
-                                **limits)
-    incremental.merge_new_files(table, store, author_counts, "author", **limits)
-    assert sorted_rows(incremental.read_store(spark, store, "author")) == [("Ana", 3), ("Bo", 1), ("Cy", 1)]
-    ledger = spark.read.parquet(f"{incremental.committed_versions(spark, store)[-1][1]}/ledger")
-    assert sorted(r.path for r in ledger.collect()) == ["/land/a.xml", "/land/b.xml", "/land/c.xml"]
+    incremental.merge_new_files(table, store, author_counts, "author", dt.datetime(2026, 1, 5, tzinfo=UTC))
+    assert sorted_rows(incremental.read_store(spark, store, "author")) == []
+    incremental.merge_new_files(table, store, author_counts, "author")
+    assert sorted_rows(incremental.read_store(spark, store, "author")) == [("Ana", 1), ("Bo", 1)]
 
 
 def test_old_snapshots_of_a_run_are_removed(spark, scratch):
@@ -207,21 +203,3 @@ def test_stream_over_landing_dump_files(spark, scratch):
     stream = streams.read_dump_stream(spark, landing)
     streams.run_published(streams.publication_count_state(stream, types), f"{scratch}/types")
     assert sorted_rows(streams.latest_snapshot(spark, f"{scratch}/types", None)) == [("article", 1), ("www", 1)]
-
-
-def test_incremental_lookback_reads_only_recent_lines(spark, scratch):
-    table = spark.createDataFrame(FILE_A + FILE_B + FILE_C, LINE_SCHEMA)
-    store = f"{scratch}/store"
-    day = dt.timedelta(days=1)
-    for path in ("/land/a.xml", "/land/b.xml", "/land/c.xml"):
-        seen = table.where(F.col("path") <= path)
-        incremental.merge_new_files(seen, store, author_counts, "author", lookback=day)
-    assert sorted_rows(incremental.read_store(spark, store, "author")) == [("Ana", 3), ("Bo", 1), ("Cy", 1)]
-    # a file that reaches the table long after it landed is outside the window;
-    # the default run, which checks every file, still merges it
-    late = spark.createDataFrame(_rows("/land/old.xml", dt.datetime(2026, 1, 1, tzinfo=UTC),
-                                       ["<author>Late</author>"]), LINE_SCHEMA)
-    incremental.merge_new_files(table.unionByName(late), store, author_counts, "author", lookback=day)
-    assert ("Late", 1) not in sorted_rows(incremental.read_store(spark, store, "author"))
-    incremental.merge_new_files(table.unionByName(late), store, author_counts, "author")
-    assert ("Late", 1) in sorted_rows(incremental.read_store(spark, store, "author"))
