@@ -23,6 +23,7 @@ from tagtally.sources.tables import read_table
 
 SAMPLE = 3_000   # about so many labelled texts a language are learned from
 CHECKED = 5      # one in so many of them sets the rejection limit instead
+TOGETHER = 64     # texts scored at a time, which bounds a task's memory
 UNKNOWN = "und"
 CHAR = np.uint64(21)
 MASK = np.uint64((1 << 21) - 1)
@@ -213,8 +214,8 @@ def identify(docs: DataFrame, models: LanguageModels, key: str = "doc_id") -> Da
         own, letters = shared.value, letter_table()
         names = pa.array([*own.languages, UNKNOWN])
         for batch in batches:
-            for first in range(0, batch.num_rows, 250):
-                part = batch.slice(first, 250)
+            for first in range(0, batch.num_rows, TOGETHER):
+                part = batch.slice(first, TOGETHER)
                 found = judge(part.column(1).to_pylist(), own, letters)
                 yield pa.record_batch(
                     [part.column(0), names.take(pa.array(found.pop("best"))), *map(pa.array, found.values())],
@@ -233,9 +234,9 @@ def accepted_rows(docs: DataFrame, models: LanguageModels) -> DataFrame:
         letters = letter_table()
         for batch in batches:
             texts = batch.column(batch.schema.get_field_index("text"))
-            for first in range(0, batch.num_rows, 250):
-                found = judge(texts.slice(first, 250).to_pylist(), shared.value, letters)
-                yield batch.slice(first, 250).filter(pa.array(found["accepted"]))
+            for first in range(0, batch.num_rows, TOGETHER):
+                found = judge(texts.slice(first, TOGETHER).to_pylist(), shared.value, letters)
+                yield batch.slice(first, TOGETHER).filter(pa.array(found["accepted"]))
 
     return map_batches(docs, apply, docs.schema)
 

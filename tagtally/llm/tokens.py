@@ -28,7 +28,7 @@ from tagtally.llm.words import let_workers_import, map_batches
 from tagtally.sources.tables import read_table
 
 SPACE = "▁"
-REMEMBERED = 700_000  # encoded parts a task keeps
+REMEMBERED = 400_000  # encoded parts a task keeps
 
 
 def _one_each(error: UnicodeDecodeError) -> tuple[str, int]:
@@ -200,8 +200,8 @@ def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
     def encode(batches):
         own = tokenizer(model)
         for batch in batches:
-            for first in range(0, batch.num_rows, 500):
-                part = batch.slice(first, 500)
+            for first in range(0, batch.num_rows, 200):
+                part = batch.slice(first, 200)
                 packed = [own.encode(t or "") for t in part.column(1).to_pylist()]
                 ends = np.cumsum([0, *map(len, packed)]) // 4
                 ids = pa.array(np.frombuffer(b"".join(packed), np.int32))

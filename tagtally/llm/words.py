@@ -48,9 +48,19 @@ def let_workers_import(spark: SparkSession) -> None:
 
 
 def map_batches(df: DataFrame, function: Callable, schema) -> DataFrame:
-    """``mapInArrow`` with a function that may use this package."""
+    """``mapInArrow`` with a function that may use this package.
+
+    Workers serve one task after another, so each gives back the Arrow memory
+    that it no longer uses."""
+
+    def apply(batches):
+        pool = pa.default_memory_pool()
+        for batch in function(batches):
+            yield batch
+            pool.release_unused()
+
     let_workers_import(df.sparkSession)
-    return df.mapInArrow(function, schema)
+    return df.mapInArrow(apply, schema)
 
 
 def shared_ids(ids: DataFrame) -> DataFrame:
@@ -58,7 +68,7 @@ def shared_ids(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= SHARED_IDS else ids
 
 
-def slices(column: pa.Array, most: int = 1 << 20) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def slices(column: pa.Array, most: int = 1 << 18) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cut a list column into runs of whole rows with about ``most`` values.
 
     Yields (first row, row after the last, offsets from 0, values)."""
