@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tagtally.llm.components import connected_components
 from tagtally.llm.words import (
-    gram_hashes, let_workers_import, lower_ascii, map_batches, mix, shared_ids, slices, word_hashes,
+    gram_hashes, prepare_workers, lower_ascii, map_batches, mix, shared_ids, slices, word_hashes,
 )
 from tagtally.plans.jobs import save
 from tagtally.sources.tables import read_table
@@ -148,7 +148,7 @@ def confirmed_links(docs: DataFrame, groups: DataFrame, percent: int, block: int
         a, b = np.array(links, np.int64).reshape(-1, 2).T
         return pa.table({"a": ids[a], "b": ids[b]})
 
-    let_workers_import(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     return dealt.groupBy("component", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two")).applyInArrow(
         compare, "a long, b long")
 

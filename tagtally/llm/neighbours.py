@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tagtally.llm.words import let_workers_import
+from tagtally.llm.words import prepare_workers
 from tagtally.sources.tables import read_table
 
 DIMENSIONS = 8   # of the projection; even
@@ -123,7 +123,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20) -> Data
         columns = [np.concatenate(x) for x in zip(*found)] or [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
         return pa.table(dict(zip(("query_id", "vec_id", "score"), columns)))
 
-    let_workers_import(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     found = candidates.groupBy("block", "part").cogroup(wanted.groupBy("block", "part")).applyInArrow(
         search, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

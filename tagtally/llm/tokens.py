@@ -24,7 +24,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtally.llm.words import let_workers_import, map_batches
+from tagtally.llm.words import prepare_workers, map_batches
 from tagtally.sources.tables import read_table
 
 SPACE = "▁"
@@ -219,7 +219,7 @@ def decode_texts(encoded: DataFrame, model: bytes) -> DataFrame:
         own = tokenizer(model)
         return ids.map(lambda x: "" if x is None else own.decode(x.tolist()))
 
-    let_workers_import(encoded.sparkSession)
+    prepare_workers(encoded.sparkSession)
     return encoded.withColumn("decoded", decode("ids"))
 
 

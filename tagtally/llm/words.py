@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PACKAGE_PARENT = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+BATCH_SETTING, BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch", 1000
 SHARED_IDS = 1_000_000  # ids that may be broadcast (some 16 MB)
 SPACES = r"[\x20\x09-\x0D]+"
 
@@ -36,11 +37,16 @@ def word_hashes(text: Column) -> Column:
     return F.transform(words(text), lambda w: F.xxhash64(w))
 
 
-def let_workers_import(spark: SparkSession) -> None:
-    """Add the folder of this package to the search path of Python workers.
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers import this package and get texts in small batches.
 
-    That serves local sessions and executors with the package at the same
-    place; elsewhere the package comes with ``--py-files``."""
+    The folder of the package joins their search path, which serves local
+    sessions and executors with the package at the same place; elsewhere it
+    comes with ``--py-files``.  Spark's usual 10,000 rows a batch can hold a
+    whole partition of long texts; a session that still has that setting gets
+    BATCH_ROWS instead."""
+    if spark.conf.get(BATCH_SETTING) == "10000":
+        spark.conf.set(BATCH_SETTING, str(BATCH_ROWS))
     environment = spark.sparkContext.environment
     paths = environment.get("PYTHONPATH", "").split(os.pathsep)
     if PACKAGE_PARENT not in paths:
@@ -59,7 +65,7 @@ def map_batches(df: DataFrame, function: Callable, schema) -> DataFrame:
             yield batch
             pool.release_unused()
 
-    let_workers_import(df.sparkSession)
+    prepare_workers(df.sparkSession)
     return df.mapInArrow(apply, schema)
 
 
