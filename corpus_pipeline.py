@@ -40,7 +40,7 @@ def no_private_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 def tokenized(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document, and the text they decode to."""
     model = tokens.read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    return tokens.decode_texts(tokens.encode_texts(docs, model), model).withColumn("n_tokens", F.size("ids").cast("long"))
+    return tokens.round_trip(docs, model).withColumn("n_tokens", F.size("ids").cast("long"))
 
 
 STAGES = [

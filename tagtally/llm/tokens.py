@@ -1,10 +1,10 @@
 """SentencePiece BPE encoding and decoding of whole texts.
 
-A text is cut where no piece of the vocabulary can span, and each part is encoded by backtracking: an
-Aho-Corasick automaton gives the longest pieces at every position, a piece is
-taken if it and its left neighbour stay as they are when their joint text is
-merged again, and positions from which no piece leads on are marked in a
-bitfield.  A sequence of pairwise compatible pieces is the one that merging
+A text is cut where no piece of the vocabulary can span, and each part is
+encoded by backtracking: an Aho-Corasick automaton gives the longest pieces at
+every position, a piece is taken if it and its left neighbour stay as they are
+when their joint text is merged again, and positions from which no piece leads
+on are marked in a bitfield.  A sequence of pairwise compatible pieces is the one that merging
 the whole part gives, so ids equal those of the ``sentencepiece`` library,
 which here only reads the model and normalises texts.
 """
@@ -18,13 +18,12 @@ from itertools import groupby
 
 import ahocorasick
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtally.llm.words import prepare_workers, map_batches
+from tagtally.llm.words import map_batches
 from tagtally.sources.tables import read_table
 
 SPACE = "▁"
@@ -192,6 +191,26 @@ def read_model(path: str) -> bytes:
         return file.read()
 
 
+def encoded(own: PieceTokenizer, texts: pa.Array) -> pa.ListArray:
+    """The ids of each text."""
+    packed = [own.encode(t or "") for t in texts.to_pylist()]
+    ends = np.cumsum([0, *map(len, packed)]) // 4
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+
+
+def decoded(own: PieceTokenizer, ids: pa.ListArray) -> pa.Array:
+    """The text of each list of ids."""
+    ends, values = ids.offsets.to_numpy(), ids.values.to_numpy()
+    return pa.array([own.decode(values[a:b].tolist()) for a, b in zip(ends, ends[1:])], pa.string())
+
+
+def parts_of(batches, rows: int = 200):
+    """Cut Arrow batches into smaller ones, which bounds the ids held at a time."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, rows):
+            yield batch.slice(first, rows)
+
+
 def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
     """(doc_id, ids) for every row: the ids of the whole text and an end id.
 
@@ -199,28 +218,38 @@ def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
 
     def encode(batches):
         own = tokenizer(model)
-        for batch in batches:
-            for first in range(0, batch.num_rows, 200):
-                part = batch.slice(first, 200)
-                packed = [own.encode(t or "") for t in part.column(1).to_pylist()]
-                ends = np.cumsum([0, *map(len, packed)]) // 4
-                ids = pa.array(np.frombuffer(b"".join(packed), np.int32))
-                yield pa.record_batch([part.column(0), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)], ["doc_id", "ids"])
+        for part in parts_of(batches):
+            yield pa.record_batch([part.column(0), encoded(own, part.column(1))], ["doc_id", "ids"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return map_batches(docs.select("doc_id", "text"), encode, f"doc_id {kind}, ids array<int>")
 
 
-def decode_texts(encoded: DataFrame, model: bytes) -> DataFrame:
-    """Add ``decoded``, the text of the ``ids`` of each row (null: empty)."""
+def decode_texts(tokens: DataFrame, model: bytes) -> DataFrame:
+    """(doc_id, decoded) for every row: the text of its ``ids`` (null: empty)."""
 
-    @F.pandas_udf("string")
-    def decode(ids: pd.Series) -> pd.Series:
+    def decode(batches):
         own = tokenizer(model)
-        return ids.map(lambda x: "" if x is None else own.decode(x.tolist()))
+        for part in parts_of(batches):
+            yield pa.record_batch([part.column(0), decoded(own, part.column(1))], ["doc_id", "decoded"])
+
+    kind = tokens.schema["doc_id"].dataType.simpleString()
+    return map_batches(tokens.select("doc_id", F.coalesce("ids", F.array().cast("array<int>"))), decode, f"doc_id {kind}, decoded string")
 
-    prepare_workers(encoded.sparkSession)
-    return encoded.withColumn("decoded", decode("ids"))
+
+def round_trip(docs: DataFrame, model: bytes) -> DataFrame:
+    """(doc_id, ids, decoded): :func:`encode_texts` and :func:`decode_texts` in one pass.
+
+    A task then needs one Python worker with one tokenizer, not two."""
+
+    def both(batches):
+        own = tokenizer(model)
+        for part in parts_of(batches):
+            ids = encoded(own, part.column(1))
+            yield pa.record_batch([part.column(0), ids, decoded(own, ids)], ["doc_id", "ids", "decoded"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return map_batches(docs.select("doc_id", "text"), both, f"doc_id {kind}, ids array<int>, decoded string")
 
 
 def token_digests(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
@@ -229,8 +258,7 @@ def token_digests(spark: SparkSession, folder: str, model_path: str | None = Non
     ``model_path`` is a SentencePiece BPE model, by default the 32k one in
     the folder that the environment variable TOKENIZER_DIR names."""
     model = read_model(model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    tokens = decode_texts(encode_texts(read_table(spark, folder, "documents"), model), model)
-    return tokens.select(
+    return round_trip(read_table(spark, folder, "documents"), model).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),

@@ -55,7 +55,8 @@ def rows_of(df, *columns):
 def test_tokens_equal_the_library(docs, none):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     model, library = tokens.read_model(path), sentencepiece.SentencePieceProcessor(model_file=path)
-    got = rows_of(tokens.decode_texts(tokens.encode_texts(docs, model), model), "doc_id", "ids", "decoded")
+    got = rows_of(tokens.round_trip(docs, model), "doc_id", "ids", "decoded")
+    assert rows_of(tokens.decode_texts(tokens.encode_texts(docs, model), model), "doc_id", "decoded") == {i: (d,) for i, (_, d) in got.items()}
     for i, text in enumerate(TEXTS):
         ids = library.encode(text or "", add_eos=True)
         assert got[i] == (ids, library.decode(ids))
