@@ -9,11 +9,9 @@ and the ledger of files merged so far::
 A run reads the newest committed version and finds the files not in its
 ledger at file granularity: the distinct paths of the lines (one partial
 row per file and task) minus the ledger.  That list is saved in the shared
-checkpoint folder and counted (:func:`only_new_files`): a short list becomes
-a ``path IN (...)`` filter in the Parquet scan, a longer one is broadcast and
-the lines are filtered against it in the scan stage without moving a line,
-and beyond that the lines are semi-joined to it by path, where adaptive
-execution splits the partition of a very large file.  The new
+checkpoint folder and the lines are semi-joined to it by path; adaptive
+execution broadcasts a short list and splits the partition of a very large
+file.  The new
 lines are counted, the counts are added to the stored table with a full
 outer join on the key, and the next version is written: ledger first,
 table last.  The table's success marker commits the version, so a run that
