@@ -87,13 +87,13 @@ def lists(rows: np.ndarray, count: int, *columns: np.ndarray) -> list[pa.Array]:
 
 
 def parse(docs: DataFrame, window: int) -> DataFrame:
-    """(doc_id, units, runs): units as lists of names, starts and window counts; sampled run names and places."""
+    """(doc_id, units, runs): units as lists of names, starts and window counts; names of sampled runs."""
 
     def apply(batches):
         for batch in batches:
             for first, last, offsets, values in slices(batch.column(1)):
                 n = last - first
-                columns = [np.zeros(0, np.int64)] * 4, np.zeros(0, np.int64), [np.zeros(0, np.int64)] * 2, np.zeros(0, np.int64)
+                columns = [np.zeros(0, np.int64)] * 4, np.zeros(0, np.int64), [np.zeros(0, np.int64)], np.zeros(0, np.int64)
                 if len(values) >= window:
                     row, inside, high, low = windows_of(values, offsets, window)
                     starts = symbol_starts(values, row)
@@ -108,13 +108,13 @@ def parse(docs: DataFrame, window: int) -> DataFrame:
                     reach = over(np.concatenate([edge, np.where(inside, lowest, 0), edge]), window - RUN + 1, np.maximum)[:len(runs)]
                     chosen = np.flatnonzero((reach == runs[:len(reach)]) & (reach > 0) & (reach < TOP))
                     columns = ([names[0][real], names[1][real], starts[real] - offsets[row[starts[real]]], size[real]],
-                               row[starts[real]], [runs[chosen], chosen - offsets[row[chosen]]], row[chosen])
+                               row[starts[real]], [runs[chosen]], row[chosen])
                 units, unit_row, sampled, run_row = columns
                 yield pa.record_batch(
                     [batch.column(0).slice(first, n), *lists(unit_row, n, *units), *lists(run_row, n, *sampled)],
-                    ["doc_id", "high", "low", "start", "size", "run", "place"])
+                    ["doc_id", "high", "low", "start", "size", "run"])
 
-    many = ", ".join(f"{c} array<long>" for c in ("high", "low", "start", "size", "run", "place"))
+    many = ", ".join(f"{c} array<long>" for c in ("high", "low", "start", "size", "run"))
     return map_batches(docs.select("doc_id", word_hashes(F.col("text")).alias("w")), apply, f"doc_id long, {many}")
 
 
@@ -135,22 +135,21 @@ def open_windows(docs: DataFrame, marks: DataFrame, window: int) -> DataFrame:
                 n, rows, found = last - first, np.zeros(0, np.int64), [np.zeros(0, np.int64)] * 3
                 if len(values) >= window:
                     row, inside, high, low = windows_of(values, offsets, window)
-                    runs, lowest = sampled_runs(values, row, offsets, inside, window)
-                    part = [m.slice(first, n) for m in marked]
-                    at = [p.flatten().to_numpy() + np.repeat(offsets[:-1], np.diff(p.offsets.to_numpy())) for p in (part[0], part[2])]
+                    lowest = sampled_runs(values, row, offsets, inside, window)[1]
+                    starts, sizes, runs = (m.slice(first, n) for m in marked)
+                    at = starts.flatten().to_numpy() + np.repeat(offsets[:-1], np.diff(starts.offsets.to_numpy()))
                     change = np.zeros(len(values) + 1, np.int64)
-                    np.add.at(change, at[0], 1)
-                    np.add.at(change, at[0] + part[1].flatten().to_numpy(), -1)
+                    np.add.at(change, at, 1)
+                    np.add.at(change, at + sizes.flatten().to_numpy(), -1)
                     settled = np.cumsum(change)[:len(inside)] > 0
-                    shared = np.full(len(runs), TOP)
-                    shared[at[1]] = runs[at[1]]
-                    twice = over(shared, window - RUN + 1, np.minimum)[:len(inside)] == lowest
+                    # a run marked in one text of the slice is marked in all that sample it
+                    twice = np.isin(lowest, runs.flatten().to_numpy().view(np.uint64))
                     open_ = np.flatnonzero(inside & ~settled & twice & (lowest < TOP))
                     rows, found = row[open_], [high[open_], low[open_], open_ - offsets[row[open_]]]
                 yield pa.record_batch([batch.column(0).slice(first, n), *lists(rows, n, *found)], ["doc_id", "high", "low", "start"])
 
     hashed = docs.select("doc_id", word_hashes(F.col("text")).alias("w")).join(marks, "doc_id")
-    return map_batches(hashed.select("doc_id", "w", "starts", "sizes", "places"), apply,
+    return map_batches(hashed.select("doc_id", "w", "starts", "sizes", "runs"), apply,
                        "doc_id long, high array<long>, low array<long>, start array<long>")
 
 
@@ -164,14 +163,14 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     zipped = lambda *names: F.explode(F.arrays_zip(*names)).alias("x")
     units = parsed.select("doc_id", zipped("high", "low", "start", "size")).select("doc_id", "x.*")
     settled = save(seen_before(units), "units")
-    runs = parsed.select("doc_id", zipped("run", "place")).select("doc_id", "x.*")
+    runs = parsed.select("doc_id", F.explode("run").alias("run"))
     twice = runs.groupBy("run").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("run")
     null = F.lit(None).cast("long")
     marks = save(
-        settled.select("doc_id", "start", "size", null.alias("place"))
-        .union(runs.join(twice, "run").select("doc_id", null, null, "place"))
-        .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "size", "place"))).alias("m"))
-        .select("doc_id", *(F.filter(F.col(f"m.{a}"), lambda x: x.isNotNull()).alias(f"{a}s") for a in ("start", "size", "place"))),
+        settled.select("doc_id", "start", "size", null.alias("run"))
+        .union(runs.join(twice, "run").select("doc_id", null, null, "run"))
+        .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "size", "run"))).alias("m"))
+        .select("doc_id", *(F.filter(F.col(f"m.{a}"), lambda x: x.isNotNull()).alias(f"{a}s") for a in ("start", "size", "run"))),
         "marks")
     touched = docs.select("doc_id", "text").join(shared_ids(marks.select("doc_id")), "doc_id", "left_semi")
     open_ = save(open_windows(touched, marks, window), "windows")
