@@ -80,6 +80,17 @@ def sampled_runs(values: np.ndarray, row: np.ndarray, offsets: np.ndarray, insid
     return runs, over(runs, window - RUN + 1, np.minimum)[:len(inside)]
 
 
+def again(row: np.ndarray, high: np.ndarray, low: np.ndarray) -> np.ndarray:
+    """1 where the same text has the same name further up, else 0."""
+    order = np.lexsort((low, high, row))  # stable, so places stay in order
+    same = np.ones(max(len(order) - 1, 0), bool)
+    for x in (row, high, low):
+        same &= x[order[1:]] == x[order[:-1]]
+    found = np.zeros(len(order), np.int64)
+    found[order[1:]] = same
+    return found
+
+
 def lists(rows: np.ndarray, count: int, *columns: np.ndarray) -> list[pa.Array]:
     """List columns with the values of each row; ``rows`` is sorted."""
     ends = pa.array(np.searchsorted(rows, np.arange(count + 1)).astype(np.int32))
@@ -87,13 +98,13 @@ def lists(rows: np.ndarray, count: int, *columns: np.ndarray) -> list[pa.Array]:
 
 
 def parse(docs: DataFrame, window: int) -> DataFrame:
-    """(doc_id, units, runs): units as lists of names, starts and window counts; names of sampled runs."""
+    """(doc_id, units, runs): units as lists of names, starts, window counts and repeats in the text; names of sampled runs."""
 
     def apply(batches):
         for batch in batches:
             for first, last, offsets, values in slices(batch.column(1)):
                 n = last - first
-                columns = [np.zeros(0, np.int64)] * 4, np.zeros(0, np.int64), [np.zeros(0, np.int64)], np.zeros(0, np.int64)
+                columns = [np.zeros(0, np.int64)] * 5, np.zeros(0, np.int64), [np.zeros(0, np.int64)], np.zeros(0, np.int64)
                 if len(values) >= window:
                     row, inside, high, low = windows_of(values, offsets, window)
                     starts = symbol_starts(values, row)
@@ -107,32 +118,35 @@ def parse(docs: DataFrame, window: int) -> DataFrame:
                     edge = np.zeros(window - RUN, np.uint64)
                     reach = over(np.concatenate([edge, np.where(inside, lowest, 0), edge]), window - RUN + 1, np.maximum)[:len(runs)]
                     chosen = np.flatnonzero((reach == runs[:len(reach)]) & (reach > 0) & (reach < TOP))
-                    columns = ([names[0][real], names[1][real], starts[real] - offsets[row[starts[real]]], size[real]],
-                               row[starts[real]], [runs[chosen]], row[chosen])
+                    (high, low), starts, size = (x[real] for x in names), starts[real], size[real]
+                    columns = ([high, low, starts - offsets[row[starts]], size, again(row[starts], high, low)],
+                               row[starts], [runs[chosen]], row[chosen])
                 units, unit_row, sampled, run_row = columns
                 yield pa.record_batch(
                     [batch.column(0).slice(first, n), *lists(unit_row, n, *units), *lists(run_row, n, *sampled)],
-                    ["doc_id", "high", "low", "start", "size", "run"])
+                    ["doc_id", "high", "low", "start", "size", "again", "run"])
 
-    many = ", ".join(f"{c} array<long>" for c in ("high", "low", "start", "size", "run"))
+    many = ", ".join(f"{c} array<long>" for c in ("high", "low", "start", "size", "again", "run"))
     return map_batches(docs.select("doc_id", word_hashes(F.col("text")).alias("w")), apply, f"doc_id long, {many}")
 
 
 def seen_before(units: DataFrame) -> DataFrame:
-    """(doc_id, start, size) of the units (high, low, doc_id, start, size) that also occur earlier."""
-    first = units.groupBy("high", "low").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count(F.lit(1)).alias("n"))
+    """(doc_id, start, size) of the units (high, low, doc_id, start, size, again) that also occur earlier.
+
+    ``again`` marks repeats inside a text, so the smallest document is all that has to be found."""
+    first = units.groupBy("high", "low").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n"))
     return units.join(first.where("n > 1").select("high", "low", "first"), ["high", "low"]).where(
-        F.struct("doc_id", "start") != F.col("first")).select("doc_id", "start", "size")
+        "doc_id > first or again = 1").select("doc_id", "start", "size")
 
 
 def open_windows(docs: DataFrame, marks: DataFrame, window: int) -> DataFrame:
-    """(doc_id, high, low, start): windows not settled by a unit whose sampled run occurs twice."""
+    """(doc_id, high, low, start, again): windows not settled by a unit whose sampled run occurs twice."""
 
     def apply(batches):
         for batch in batches:
             marked = [batch.column(i) for i in (2, 3, 4)]
             for first, last, offsets, values in slices(batch.column(1)):
-                n, rows, found = last - first, np.zeros(0, np.int64), [np.zeros(0, np.int64)] * 3
+                n, rows, found = last - first, np.zeros(0, np.int64), [np.zeros(0, np.int64)] * 4
                 if len(values) >= window:
                     row, inside, high, low = windows_of(values, offsets, window)
                     lowest = sampled_runs(values, row, offsets, inside, window)[1]
@@ -145,12 +159,13 @@ def open_windows(docs: DataFrame, marks: DataFrame, window: int) -> DataFrame:
                     # a run marked in one text of the slice is marked in all that sample it
                     twice = np.isin(lowest, runs.flatten().to_numpy().view(np.uint64))
                     open_ = np.flatnonzero(inside & ~settled & twice & (lowest < TOP))
-                    rows, found = row[open_], [high[open_], low[open_], open_ - offsets[row[open_]]]
-                yield pa.record_batch([batch.column(0).slice(first, n), *lists(rows, n, *found)], ["doc_id", "high", "low", "start"])
+                    rows, high, low = row[open_], high[open_], low[open_]
+                    found = [high, low, open_ - offsets[rows], again(rows, high, low)]
+                yield pa.record_batch([batch.column(0).slice(first, n), *lists(rows, n, *found)], ["doc_id", "high", "low", "start", "again"])
 
     hashed = docs.select("doc_id", word_hashes(F.col("text")).alias("w")).join(marks, "doc_id")
     return map_batches(hashed.select("doc_id", "w", "starts", "sizes", "runs"), apply,
-                       "doc_id long, high array<long>, low array<long>, start array<long>")
+                       "doc_id long, high array<long>, low array<long>, start array<long>, again array<long>")
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -161,7 +176,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     integer; windows are judged on the input, not on what is left."""
     parsed = save(parse(docs, window), "parsed")
     zipped = lambda *names: F.explode(F.arrays_zip(*names)).alias("x")
-    units = parsed.select("doc_id", zipped("high", "low", "start", "size")).select("doc_id", "x.*")
+    units = parsed.select("doc_id", zipped("high", "low", "start", "size", "again")).select("doc_id", "x.*")
     settled = save(seen_before(units), "units")
     runs = parsed.select("doc_id", F.explode("run").alias("run"))
     twice = runs.groupBy("run").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("run")
@@ -174,7 +189,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         "marks")
     touched = docs.select("doc_id", "text").join(shared_ids(marks.select("doc_id")), "doc_id", "left_semi")
     open_ = save(open_windows(touched, marks, window), "windows")
-    edges = seen_before(open_.select("doc_id", zipped("high", "low", "start")).select("doc_id", "x.*", F.lit(1).cast("long").alias("size")))
+    edges = seen_before(open_.select("doc_id", zipped("high", "low", "start", "again")).select("doc_id", "x.*", F.lit(1).cast("long").alias("size")))
     gone = save(settled.union(edges).groupBy("doc_id").agg(
         F.sort_array(F.collect_list(F.struct("start", "size"))).alias("gone")), "repeats")
     ids = shared_ids(gone.select("doc_id"))
