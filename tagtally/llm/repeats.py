@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 
 from tagtally.llm.words import gram_hashes, map_batches, mix, shared_ids, slices, word_hashes, words
 from tagtally.plans.jobs import save
+from tagtally.session import new_work_dir
+from tagtally.sources import fs
 from tagtally.sources.tables import read_table
 
 WINDOW = 20
@@ -174,7 +176,9 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     ``kept`` holds the words left, joined by single spaces.  A null text has
     no words; texts shorter than a window stay whole.  ``doc_id`` is a unique
     integer; windows are judged on the input, not on what is left."""
-    parsed = save(parse(docs, window), "parsed")
+    spark, folder = docs.sparkSession, new_work_dir(docs.sparkSession, "parsed")
+    parse(docs, window).write.parquet(folder)
+    parsed = spark.read.parquet(folder)
     zipped = lambda *names: F.explode(F.arrays_zip(*names)).alias("x")
     units = parsed.select("doc_id", zipped("high", "low", "start", "size", "again")).select("doc_id", "x.*")
     settled = save(seen_before(units), "units")
@@ -187,6 +191,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "size", "run"))).alias("m"))
         .select("doc_id", *(F.filter(F.col(f"m.{a}"), lambda x: x.isNotNull()).alias(f"{a}s") for a in ("start", "size", "run"))),
         "marks")
+    fs.remove_folder(spark, folder)  # nothing below reads it
     touched = docs.select("doc_id", "text").join(shared_ids(marks.select("doc_id")), "doc_id", "left_semi")
     open_ = save(open_windows(touched, marks, window), "windows")
     edges = seen_before(open_.select("doc_id", zipped("high", "low", "start", "again")).select("doc_id", "x.*", F.lit(1).cast("long").alias("size")))
