@@ -22,8 +22,8 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    return near_copies.without_copies(docs)
+    """Keep one document of each group of near copies, those with 80% of their shingles in common."""
+    return near_copies.without_copies(docs, percent=80)
 
 
 def no_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -25,7 +25,7 @@ from tagtally.plans.jobs import save
 from tagtally.sources.tables import read_table
 
 WORDS = 5          # in a shingle
-BANDS, ROWS = 40, 7  # finds a pair of similarity 0.85 but for two in ten million
+BANDS, ROWS = 40, 7  # finds a pair of similarity 0.85 but for two in ten million, of 0.8 but for one in ten thousand
 BLOCK = 256        # texts compared in one task
 
 

@@ -12,6 +12,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tagtally.llm import chats, language, leaks, licenses, near_copies, neighbours, private, repeats, shards, tokens
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -90,6 +91,13 @@ def test_near_copies_are_the_components_of_exact_links(docs, none):
     assert near_copies.near_copy_groups(none).count() == 0
 
 
+def test_corpus_keeps_one_of_texts_with_four_fifths_in_common(spark):
+    text = [f"w{i}" for i in range(45)]
+    texts = [" ".join(text), " ".join(text[:41] + ["new"] * 4), " ".join(text[:40] + ["other"] * 5)]  # 37 and 36 of 41 shingles kept
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.one_of_each(spark, df, "").collect()} == {0, 2}
+
+
 def test_links_found_in_blocks_connect_the_same_groups(docs):
     groups = docs.where(F.length("text") > 20).select(F.col("doc_id").alias("node"), F.lit(0).cast("long").alias("component"))
     whole, cut = (near_copies.connected_components(near_copies.confirmed_links(docs, groups, 85, size)) for size in (500, 6))
