@@ -1,17 +1,16 @@
 """Benchmark items that stand in documents.
 
 Wherever a text shares a five-word shingle with an item, a window of the
-item's length is laid so that both shingles match.  Its SimHash is looked up in
-a multi-index: fingerprints within the radius agree in at least one of the
-index's blocks, so none is missed.  Items found are compared exactly, by the
-weighted Jaccard similarity of the shingles (each counts as often as it
-occurs).  The benchmark is used in slices of bounded size, and every slice is
-searched in all documents.
+item's length is laid so that both shingles match.  Windows and items are
+compared exactly, by the weighted Jaccard similarity of the shingles (each
+counts as often as it occurs).  Only pairs with too few shared places to reach
+the limit are passed over, so no similar item is missed.  The benchmark is used
+in slices of bounded size, and every slice is searched in all documents.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import Counter
 from functools import reduce
 
 import numpy as np
@@ -23,7 +22,6 @@ from tagtally.llm.words import gram_hashes, map_batches, shared_ids, slices, wor
 from tagtally.sources.tables import read_table
 
 WORDS = 5
-RADIUS = 15       # bits of 64 in which fingerprints may differ
 SIMILAR = 0.8
 ITEMS = 20_000    # benchmark items in a slice
 BETWEEN = r"[^\p{L}\p{N}]+"
@@ -34,12 +32,6 @@ def plain_words(text):
     return F.transform(words(F.lower(text), BETWEEN), lambda w: F.xxhash64(w))
 
 
-def simhash(shingles: np.ndarray) -> int:
-    """The majority of each bit over all shingles."""
-    bits = np.unpackbits(np.ascontiguousarray(shingles).view(np.uint8).reshape(-1, 8), axis=1)
-    return int.from_bytes(np.packbits(2 * bits.sum(axis=0) > len(bits)).tobytes(), "big")
-
-
 def similarity(a: Counter, b: Counter) -> float:
     """Weighted Jaccard similarity of two bags of shingles."""
     common = sum((a & b).values())
@@ -47,14 +39,13 @@ def similarity(a: Counter, b: Counter) -> float:
 
 
 class BenchmarkIndex:
-    """Shingles and fingerprints of items given as (item_id, word hashes)."""
+    """Shingles of items given as (item_id, word hashes)."""
 
     def __init__(self, items: list[tuple[int, list[int]]]):
         self.ids = [i for i, w in items if len(w) >= WORDS]
         grams = [gram_hashes(np.array(w, np.int64).view(np.uint64), WORDS) for _, w in items if len(w) >= WORDS]
         self.sizes = np.array([len(g) for g in grams], np.int64)
         self.bags = [Counter(g.tolist()) for g in grams]
-        self.prints = [simhash(g) for g in grams]
         every = np.concatenate([*grams, np.zeros(0, np.uint64)])
         order = np.argsort(every, kind="stable")
         self.shingles = every[order]
@@ -62,34 +53,30 @@ class BenchmarkIndex:
         self.place = np.concatenate([*map(np.arange, self.sizes), np.zeros(0, np.int64)]).astype(np.int64)[order]
         self.often = np.zeros(1 << 16, bool)  # a cheap first test
         self.often[(every >> np.uint64(48)).astype(np.int64)] = True
-        self.blocks: dict[tuple[int, int], list[int]] = defaultdict(list)
-        for i, p in enumerate(self.prints):
-            for key in self.keys(p):
-                self.blocks[key].append(i)
-
-    @staticmethod
-    def keys(fingerprint: int) -> list[tuple[int, int]]:
-        """The RADIUS + 1 blocks of a fingerprint, one of which near ones share."""
-        width = 64 // (RADIUS + 1)
-        return [(i, fingerprint >> i * width & (1 << width) - 1) for i in range(RADIUS + 1)]
 
     def search(self, grams: np.ndarray, start: int, stop: int, hits: np.ndarray) -> dict[int, tuple[float, int]]:
         """Best (similarity, first word) by item in the text whose shingles are grams[start:stop]."""
         left = np.searchsorted(self.shingles, grams[hits])
         count = np.searchsorted(self.shingles, grams[hits], "right") - left
         posting = np.repeat(left - np.cumsum(count) + count, count) + np.arange(count.sum())
-        size = self.sizes[self.item[posting]]
-        first = np.clip(np.repeat(hits, count) - self.place[posting], start, np.maximum(stop - size, start))
+        item, place = self.item[posting], np.repeat(hits, count)
+        size = self.sizes[item]
+        first = np.clip(place - self.place[posting], start, np.maximum(stop - size, start))
+        begin, size = np.unique(np.column_stack([first, size]), axis=0).T
+        end = np.minimum(begin + size, stop)
+        item, place = np.unique(np.column_stack([item, place]), axis=0).T
+        bags: dict[int, Counter] = {}
         best: dict[int, tuple[float, int]] = {}
-        for at, n in np.unique(np.column_stack([first, size]), axis=0).tolist():
-            window = grams[at:min(at + n, stop)]
-            fingerprint, bag = simhash(window), None
-            for i in {i for key in self.keys(fingerprint) for i in self.blocks.get(key, ())}:
-                if (self.prints[i] ^ fingerprint).bit_count() <= RADIUS:
-                    bag = bag or Counter(window.tolist())
-                    score = similarity(bag, self.bags[i])
-                    if score >= SIMILAR and score > best.get(i, (0.0, 0))[0]:
-                        best[i] = (score, at - start)
+        for i, places in zip(np.unique(item).tolist(), np.split(place, np.flatnonzero(np.diff(item)) + 1)):
+            # a window has at most as many shingles in common with the item as places that hold one of them
+            common = np.searchsorted(places, end) - np.searchsorted(places, begin)
+            enough = (1 + SIMILAR) * common + 1e-6 >= SIMILAR * (end - begin + self.sizes[i])
+            for w in np.flatnonzero(enough).tolist():
+                if w not in bags:
+                    bags[w] = Counter(grams[begin[w]:end[w]].tolist())
+                score = similarity(bags[w], self.bags[i])
+                if score >= SIMILAR and score > best.get(i, (0.0, 0))[0]:
+                    best[i] = (score, int(begin[w]) - start)
         return best
 
 

@@ -210,6 +210,16 @@ def test_benchmark_items_in_documents(spark, docs, none):
     assert leaks.find_leaks(docs, bench.where("false")).count() == leaks.find_leaks(none, bench).count() == 0
 
 
+def test_every_item_at_the_limit_of_similarity_is_found(spark):
+    rng = random.Random(3)
+    items = [[f"w{rng.randrange(10**9)}" for _ in range(49)] for _ in range(1500)]
+    edited = [w[:44] + ["new", "words", "at", "the", "end"] for w in items]  # 40 of 50 shingles in common
+    bench, df = (spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(x)], f"{key} long, text string")
+                 for x, key in ((items, "item_id"), (edited, "doc_id")))
+    found = {(r.doc_id, r.item_id, r.similarity) for r in leaks.find_leaks(df, bench).collect()}
+    assert found == {(i, i, 0.8) for i in range(len(items))}
+
+
 def test_snapshots_of_longer_chats_go(spark):
     # invented chat turns
     a, b, c = ("user", "hi"), ("assistant", "hello <|im_end|>"), (None, None)
