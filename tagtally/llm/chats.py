@@ -1,21 +1,43 @@
 """Logged conversations reduced to the longest snapshots and rendered as chats.
 
 A chat log often stores a conversation again after every turn.  Each turn
-gets a fingerprint of all turns up to it (a running sum of positioned turn
-hashes); a conversation whose last fingerprint is an earlier fingerprint of a
+gets a fingerprint of all turns up to it (the running exclusive or of
+positioned turn hashes, which no length overflows); a conversation whose last fingerprint is an earlier fingerprint of a
 longer one is a snapshot of it and goes.  Of equal conversations the one with
-the smallest id stays.  All steps are Spark's own expressions.
+the smallest id stays.  All turns are sorted into parts of similar size, and
+what a part begins with is carried over from the parts before it, so a long
+conversation spreads over several tasks.  All steps are Spark's own expressions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tagtally.plans.jobs import save
 from tagtally.sources.tables import read_table
 
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>"
-BITS = 44  # of each half; sums of up to 2**19 turns stay within a long
+
+
+def running(turns: DataFrame, fold: Callable[[Column], Column], add: Callable[[Column, Column], Column], *values: str) -> DataFrame:
+    """``turns`` (conv_id, part, place, ...) with each of ``values`` folded over its conversation up to the row.
+
+    ``add`` joins two results of ``fold``, whose result for no rows is 0.  Only the
+    first conversation of a part can have begun before it, so at most one row a part is broadcast."""
+    earlier = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("conv_id", "part").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    carried = (
+        turns.groupBy("conv_id", "part").agg(*(fold(F.col(v)).alias(v) for v in values))
+        .select(F.col("conv_id").alias("of"), F.col("part").alias("to"), *(fold(F.col(v)).over(earlier).alias(f"{v}_before") for v in values),
+                F.count(F.lit(1)).over(earlier).alias("parts_before")).where("parts_before > 0")
+    )
+    within = turns.withColumns({v: fold(F.col(v)).over(inside) for v in values})
+    same = (F.col("part") == F.col("to")) & F.col("conv_id").eqNullSafe(F.col("of"))
+    return within.join(F.broadcast(carried), same, "left").select(
+        *(add(F.col(c), F.coalesce(f"{c}_before", F.lit(0))).alias(c) if c in values else c for c in turns.columns))
 
 
 def prefix_fingerprints(turns: DataFrame) -> DataFrame:
@@ -23,12 +45,16 @@ def prefix_fingerprints(turns: DataFrame) -> DataFrame:
 
     Exactly repeated rows count once.  Turns are ordered by number, then
     role and text, nulls first; null roles and texts differ from empty ones."""
-    order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
-    numbered = turns.select("conv_id", "turn", "role", "text").distinct().withColumn("n", F.row_number().over(order))
-    part = lambda seed: F.pmod(
-        F.xxhash64(F.lit(seed), "n", F.col("role").isNull(), "role", F.col("text").isNull(), "text"), F.lit(1 << BITS))
-    upto = order.rowsBetween(Window.unboundedPreceding, 0)
-    return numbered.select("conv_id", "n", F.sum(part(1)).over(upto).alias("high"), F.sum(part(2)).over(upto).alias("low"))
+    half = lambda seed, *of: F.xxhash64(F.lit(seed), *of)
+    content = (F.col("role").isNull(), "role", F.col("text").isNull(), "text")
+    ordered = save(
+        turns.select("conv_id", "turn", "role", "text").distinct().orderBy("conv_id", "turn", "role", "text")
+        .withColumn("place", F.monotonically_increasing_id())
+        .select("conv_id", "place", half(1, *content).alias("high"), half(2, *content).alias("low")), "turns")
+    parts = ordered.withColumns({"part": F.shiftright("place", 33), "n": F.lit(1).cast("long")})
+    numbered = running(parts, F.sum, lambda a, b: a + b, "n")
+    placed = numbered.withColumns({"high": half(3, "n", "high", "low"), "low": half(4, "n", "high", "low")})
+    return save(running(placed, F.bit_xor, lambda a, b: a.bitwiseXOR(b), "high", "low").select("conv_id", "n", "high", "low"), "prefixes")
 
 
 def maximal_conversations(turns: DataFrame) -> DataFrame:

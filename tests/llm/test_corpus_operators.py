@@ -231,3 +231,18 @@ def test_snapshots_of_longer_chats_go(spark):
     assert got[3][2] == ("<|im_start|>user\nhi<|im_end|>\n<|im_start|>assistant\nhello <im_end><|im_end|>\n"
                          "<|im_start|>user\n<|im_end|>")
     assert chats.render_chats(df.where("false")).count() == 0
+
+
+def test_one_conversation_of_a_million_turns(spark):
+    # invented chat turns; 2 is a snapshot of 1, 3 differs from it in its last turn
+    n = 1_200_000
+    log = lambda conv, size: spark.range(size).select(
+        F.lit(conv).cast("long").alias("conv_id"), F.col("id").alias("turn"), F.lit("user").alias("role"),
+        F.when((F.col("id") == size - 1) & F.lit(conv == 3), "bye").otherwise(F.col("id").cast("string")).alias("text"))
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")  # several parts, as a larger table has
+    try:
+        got = rows_of(chats.maximal_conversations(log(1, n).union(log(2, n - 9)).union(log(3, 900))), "conv_id", "n_turns", "copies")
+    finally:
+        spark.conf.set(coalesce, "true")
+    assert got == {1: (n, 1), 3: (900, 1)}
