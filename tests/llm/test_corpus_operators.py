@@ -152,6 +152,15 @@ def test_private_data(spark, none):
     assert private.find_private_data(none, private.fit(none)).count() == 0
 
 
+def test_long_secrets_are_redacted_to_their_end(spark):
+    # invented secrets
+    rng = random.Random(5)
+    secrets = ["".join(rng.choices("abcdefgh0123456789", k=k)) for k in (40, 200, 201, 500, 5000)]
+    df = spark.createDataFrame([(i, f'api_key = "{s}" end') for i, s in enumerate(secrets)], "doc_id long, text string")
+    clean = rows_of(private.redact(df, private.fit(df)), "doc_id", "text")
+    assert clean == {i: ('api_key = "[SECRET]" end',) for i in range(len(secrets))}
+
+
 def test_languages_are_told_apart(spark, none):
     rng = random.Random(2)
     made = [(i, sentence(rng, 40, a), a[:2]) for i, a in enumerate(["abcde", "cdefg", "éèàbc"] * 60)]
