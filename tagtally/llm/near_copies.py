@@ -159,10 +159,11 @@ def near_copy_groups(docs: DataFrame, percent: int = 85, bands: int = BANDS, row
     Documents whose shingle sets have ``percent`` of their union in common
     are linked; a component is named for the smallest doc_id that chains of
     links reach.  Texts that are null or without words are linked with
-    nothing.  ``doc_id`` is an integer; rows that repeat one are one document."""
+    nothing.  ``doc_id`` is an integer; rows that repeat one are one document,
+    and rows without one are linked with nothing and have no component."""
     sketched = save(sketch_documents(docs, bands, rows), "sketches")
     name = ["n_shingles", "high", "low"]
-    classes = save(sketched.where("n_shingles > 0").groupBy(*name).agg(
+    classes = save(sketched.where("n_shingles > 0 and doc_id is not null").groupBy(*name).agg(
         F.min(F.struct("doc_id", "bands")).alias("first")).select(*name, "first.*"), "classes")
     keys = classes.select("doc_id", F.explode("bands").alias("key"))
     buckets = keys.groupBy("key").agg(F.min("doc_id").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -171,15 +172,17 @@ def near_copy_groups(docs: DataFrame, percent: int = 85, bands: int = BANDS, row
     groups = connected_components(links).withColumnRenamed("node", "doc_id")
     named = classes.join(groups, "doc_id", "left").select(*name, F.coalesce("component", "doc_id").alias("component_id"))
     return sketched.select("doc_id", *name).join(named, name, "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
 
 
 def without_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
-    """``docs`` with one document, the smallest id, of each group of near copies."""
+    """``docs`` with one document, the smallest id, of each group of near copies.
+
+    Rows without a ``doc_id`` all stay."""
     copies = near_copy_groups(docs, percent).where("doc_id <> component_id").select("doc_id")
     return docs.join(shared_ids(copies), "doc_id", "left_anti").select(*docs.columns)
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies of every document, and whether it is the one to keep."""
-    return near_copy_groups(read_table(spark, folder, "documents")).withColumn("kept", F.expr("doc_id = component_id"))
+    return near_copy_groups(read_table(spark, folder, "documents")).withColumn("kept", F.expr("doc_id <=> component_id"))

@@ -98,6 +98,16 @@ def test_corpus_keeps_one_of_texts_with_four_fifths_in_common(spark):
     assert {r.doc_id for r in corpus_pipeline.one_of_each(spark, df, "").collect()} == {0, 2}
 
 
+def test_copies_without_an_id_do_not_hide_the_others(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(None, text), (3, text), (1, text), (2, text + " end"), (None, text), (4, "other")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((r.doc_id, r.component_id) for r in near_copies.near_copy_groups(df).collect() if r.doc_id)
+    assert got == [(1, 1), (2, 1), (3, 1), (4, 4)]
+    assert [r.component_id for r in near_copies.near_copy_groups(df).where("doc_id is null").collect()] == [None, None]
+    assert sorted(r.doc_id or 0 for r in near_copies.without_copies(df).collect()) == [0, 0, 1, 4]
+
+
 def test_links_found_in_blocks_connect_the_same_groups(docs):
     groups = docs.where(F.length("text") > 20).select(F.col("doc_id").alias("node"), F.lit(0).cast("long").alias("component"))
     whole, cut = (near_copies.connected_components(near_copies.confirmed_links(docs, groups, 85, size)) for size in (500, 6))
