@@ -66,6 +66,20 @@ def _running_max(value: str, order: str, *keys: str, before: bool = False) -> Co
     return F.max(value).over(w)
 
 
+def _open_at_chunk(chunks: DataFrame, block_chunks: int) -> DataFrame:
+    """(path, _chunk, _open): the highest ``_last`` of the chunks of a file before each of its chunks."""
+    chunks = (
+        chunks.withColumn("_block", F.floor(F.col("_chunk") / F.lit(block_chunks)).cast("bigint"))
+        .withColumn("_in_block", _running_max("_last", "_chunk", "path", "_block", before=True))
+    )
+    blocks = (
+        chunks.groupBy("path", "_block").agg(F.max("_last").alias("_block_last"))
+        .withColumn("_before_block", _running_max("_block_last", "_block", "path", before=True))
+    )
+    return chunks.join(blocks, ["path", "_block"]).select(
+        "path", "_chunk", F.greatest("_in_block", "_before_block").alias("_open"))
+
+
 def with_enclosing_record(lines: DataFrame, types: Sequence[str], start: str = "start",
                           chunk_bytes: int = CHUNK_BYTES, block_chunks: int = BLOCK_CHUNKS) -> DataFrame:
     """Add ``record_offset`` and ``record_type``: the byte offset and type of
@@ -87,20 +101,53 @@ def with_enclosing_record(lines: DataFrame, types: Sequence[str], start: str = "
         lines.withColumn("_chunk", chunk).repartition("path", "_chunk").distinct()
         .withColumn("_mark", mark).withColumn("_own", _running_max("_mark", "byte_offset", "path", "_chunk"))
     )
-    chunks = (
-        lines.groupBy("path", chunk.alias("_chunk")).agg(F.max(mark).alias("_chunk_last"))
-        .withColumn("_block", F.floor(F.col("_chunk") / F.lit(block_chunks)).cast("bigint"))
-        .withColumn("_in_block", _running_max("_chunk_last", "_chunk", "path", "_block", before=True))
-    )
-    blocks = (
-        chunks.groupBy("path", "_block").agg(F.max("_chunk_last").alias("_block_last"))
-        .withColumn("_before_block", _running_max("_block_last", "_block", "path", before=True))
-    )
-    open_at_chunk = chunks.join(blocks, ["path", "_block"]).select(
-        "path", "_chunk", F.greatest("_in_block", "_before_block").alias("_open"))
+    open_at_chunk = _open_at_chunk(lines.groupBy("path", chunk.alias("_chunk")).agg(F.max(mark).alias("_last")), block_chunks)
     found = in_chunk.join(open_at_chunk, ["path", "_chunk"], "left").withColumn("_record", F.coalesce("_own", "_open"))
     return found.select(
         *lines.columns,
         F.expr(f"_record div {len(types)}").alias("record_offset"),
         F.get(names, F.pmod("_record", F.lit(len(types))).cast("int")).alias("record_type"),
     )
+
+
+def record_texts(lines: DataFrame, types: Sequence[str], tags: Sequence[str],
+                 chunk_bytes: int = CHUNK_BYTES, block_chunks: int = BLOCK_CHUNKS) -> DataFrame:
+    """One row per record: where it starts, its start tag and the lines of its elements.
+
+    A record runs from a start tag (``<type>`` or ``<type attributes>``) to the
+    next start or end tag of any of ``types``, within a line or beyond it, and
+    in comments too.  ``lines`` holds path, byte_offset, modified_at and line;
+    copies count once and null lines not at all.  The result holds path,
+    ``record`` (byte_offset, piece, head, modified_at; ``head`` is the start tag
+    and ``piece`` counts the record tags before it on its line) and ``text``, the
+    record's lines that hold one of ``tags``, joined by line ends.
+
+    Lines are cut before each record tag.  A piece belongs to the last record
+    tag at or before it, found in bounded chunks as for enclosing records."""
+    names = "|".join(re.escape(t) for t in dict.fromkeys(types))
+    if not names:
+        names = r"(?!)"  # matches nothing
+    head = rf"<(?:{names})(?:\s[^>]*)?>"
+    tag = rf"{head}|</(?:{names})>"
+    wanted = lines.where(F.col("line").rlike(rf"{tag}|<(?:{'|'.join(tags)})[\s>]"))
+    chunk = F.floor(F.col("byte_offset") / F.lit(chunk_bytes)).cast("bigint")
+    pieces = (
+        wanted.select("path", "byte_offset", "modified_at", "line", chunk.alias("_chunk"))
+        .repartition("path", "_chunk").distinct()
+        .select("path", "_chunk", "byte_offset", "modified_at", F.posexplode(F.split("line", f"(?={tag})")).alias("piece", "text"))
+    )
+    mark = F.when(F.col("text").rlike(rf"\A(?:{tag})"), F.struct(
+        "byte_offset", "piece", F.regexp_substr("text", F.lit(rf"\A{head}")).alias("head"), "modified_at"))
+    so_far = Window.partitionBy("path", "_chunk").orderBy("byte_offset", "piece").rowsBetween(Window.unboundedPreceding, 0)
+    in_chunk = pieces.withColumn("_own", F.max(mark).over(so_far))
+    open_at_chunk = _open_at_chunk(in_chunk.groupBy("path", "_chunk").agg(F.max("_own").alias("_last")), block_chunks)
+    placed = in_chunk.join(open_at_chunk, ["path", "_chunk"], "left").withColumn("record", F.coalesce("_own", "_open"))
+    parts = F.sort_array(F.collect_list(F.struct("byte_offset", "piece", "text")))
+    return placed.where("record.head is not null").groupBy("path", "record").agg(parts.alias("parts")).select(
+        "path", "record", F.array_join("parts.text", "\n").alias("text"))
+
+
+def attribute(head: Column | str, name: str) -> Column:
+    """The value of ``name="..."`` in a start tag; null without it."""
+    head = F.col(head) if isinstance(head, str) else head
+    return F.get(F.regexp_extract_all(head, F.lit(rf'\s{name}="([^"]*)"'), 1), 0)

@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from tagtally.operators.aggregate import count_by_key
 from tagtally.operators.ranking import sort_by_key, top_distinct_counts
 from tagtally.operators.tags import DEFAULT_TYPES, broken_element_lines, element_mentions, match_end_tags
-from tagtally.session import new_work_dir
 from tagtally.sources import fs
 from tagtally.sources.count_files import (
     invalid_count_lines,
@@ -35,6 +34,8 @@ from tagtally.sources.count_files import (
     write_count_file,
 )
 from tagtally.sources.landing import drop_copies, read_dump_files
+from tagtally.sources.tables import save
+
 
 def default_types(pub_types: DataFrame, all_types: bool = False) -> list[str]:
     """Record type names from the ``pub_types`` dimension table.
@@ -84,19 +85,6 @@ def top_authors_from_lines(lines: DataFrame, k: int = 5) -> DataFrame:
 
 # --- folder-to-folder runs -------------------------------------------------
 
-def save(df: DataFrame, label: str = "saved") -> DataFrame:
-    """Write ``df`` once as a Parquet table in a new folder of the shared
-    checkpoint folder and return the table read back.
-
-    Every later use reads the written files instead of recomputing ``df``,
-    a lost executor cannot lose them, and a failing row (a malformed line)
-    fails here, before anything else is written."""
-    spark = df.sparkSession
-    folder = new_work_dir(spark, label)
-    df.write.mode("errorifexists").parquet(folder)
-    return spark.read.parquet(folder)
-
-
 def write_sorted_counts(counts: DataFrame, output_path: str, key: str,
                         bounded: bool = False) -> DataFrame:
     """Write ``key TAB n`` lines in ``key`` byte order; return the counts.

@@ -14,6 +14,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tagtally.session import new_work_dir
+from tagtally.sources import fs
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -29,3 +32,40 @@ def count_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def pub_types(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "pub_types")
+
+
+def save(df: DataFrame, label: str = "saved") -> DataFrame:
+    """Write ``df`` once as a Parquet table in a new folder of the shared
+    checkpoint folder and return the table read back.
+
+    Every later use reads the written files instead of recomputing ``df``,
+    a lost executor cannot lose them, and a failing row (a malformed line)
+    fails here, before anything else is written."""
+    spark = df.sparkSession
+    folder = new_work_dir(spark, label)
+    df.write.mode("errorifexists").parquet(folder)
+    return spark.read.parquet(folder)
+
+
+class WorkTables:
+    """The intermediate tables of one job, saved in the shared folder by name.
+
+    A table that takes the name of an earlier one replaces it, so a job in
+    rounds holds two rounds at most."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.folders: dict[str, str] = {}
+
+    def put(self, name: str, df: DataFrame) -> DataFrame:
+        folder = new_work_dir(self.spark, name)
+        df.write.mode("errorifexists").parquet(folder)
+        self.drop(name)
+        self.folders[name] = folder
+        return self.spark.read.parquet(folder)
+
+    def drop(self, *names: str) -> None:
+        """Remove tables that nothing reads any more."""
+        for name in names:
+            if name in self.folders:
+                fs.remove_folder(self.spark, self.folders.pop(name))

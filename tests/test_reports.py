@@ -11,6 +11,7 @@ import duckdb
 import pytest
 
 from tagtally.plans import bibliography as bib
+from tagtally.plans import publications
 from tagtally.streaming import incremental, streams
 
 TABLES = ("bib_lines", "count_lines", "pub_types")
@@ -62,6 +63,11 @@ CHECKED = {
     "authors_per_record": (bib.authors_per_record, bib.AUTHORS_PER_RECORD_SQL),
     "record_summary": (bib.record_summary, bib.RECORD_SUMMARY_SQL),
     "author_active_years": (bib.author_active_years, bib.AUTHOR_ACTIVE_YEARS_SQL),
+    "current_records": (publications.current_records, publications.CURRENT_RECORDS_SQL),
+    "coauthor_network": (publications.coauthor_network, publications.COAUTHOR_NETWORK_SQL),
+    "venue_newcomers": (publications.venue_newcomers, publications.VENUE_NEWCOMERS_SQL),
+    "author_count_reconciliation": (publications.author_count_reconciliation,
+                                    publications.AUTHOR_COUNT_RECONCILIATION_SQL),
     "publication_counts_per_landing_day": (streams.publication_counts_per_landing_day,
                                            streams.PUBLICATION_COUNTS_PER_LANDING_DAY_SQL),
     "author_mentions_per_landing_day": (streams.author_mentions_per_landing_day,
@@ -75,6 +81,8 @@ CHECKED = {
 
 
 def _norm(v):
+    if isinstance(v, list):
+        return tuple(v)
     if isinstance(v, float):
         return round(v, 6)
     if getattr(v, "tzinfo", None) is not None:
