@@ -17,10 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtally.llm.components import connected_components
 from tagtally.llm.words import (
     gram_hashes, prepare_workers, lower_ascii, map_batches, mix, shared_ids, slices, word_hashes,
 )
+from tagtally.operators.graph import connected_components
 from tagtally.plans.jobs import save
 from tagtally.sources.tables import read_table
 
