@@ -224,8 +224,8 @@ def test_benchmark_items_in_documents(spark, docs, none):
     texts = [f"{sentence(rng, 50)} {items[0].upper()}%%% {sentence(rng, 9)}", " ".join(edited), items[2], items[0][:40], None, items[3]]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = sorted((r.doc_id, r.item_id) for r in leaks.find_leaks(df, bench).collect())
-    assert got == [(0, 0), (1, 1), (2, 2)]
-    assert {r.doc_id for r in leaks.without_leaks(df, bench).collect()} == {3, 4, 5}
+    assert got == [(0, 0), (1, 1), (2, 2), (5, 3)]
+    assert {r.doc_id for r in leaks.without_leaks(df, bench).collect()} == {3, 4}
     assert leaks.find_leaks(docs, bench.where("false")).count() == leaks.find_leaks(none, bench).count() == 0
 
 
@@ -239,6 +239,39 @@ def test_every_item_at_the_limit_of_similarity_is_found(spark):
     assert found == {(i, i, 0.8) for i in range(len(items))}
 
 
+def test_leaks_equal_a_search_of_every_window(spark):
+    # benchmark items and edited copies made up for this test: words inserted in the middle, edits near both ends
+    rng = random.Random(11)
+    bag = lambda w: Counter(tuple(w[i:i + 5]) for i in range(len(w) - 4))
+    items = [[f"w{rng.randrange(400)}" for _ in range(rng.randint(8, 70))] for _ in range(400)]
+    texts, expected = [], {}
+    for i, item in enumerate(items):
+        w = list(item)
+        for _ in range(rng.randint(0, 3)):
+            at = rng.choice([1, len(w) // 2, len(w) - 2])
+            w[at:at + rng.randint(0, 1)] = [f"x{rng.randrange(99)}"] * rng.randint(0, 2)
+        around = [[f"y{rng.randrange(99)}" for _ in range(rng.choice([0, 0, 6, 40]))] for _ in range(2)]
+        text = around[0] + w + around[1]
+        texts.append((i, " ".join(text)))
+        size, own, best = min(len(item), len(text)), bag(item), 0
+        for at in range(len(text) - size + 1):
+            window = bag(text[at:at + size])
+            common = (own & window).total()
+            best = max(best, common / (own.total() + window.total() - common))
+        if best >= 0.8:
+            expected[i] = round(best, 9)
+    bench = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    got = leaks.find_leaks(spark.createDataFrame(texts, "doc_id long, text string").repartition(3), bench).collect()
+    assert {r.doc_id: round(r.similarity, 9) for r in got if r.doc_id == r.item_id} == expected
+    assert len(got) == len(expected) and 100 < len(expected) < 350
+
+
+def test_short_items_and_scripts_without_spaces(spark):
+    bench = spark.createDataFrame([(1, "Hello there"), (2, "天地玄黄宇宙洪荒日月盈昃辰宿列張"), (3, "?!"), (4, None)], "item_id long, text string")
+    df = spark.createDataFrame([(1, "he said: hello, there!"), (2, "there, hello"), (3, "千字文:天地玄黄宇宙洪荒日月盈昃辰宿列張。寒來暑往"), (4, "天地"), (None, "hello there")], "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in leaks.find_leaks(df, bench).collect()} == {(1, 1), (None, 1), (3, 2)}
+
+
 def test_snapshots_of_longer_chats_go(spark):
     # invented chat turns
     a, b, c = ("user", "hi"), ("assistant", "hello <|im_end|>"), (None, None)
