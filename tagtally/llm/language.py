@@ -15,11 +15,11 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagtally.llm.words import map_batches
-from tagtally.sources.tables import read_table
+from tagtally.sources.tables import WorkTables, read_table
 
 SAMPLE = 3_000   # about so many labelled texts a language are learned from
 CHECKED = 5      # one in so many of them sets the rejection limit instead
@@ -127,19 +127,26 @@ def kneser_ney(grams: np.ndarray, counts: np.ndarray, unseen: float) -> tuple[li
 def fit(docs: DataFrame, sample: int = SAMPLE) -> LanguageModels:
     """Learn from the rows with a text and a ``lang``.
 
-    Each language is sampled by a hash of its texts to about ``sample`` rows,
-    which bounds what reaches the driver; smaller languages are used whole.
-    Without labelled rows the result has no languages and rejects every text."""
+    Equal texts of a language count once.  Each language is sampled by a hash of
+    its texts to about ``sample`` of them, which bounds what reaches the driver;
+    smaller languages are used whole, and learned from even if they have a
+    single text.  A language with fewer than ``CHECKED`` texts has none to spare
+    for a rejection limit, so it rejects nothing.  Without labelled rows the
+    result has no languages."""
     spark = docs.sparkSession
     labelled = docs.where("text is not null and lang is not null").select("text", "lang")
-    sizes = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    different = labelled.select("lang", F.xxhash64("text").alias("text")).distinct()
+    sizes = {r.lang: r.n for r in different.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     languages = sorted(sizes)
     if not languages:
         return LanguageModels([], [], [], -20.0)
     part = spark.createDataFrame([(k, min(1.0, sample / n)) for k, n in sizes.items()], "lang string, part double")
     draw = F.pmod(F.xxhash64("text", F.lit(7)), F.lit(1_000_000))
-    chosen = labelled.join(F.broadcast(part), "lang").where(draw < F.col("part") * 1_000_000)
-    checked = F.pmod(F.xxhash64("text", F.lit(8)), F.lit(CHECKED)) == 0
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text", F.lit(8))))
+    work = WorkTables(spark)
+    chosen = work.put("labelled", labelled.join(F.broadcast(part), "lang").where(draw < F.col("part") * 1_000_000).select("text", "lang").distinct()
+                      .withColumn("place", place))
+    checked = F.col("place") % CHECKED == 0
 
     def count(batches):
         letters = letter_table()
@@ -183,6 +190,7 @@ def fit(docs: DataFrame, sample: int = SAMPLE) -> LanguageModels:
             F.avg("entropy").alias("entropy")).collect()}
         for x in (held_back, scrambled))
     models.usual = {lang: (usual[lang], strange[lang]) for lang in usual}
+    work.drop("labelled")
     return models
 
 
@@ -227,7 +235,12 @@ def identify(docs: DataFrame, models: LanguageModels, key: str = "doc_id") -> Da
 
 
 def accepted_rows(docs: DataFrame, models: LanguageModels) -> DataFrame:
-    """The rows of ``docs`` whose text is accepted as one of the languages, unchanged."""
+    """The rows of ``docs`` whose text is accepted as one of the languages, unchanged.
+
+    Null texts and those without letters go.  If no language was learned, nothing
+    can be told apart and all rows stay."""
+    if not models.languages:
+        return docs
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
     def apply(batches):

@@ -5,9 +5,10 @@ rounds of hashed bin placement: every round throws each shingle into a random
 bin with a random value above those of earlier rounds, until no bin is empty.
 Texts that share a band of coordinates become candidates.  Candidates are not
 paired: each shares a bucket link with the smallest document there, and the
-connected groups of those links hold every true link.  Inside such a group,
-cut into blocks of bounded size, all texts are compared exactly, and each
-block sends back only as many links as keep its connected texts connected.
+connected groups of those links hold every true link.  Such a group is cut into
+blocks of bounded size.  A text meets the blocks that hold a text with one of
+its bands; those that meet are compared exactly, and each comparison sends back
+only as many links as keep its connected texts connected.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtally.llm.words import (
-    gram_hashes, prepare_workers, lower_ascii, map_batches, mix, shared_ids, slices, word_hashes,
+    SHARED_IDS, gram_hashes, prepare_workers, lower_ascii, map_batches, mix, shared_ids, slices, word_hashes,
 )
 from tagtally.operators.graph import connected_components
 from tagtally.plans.jobs import save
@@ -26,7 +27,8 @@ from tagtally.sources.tables import read_table
 
 WORDS = 5          # in a shingle
 BANDS, ROWS = 40, 7  # finds a pair of similarity 0.85 but for two in ten million, of 0.8 but for one in ten thousand
-BLOCK = 256        # texts compared in one task
+BLOCK = 256        # texts of a block, and
+SHINGLES = 500_000  # its shingles, about; a task compares two blocks
 
 
 def shingle_sets(column: pa.Array, k: int = WORDS):
@@ -129,17 +131,31 @@ def spanning_links(sizes: np.ndarray, shingles: np.ndarray, percent: int) -> lis
     return links
 
 
-def confirmed_links(docs: DataFrame, groups: DataFrame, percent: int, block: int = BLOCK) -> DataFrame:
-    """(a, b): exact links inside groups (node, component) of candidate documents."""
-    sizes = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"))
-    members = save(groups.join(sizes, "component").select(
-        F.col("node").alias("doc_id"), "component", "blocks",
-        F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block")), "candidates")
-    texts = docs.select("doc_id", "text")
-    chosen = texts.join(shared_ids(members), "doc_id")
-    # a text goes to the tasks that compare its block with each of the group's blocks
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    dealt = chosen.select("doc_id", "component", "block", word_hashes(lower_ascii(F.col("text"))).alias("w"), other.alias("other"))
+def meetings(classes: DataFrame, groups: DataFrame, block: int = BLOCK, shingles: int = SHINGLES) -> DataFrame:
+    """(doc_id, component, one, two): the pairs of blocks in which each text is compared.
+
+    ``classes`` has doc_id, n_shingles and bands, ``groups`` the candidate groups (node, component)."""
+    members = groups.join(classes.select(F.col("doc_id").alias("node"), "n_shingles", "bands"), "node")
+    sizes = members.groupBy("component").agg(F.greatest(
+        F.ceil(F.count(F.lit(1)) / block), F.ceil(F.sum("n_shingles") / shingles)).cast("int").alias("blocks"))
+    dealt = members.join(sizes, "component").select(
+        F.col("node").alias("doc_id"), "component", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block"), "blocks", "bands")
+    keys = dealt.where("blocks > 1").select("doc_id", "block", F.explode("bands").alias("key"))
+    there = keys.groupBy("key").agg(F.sort_array(F.collect_set("block")).alias("others"))
+    met = keys.join(there, "key").groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_set("others"))).alias("others"))
+    return dealt.join(met, "doc_id", "left").select(
+        "doc_id", "component", "block", F.explode(F.coalesce("others", F.array("block"))).alias("other")).select(
+        "doc_id", "component", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"))
+
+
+def confirmed_links(docs: DataFrame, dealt: DataFrame, percent: int) -> DataFrame:
+    """(a, b): exact links between the texts that meet in ``dealt``."""
+    dealt = save(dealt, "candidates")
+    places = dealt.groupBy("doc_id").agg(F.collect_list(F.struct("component", "one", "two")).alias("places"))
+    if dealt.count() <= SHARED_IDS:
+        places = F.broadcast(places)
+    hashed = docs.select("doc_id", "text").join(places, "doc_id").select("doc_id", word_hashes(lower_ascii(F.col("text"))).alias("w"), "places")
+    dealt = hashed.select("doc_id", "w", F.explode("places").alias("place")).select("doc_id", "w", "place.*")
 
     def compare(table: pa.Table) -> pa.Table:
         ids = table.column("doc_id").to_numpy()
@@ -149,8 +165,7 @@ def confirmed_links(docs: DataFrame, groups: DataFrame, percent: int, block: int
         return pa.table({"a": ids[a], "b": ids[b]})
 
     prepare_workers(docs.sparkSession)
-    return dealt.groupBy("component", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two")).applyInArrow(
-        compare, "a long, b long")
+    return dealt.groupBy("component", "one", "two").applyInArrow(compare, "a long, b long")
 
 
 def near_copy_groups(docs: DataFrame, percent: int = 85, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
@@ -168,7 +183,7 @@ def near_copy_groups(docs: DataFrame, percent: int = 85, bands: int = BANDS, row
     keys = classes.select("doc_id", F.explode("bands").alias("key"))
     buckets = keys.groupBy("key").agg(F.min("doc_id").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1")
     near = keys.join(buckets, "key").where("doc_id <> a").select("a", F.col("doc_id").alias("b")).distinct()
-    links = confirmed_links(docs, connected_components(near), percent)
+    links = confirmed_links(docs, meetings(classes, connected_components(near)), percent)
     groups = connected_components(links).withColumnRenamed("node", "doc_id")
     named = classes.join(groups, "doc_id", "left").select(*name, F.coalesce("component", "doc_id").alias("component_id"))
     return sketched.select("doc_id", *name).join(named, name, "left").select(

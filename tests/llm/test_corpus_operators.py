@@ -91,6 +91,19 @@ def test_near_copies_are_the_components_of_exact_links(docs, none):
     assert near_copies.near_copy_groups(none).count() == 0
 
 
+def test_texts_meet_only_where_they_share_a_band(spark):
+    # a chain of texts made up for this test: each shares bands with the next one only
+    classes = spark.createDataFrame([(i, 10, [i, i + 1]) for i in range(600)], "doc_id long, n_shingles long, bands array<long>")
+    groups = spark.createDataFrame([(i, 0) for i in range(600)], "node long, component long")
+    for block, shingles in ((20, 10**6), (10**6, 200)):  # 30 blocks, by texts or by shingles
+        met = near_copies.meetings(classes, groups, block, shingles)
+        found = {}
+        for r in met.collect():
+            found.setdefault((r.one, r.two), set()).add(r.doc_id)
+        assert len({b for pair in found for b in pair}) == 30 and sum(map(len, found.values())) <= 3 * 600
+        assert all(any({i, i + 1} <= texts for texts in found.values()) for i in range(599))
+
+
 def test_corpus_keeps_one_of_texts_with_four_fifths_in_common(spark):
     text = [f"w{i}" for i in range(45)]
     texts = [" ".join(text), " ".join(text[:41] + ["new"] * 4), " ".join(text[:40] + ["other"] * 5)]  # 37 and 36 of 41 shingles kept
@@ -186,6 +199,22 @@ def test_languages_are_told_apart(spark, none):
     assert language.identify(none, models).count() == 0
 
 
+def test_a_language_with_one_repeated_text_is_learned(spark):
+    # labelled sentences made up for this test; each language has copies of a single text
+    rng = random.Random(6)
+    alphabets = {f"l{i}": rng.sample("abcdefghijklmnopqrstuvwxyz", 6) for i in range(12)}
+    texts = {lang: sentence(rng, 60, letters) for lang, letters in alphabets.items()}
+    df = spark.createDataFrame([(i, texts[lang], lang) for lang in texts for i in range(9)], "doc_id long, text string, lang string")
+    models = language.fit(df)
+    new = spark.createDataFrame([(lang, sentence(rng, 40, letters)) for lang, letters in alphabets.items()], "doc_id string, text string")
+    assert rows_of(language.identify(new, models), "doc_id", "lang_pred", "accepted") == {lang: (lang, True) for lang in alphabets}
+
+
+def test_a_corpus_without_labels_is_kept(spark, docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.known_languages(spark, unlabelled, "").count() == len(TEXTS)
+
+
 def test_shards_keep_equal_texts_together(docs, none):
     rows = shards.assign_shards(docs, 4, 8).collect()
     of = {r.doc_id: r.shard for r in rows}
