@@ -29,6 +29,7 @@ RADIUS = 40      # of 128 bits; texts with a similarity of 0.8 differ in 19, giv
 MAP_BITS = 26    # the bit map takes 8 MB
 TOGETHER = 200_000  # shingles of stretches that a task compares
 BETWEEN = r"[^\p{L}\p{N}]+"
+LATER = r"[\x{0E00}-\x{10FFFF}]"  # where such scripts begin
 UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 
 
@@ -36,7 +37,7 @@ def plain_words(text: Column) -> Column:
     """Hashes of a text's words in lower case; signs between words do not matter.
 
     In scripts that put no spaces between words, every character is a word."""
-    spaced = F.when(text.rlike(UNSPACED), F.regexp_replace(text, f"({UNSPACED})", " $1 ")).otherwise(text)
+    spaced = F.when(text.rlike(LATER), F.regexp_replace(text, f"({UNSPACED})", " $1 ")).otherwise(text)
     return F.transform(words(F.lower(spaced), BETWEEN), lambda w: F.xxhash64(w))
 
 
@@ -126,31 +127,38 @@ def similarity(a: Counter, b: Counter) -> float:
 
 def similar_windows(found: pa.Table, items: pa.Table) -> pa.Table:
     """(doc_id, item_id, similarity, first_word) of windows in stretches and items of the same length."""
-    n = int(items.column("n")[0].as_py()) if len(items) and len(found) else 1
     column = items.column("grams").combine_chunks()
-    own = column.flatten().to_numpy().view(np.uint64)
+    own, n = column.flatten().to_numpy().view(np.uint64), int(column.value_lengths()[0].as_py()) if len(items) else 1
     marks = fingerprints(own, n)[::n] if len(own) else np.zeros((0, 2), np.uint64)
+    column = found.column("grams").combine_chunks()
+    grams, lengths = column.flatten().to_numpy().view(np.uint64), column.value_lengths().to_numpy()
+    sizes = np.minimum(lengths, n)
+    of_size = np.repeat(sizes, lengths)
     bags: dict[int, Counter] = {}
-    rows, hits = [], []
-    for row, grams in enumerate(found.column("grams") if len(marks) else ()):
-        grams = grams.values.to_numpy().view(np.uint64)
-        size = min(n, len(grams))
-        windows = fingerprints(grams, size)
+    hits = [(np.zeros(0, np.int64),) * 2 + (np.zeros(0),) * 2]
+    for size in np.unique(sizes).tolist() if len(marks) else ():
+        rows, part = np.flatnonzero(sizes == size), grams[of_size == size]
+        counts = lengths[rows] - size + 1
+        row = np.repeat(rows, counts)  # one for each window
+        at = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+        start = np.repeat(np.cumsum(lengths[rows]) - lengths[rows], counts) + at
+        windows = fingerprints(part, size)[start]
         step = max(1, (1 << 22) // len(marks))
-        for start in range(0, len(windows), step):
-            part = windows[start:start + step]
-            distance = sum(np.bitwise_count(part[:, None, h] ^ marks[None, :, h]).astype(np.int16) for h in (0, 1))
-            for w, i in np.argwhere(distance <= RADIUS).tolist():
-                if i not in bags:
-                    bags[i] = Counter(own[i * n:(i + 1) * n].tolist())
-                score = similarity(Counter(grams[start + w:start + w + size].tolist()), bags[i])
-                if score >= SIMILAR:
-                    rows.append(row)
-                    hits.append((i, score, start + w))
-    item, score, at = (np.array(x) for x in (zip(*hits) if hits else [[]] * 3))
-    first = found.column("first_word").to_numpy()[rows] if rows else np.zeros(0, np.int64)
-    return pa.table({"doc_id": found.column("doc_id").take(pa.array(rows, pa.int64())), "item_id": items.column("item_id").take(pa.array(item, pa.int64())),
-                     "similarity": pa.array(score, pa.float64()), "first_word": pa.array(first + at, pa.int64())})
+        for first in range(0, len(windows), step):
+            some = windows[first:first + step]
+            distance = sum(np.bitwise_count(some[:, None, h] ^ marks[None, :, h]).astype(np.int16) for h in (0, 1))
+            w, i = np.nonzero(distance <= RADIUS)
+            w += first
+            score = np.zeros(len(w))
+            for place, (begin, item) in enumerate(zip(start[w].tolist(), i.tolist())):
+                if item not in bags:
+                    bags[item] = Counter(own[item * n:(item + 1) * n].tolist())
+                score[place] = similarity(Counter(part[begin:begin + size].tolist()), bags[item])
+            good = score >= SIMILAR
+            hits.append((row[w[good]], i[good], score[good], at[w[good]]))
+    row, item, score, at = (np.concatenate(x) for x in zip(*hits))
+    return pa.table({"doc_id": found.column("doc_id").take(pa.array(row)), "item_id": items.column("item_id").take(pa.array(item)),
+                     "similarity": score, "first_word": pa.array((found.column("first_word").to_numpy()[row] + at).astype(np.int64))})
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
