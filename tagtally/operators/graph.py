@@ -44,8 +44,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     that label's own label, so chains shorten by half.  Repeated links and
     loops do no harm; null ends are ignored."""
     tables = WorkTables(links.sparkSession)
-    links = links.where("a is not null and b is not null").select("a", "b")
-    both = tables.put("links", links.union(links.select("b", "a")).distinct())
+    # both directions from one reading: links that another reading would give in another form stay whole
+    ways = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+    both = tables.put("links", links.where("a is not null and b is not null").select(ways.alias("way")).select("way.*").distinct())
     labels = tables.put("labels", both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("component")))
     while True:
         near = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node")).agg(

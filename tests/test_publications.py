@@ -9,6 +9,7 @@ import re
 from collections import Counter, defaultdict, deque
 from itertools import combinations
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from conftest import sorted_rows
@@ -243,3 +244,14 @@ def test_components_and_steps_on_a_chain_and_a_hub(spark):
     start = spark.createDataFrame([(0,), (1000,)], "member long")
     assert {r.member: r.steps for r in steps_from(start, members).collect()} == {i: i for i in range(13)} | {1000: 0} | {i: 1 for i in range(1001, 1400)}
     assert connected_components(links.where("false")).count() == 0
+
+
+def test_components_of_links_that_differ_each_time_they_are_read(spark):
+    def star(batches):
+        centre = random.Random().randrange(1, 400)  # another one for every reading
+        for batch in batches:
+            nodes = [n for n in batch.column(0).to_pylist() if n != centre]
+            yield pa.record_batch([pa.array([centre] * len(nodes), pa.int64()), pa.array(nodes, pa.int64())], ["a", "b"])
+
+    links = spark.range(400).coalesce(1).mapInArrow(star, "a long, b long")
+    assert {(r.node, r.component) for r in connected_components(links).collect()} == {(i, 0) for i in range(400)}
