@@ -1,4 +1,4 @@
-"""Graphs given as tables: pairs within groups, connected components, distances.
+"""Graphs given as tables: pairs within groups, connected components, distances, influence.
 
 Every round of an iterative operator writes its result to the shared folder
 and removes the one before it.  Only single counts come to the driver.
@@ -13,7 +13,8 @@ from tagtally.session import new_work_dir
 from tagtally.sources import fs
 from tagtally.sources.tables import WorkTables
 
-BLOCK = 256  # members of a group that meet in one task
+BLOCK = 256        # members of a group that meet in one task
+BASE_SCORE = 0.15  # what a member has without any link
 
 
 def pairs_in_groups(members: DataFrame, block: int = BLOCK) -> DataFrame:
@@ -84,3 +85,39 @@ def steps_from(start: DataFrame, members: DataFrame) -> DataFrame:
         keys = linked.join(latest, "member").select("key").distinct()
         level = linked.join(keys, "key").select("member").distinct().join(reached, "member", "left_anti")
         steps += 1
+
+
+def link_scores(members: DataFrame, base: float = BASE_SCORE, precision: float = 0.01) -> DataFrame:
+    """(member, score) of all linked members, each within ``precision`` of the exact score.
+
+    Members (key, member) of one key are linked once for every key they share.
+    A member's score is ``base`` plus ``1 - base`` times what it gets over its
+    links, each member handing out its whole score in equal parts to its links.
+    What a key's members hand out is added up by key, so links are never
+    listed and a round's work grows with the rows of ``members``.
+
+    Rounds are combined by Chebyshev's rule, which needs about a third of the
+    plain rounds.  If no score differs from its successor by more than e times
+    the member's links, none is further than e / ``base`` times its links from
+    the exact score; the rounds end when that is precise enough."""
+    tables = WorkTables(members.sparkSession)
+    sizes = members.groupBy("key").agg((F.count(F.lit(1)) - 1).alias("others")).where("others > 0")
+    linked = tables.put("linked", members.join(sizes, "key").select("key", "member", "others"))
+    scores = linked.groupBy("member").agg(
+        F.count(F.lit(1)).alias("keys"), F.sum("others").alias("links")).withColumns({"score": F.lit(1.0), "before": F.lit(0.0)})
+    weight, rounds = 1.0, 0
+    while True:
+        part = F.col("score") / F.col("links")
+        handed = linked.join(scores.select("member", part.alias("part")), "member").groupBy("key").agg(F.sum("part").alias("total"))
+        got = linked.join(handed, "key").groupBy("member").agg(F.sum("total").alias("total"))
+        follows = base + (1 - base) * (F.col("total") - F.col("keys") * part)  # without the member's own parts
+        after = tables.put("scores", scores.join(got, "member").withColumn("next", follows).select(
+            "member", "keys", "links", "next", F.abs(F.col("next") - F.col("score")).alias("change"),
+            (weight * (F.col("next") - F.col("before")) + F.col("before")).alias("combined"), F.col("score").alias("before")))
+        change, most = after.agg(F.max(F.col("change") / F.col("links")), F.max(F.col("links") / F.greatest("next", F.lit(base)))).first()
+        if change is None or change / base * most <= precision / 2:
+            tables.drop("linked")
+            return after.select("member", F.col("next").alias("score"))
+        scores = after.select("member", "keys", "links", F.col("combined").alias("score"), "before")
+        rounds += 1
+        weight = 1 / (1 - (1 - base) ** 2 * (weight / 4 if rounds > 1 else 1 / 2))

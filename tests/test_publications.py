@@ -9,6 +9,7 @@ import re
 from collections import Counter, defaultdict, deque
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -16,9 +17,10 @@ from conftest import sorted_rows
 from pyspark.sql import functions as F
 
 from tagtally.functions.markup import decode_entities, element_values, plain_text
-from tagtally.operators.graph import connected_components, pairs_in_groups, steps_from
+from tagtally.operators.graph import connected_components, link_scores, pairs_in_groups, steps_from
 from tagtally.operators.records import attribute, record_texts
 from tagtally.plans import publications as pubs
+from tagtally.plans import scholars
 
 TYPES = ["article", "book", "www"]
 DAY = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
@@ -38,6 +40,7 @@ def invented_dump(seed=3):
             body += [f"<title>{rng.choice(['On <i>Data</i>', 'on data!', 'Data &amp; Žs', '', 'A b 2', 'İx Straße'])}</title>"] * rng.randint(0, 2)
             body += [f"<year>{rng.choice(['1999', '2001', '2001', '20x1', '１９９９'])}</year>"] * rng.randint(0, 2)
             body += [f"<{t}>{rng.choice('VW')}</{t}>" for t in ("journal", "booktitle") if rng.random() < 0.6]
+            body += [f"<url>u{len(lines) % 7}</url>"] * (len(lines) % 3)
             body.append(rng.choice(["<!-- </article> -->", "<author>Open", None, "<note>x</note>", "<books>", "<author>Tom</author> <!-- <www key=\"c\"> --> <author>Una</author>"]))
             record = [f"<{kind}{attributes}>", *body, *rng.choice([[f"</{kind}>"], [], [f"</{kind}></{kind}>"]])]
             lines += record if rng.random() < 0.8 else ["".join(x or "" for x in record)]
@@ -68,7 +71,7 @@ def landed(rows):
 def read_records(rows, types):
     """Records by a plain scan: each tag opens or ends one, each element goes to the open one."""
     names = "|".join(types)
-    event = re.compile(rf"<({names})(\s[^>]*)?>|</(?:{names})>|<(author|title|year|journal|booktitle)(?:\s[^>]*)?>(?=(.*?)</\3>)")
+    event = re.compile(rf"<({names})(\s[^>]*)?>|</(?:{names})>|<(author|title|year|journal|booktitle|url)(?:\s[^>]*)?>(?=(.*?)</\3>)")
     records, now, file = [], None, None
     for path, offset, landing, line in landed(rows):
         if path != file:
@@ -207,6 +210,71 @@ def test_title_term_trends(spark, dump, records):
     assert got == {(y, w): (len(k), len(k) / len(keys[y])) for (y, w), k in words.items()}
 
 
+def test_topic_experts(spark, dump, records):
+    keys = defaultdict(set)
+    for r in records:
+        for word in re.findall(r"[^\W_]+", plain(first(r, "title")) or ""):
+            for author in set(r["author"]) - {""}:
+                keys[word.lower(), author].add(r["key"])
+    ranked = defaultdict(list)
+    for (word, author), k in keys.items():
+        ranked[word].append((-len(k), author.encode(), author))
+    expected = {(word, i, a, -n) for word, all_ in ranked.items() for i, (n, _, a) in enumerate(sorted(all_)[:5], 1)}
+    assert {tuple(r) for r in scholars.topic_experts(spark, dump[0]).collect()} == expected and expected
+
+
+def test_author_profiles(spark, dump, records):
+    expected = {}
+    for name in {a for r in records for a in r["author"]} - {""}:
+        own = [r for r in records if name in r["author"]]
+        papers = [r for r in own if r["kind"] != "www"]
+        years = [int(y) for r in papers for y in r["year"] if re.fullmatch("[0-9]{4}", y)]
+        venues = Counter(v for v, _ in {(v, r["key"]) for r in papers for v in r["journal"] + r["booktitle"] if v})
+        expected[name] = (
+            len({r["key"] for r in papers}), len({a for r in papers for a in r["author"]} - {"", name}),
+            min(years, default=None), max(years, default=None), min(venues, key=lambda v: (-venues[v], v.encode()), default=None),
+            sorted({u for r in own if r["kind"] == "www" for u in r["url"]}, key=str.encode))
+    assert {r.author: tuple(r)[1:] for r in scholars.author_profiles(spark, dump[0]).collect()} == expected
+
+
+def exact_scores(groups):
+    """The scores of all members as the solution of their linear equations."""
+    names = sorted({m for g in groups for m in g})
+    weights = np.zeros((len(names), len(names)))
+    for group in groups:
+        at = [names.index(m) for m in group]
+        weights[np.ix_(at, at)] += 1
+    np.fill_diagonal(weights, 0)
+    parts = weights / np.maximum(weights.sum(axis=0), 1)
+    return dict(zip(names, np.linalg.solve(np.eye(len(names)) - 0.85 * parts, np.full(len(names), 0.15))))
+
+
+def test_author_influence(spark, dump, authors):
+    expected = exact_scores(authors.values())
+    got = {r.author: r.score for r in scholars.author_influence(spark, dump[0]).collect()}
+    assert got.keys() == expected.keys() and all(abs(got[a] / s - 1) < 0.01 for a, s in expected.items())
+
+
+def test_scores_of_a_hub_a_chain_and_a_large_group(spark):
+    groups = [*((0, i) for i in range(1, 200)), *((i, i + 1) for i in range(300, 340)), range(195, 305), (999,)]
+    members = spark.createDataFrame([(k, m) for k, g in enumerate(groups) for m in g], "key long, member long")
+    got, expected = {r.member: r.score for r in link_scores(members).collect()}, exact_scores(groups)
+    assert expected.pop(999) == pytest.approx(0.15)
+    assert got.keys() == expected.keys() and all(abs(got[m] / s - 1) < 0.01 for m, s in expected.items())
+    assert link_scores(members.where("false")).count() == 0
+
+
+def test_related_venues(spark, dump, records):
+    people = defaultdict(set)
+    for r in records:
+        venue = first(r, "journal") if r["journal"] else first(r, "booktitle")
+        if venue is not None:
+            people[venue] |= set(r["author"]) - {""}
+    expected = {(a, b, len(people[a] & people[b]), len(people[a] & people[b]) / len(people[a] | people[b]))
+                for a, b in combinations(sorted(people, key=str.encode), 2) if people[a] & people[b]}
+    assert {tuple(r) for r in scholars.related_venues(spark, dump[0]).collect()} == expected
+
+
 def test_records_are_the_same_in_small_chunks(spark):
     rows = [r for r in invented_dump(8) if r[0][4] != "_"]
     lines = spark.createDataFrame(rows, "path string, byte_offset long, modified_at timestamp, line string").repartition(3)

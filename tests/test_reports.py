@@ -11,7 +11,7 @@ import duckdb
 import pytest
 
 from tagtally.plans import bibliography as bib
-from tagtally.plans import publications
+from tagtally.plans import publications, scholars
 from tagtally.streaming import incremental, streams
 
 TABLES = ("bib_lines", "count_lines", "pub_types")
@@ -65,6 +65,7 @@ CHECKED = {
     "author_active_years": (bib.author_active_years, bib.AUTHOR_ACTIVE_YEARS_SQL),
     "current_records": (publications.current_records, publications.CURRENT_RECORDS_SQL),
     "coauthor_network": (publications.coauthor_network, publications.COAUTHOR_NETWORK_SQL),
+    "related_venues": (scholars.related_venues, scholars.RELATED_VENUES_SQL),
     "venue_newcomers": (publications.venue_newcomers, publications.VENUE_NEWCOMERS_SQL),
     "author_count_reconciliation": (publications.author_count_reconciliation,
                                     publications.AUTHOR_COUNT_RECONCILIATION_SQL),
