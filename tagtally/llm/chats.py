@@ -71,11 +71,13 @@ def render_chats(turns: DataFrame) -> DataFrame:
     """(conv_id, n_turns, copies, chat) for every maximal conversation.
 
     A null role renders as ``user`` and a null text as an empty one; chat
-    markers inside a text lose their bars, so they cannot open or close a
-    turn.  An empty table gives no rows."""
+    markers inside a role or text lose their bars, so they cannot open or close
+    a turn.  Turns without a ``conv_id`` belong to no conversation and are left
+    out.  An empty table gives no rows."""
+    turns = turns.where("conv_id is not null")
     kept = maximal_conversations(turns)
-    text = F.regexp_replace(F.coalesce("text", F.lit("")), r"<\|(im_start|im_end)\|>", "<$1>")
-    role = F.coalesce("role", F.lit("user"))
+    harmless = lambda column, missing: F.regexp_replace(F.coalesce(column, F.lit(missing)), r"<\|(im_start|im_end)\|>", "<$1>")
+    role, text = harmless("role", "user"), harmless("text", "")
     turn = F.struct("turn", "role", "text", F.concat(F.lit(OPEN), role, F.lit("\n"), text, F.lit(CLOSE)).alias("line"))
     chats = (
         turns.select("conv_id", "turn", "role", "text").distinct().join(kept.select("conv_id"), "conv_id", "left_semi")
