@@ -87,22 +87,22 @@ class Block:
 
 
 def usable(vectors: DataFrame) -> DataFrame:
-    """Rows with a vector of the usual length that is finite and not zero, in double precision."""
+    """(vec_id, v): rows with a vector that is finite and not zero, in double precision."""
     wide = vectors.where("vec_id is not null and embedding is not null").select(
         "vec_id", F.col("embedding").cast("array<double>").alias("v"))
-    whole = wide.where(
+    return wide.where(
         F.forall("v", lambda x: F.coalesce(~F.isnan(x) & (F.abs(x) < float("inf")), F.lit(False))) & F.exists("v", lambda x: x != 0))
-    usual = whole.agg(F.mode(F.size("v"), True)).first()[0]
-    return whole.where(F.size("v") == (usual or 0))
 
 
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     """(query_id, rank, vec_id, score): up to ``k`` rows with the largest inner products.
 
     Both tables have (vec_id, embedding).  Vectors that are null, zero, not
-    finite or of an unusual length take no part.  A query never finds rows
-    with its own id; ties go to the smaller id."""
-    rows, asked = usable(vectors), usable(queries)
+    finite take no part, nor do those of another length than most of
+    ``vectors``.  A query never finds rows with its own id; ties go to the
+    smaller id."""
+    usual = usable(vectors).agg(F.mode(F.size("v"), True)).first()[0] or 0
+    rows, asked = (usable(table).where(F.size("v") == usual) for table in (vectors, queries))
     squares = F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x)
     count, longest = rows.agg(F.count(F.lit(1)), F.max(squares)).first()
     blocks, parts = -(-count // BLOCK) or 1, -(-asked.count() // QUERIES) or 1
