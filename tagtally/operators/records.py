@@ -32,6 +32,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagtally.sources.tables import save, tasks_for
+
 # 8 MiB of file per chunk and 4096 chunks (32 GiB of file) per block.
 CHUNK_BYTES = 8 << 20
 BLOCK_CHUNKS = 4096
@@ -81,14 +83,16 @@ def _open_at_chunk(chunks: DataFrame, block_chunks: int) -> DataFrame:
 
 
 def with_enclosing_record(lines: DataFrame, types: Sequence[str], start: str = "start",
-                          chunk_bytes: int = CHUNK_BYTES, block_chunks: int = BLOCK_CHUNKS) -> DataFrame:
+                          chunk_bytes: int = CHUNK_BYTES, block_chunks: int = BLOCK_CHUNKS,
+                          tasks: int | None = None) -> DataFrame:
     """Add ``record_offset`` and ``record_type``: the byte offset and type of
     the last start line at or before each line in its file.
 
     ``lines`` holds ``path``, ``byte_offset``, ``start`` (one of ``types``
     that the line starts, or null) and any columns computed from the line
     alone; identical rows (re-ingested copies) are kept once.  Lines before
-    the first record of a file get nulls."""
+    the first record of a file get nulls.  The lines are dealt to ``tasks``
+    tasks, if given, else to as many as the session's settings say."""
     types = list(dict.fromkeys(types))
     if not types:
         return lines.distinct().select(*lines.columns, F.lit(None).cast("bigint").alias("record_offset"),
@@ -98,7 +102,7 @@ def with_enclosing_record(lines: DataFrame, types: Sequence[str], start: str = "
     mark = F.col("byte_offset") * len(types) + F.array_position(names, F.col(start)) - 1
     chunk = F.floor(F.col("byte_offset") / F.lit(chunk_bytes)).cast("bigint")
     in_chunk = (
-        lines.withColumn("_chunk", chunk).repartition("path", "_chunk").distinct()
+        lines.withColumn("_chunk", chunk).repartition(*([tasks] if tasks else []), "path", "_chunk").distinct()
         .withColumn("_mark", mark).withColumn("_own", _running_max("_mark", "byte_offset", "path", "_chunk"))
     )
     open_at_chunk = _open_at_chunk(lines.groupBy("path", chunk.alias("_chunk")).agg(F.max(mark).alias("_last")), block_chunks)
@@ -122,29 +126,41 @@ def record_texts(lines: DataFrame, types: Sequence[str], tags: Sequence[str],
     and ``piece`` counts the record tags before it on its line) and ``text``, the
     record's lines that hold one of ``tags``, joined by line ends.
 
-    Lines are cut before each record tag.  A piece belongs to the last record
-    tag at or before it, found in bounded chunks as for enclosing records."""
+    Lines are cut before each record tag.  A first reading finds the record tags
+    at the borders of each chunk, one row per chunk.  What stands before the
+    first tag of a chunk then joins the chunk of the tag before it, so every
+    record lies in one chunk and all lines are shuffled once, in tasks of about
+    ``TASK_ROWS`` lines however large the dump is."""
     names = "|".join(re.escape(t) for t in dict.fromkeys(types))
     if not names:
         names = r"(?!)"  # matches nothing
     head = rf"<(?:{names})(?:\s[^>]*)?>"
     tag = rf"{head}|</(?:{names})>"
-    wanted = lines.where(F.col("line").rlike(rf"{tag}|<(?:{'|'.join(tags)})[\s>]"))
-    chunk = F.floor(F.col("byte_offset") / F.lit(chunk_bytes)).cast("bigint")
-    pieces = (
-        wanted.select("path", "byte_offset", "modified_at", "line", chunk.alias("_chunk"))
-        .repartition("path", "_chunk").distinct()
-        .select("path", "_chunk", "byte_offset", "modified_at", F.posexplode(F.split("line", f"(?={tag})")).alias("piece", "text"))
-    )
-    mark = F.when(F.col("text").rlike(rf"\A(?:{tag})"), F.struct(
-        "byte_offset", "piece", F.regexp_substr("text", F.lit(rf"\A{head}")).alias("head"), "modified_at"))
-    so_far = Window.partitionBy("path", "_chunk").orderBy("byte_offset", "piece").rowsBetween(Window.unboundedPreceding, 0)
-    in_chunk = pieces.withColumn("_own", F.max(mark).over(so_far))
-    open_at_chunk = _open_at_chunk(in_chunk.groupBy("path", "_chunk").agg(F.max("_own").alias("_last")), block_chunks)
-    placed = in_chunk.join(open_at_chunk, ["path", "_chunk"], "left").withColumn("record", F.coalesce("_own", "_open"))
-    parts = F.sort_array(F.collect_list(F.struct("byte_offset", "piece", "text")))
-    return placed.where("record.head is not null").groupBy("path", "record").agg(parts.alias("parts")).select(
-        "path", "record", F.array_join("parts.text", "\n").alias("text"))
+    wanted = lines.where(F.col("line").rlike(rf"<(?:/?(?:{names})|{'|'.join(tags)})[\s>]")).withColumn(
+        "_chunk", F.floor(F.col("byte_offset") / F.lit(chunk_bytes)).cast("bigint"))
+    tag_offset = F.when(F.col("line").rlike(tag), F.col("byte_offset"))
+    chunks = save(wanted.groupBy("path", "_chunk").agg(
+        F.min(tag_offset).alias("_first"), F.max(tag_offset).alias("_last"), F.count(F.lit(1)).alias("_lines")), "chunks")
+    tasks = tasks_for(lines.sparkSession, chunks.agg(F.sum("_lines")).first()[0] or 0)
+    pieces = wanted.select(
+        "path", "byte_offset", "modified_at", "_chunk", F.posexplode(F.split("line", f"(?={tag})")).alias("piece", "text"))
+    opens = F.col("text").rlike(rf"\A(?:{tag})")
+    borders = chunks.select("path", "_chunk", "_first").join(
+        _open_at_chunk(chunks.select("path", "_chunk", "_last"), block_chunks), ["path", "_chunk"])
+    in_own = (F.col("byte_offset") > F.col("_first")) | ((F.col("byte_offset") == F.col("_first")) & opens)
+    home = F.when(in_own, F.col("_chunk")).otherwise(F.floor(F.col("_open") / F.lit(chunk_bytes)).cast("bigint"))
+    placed = pieces.join(F.broadcast(borders), ["path", "_chunk"]).withColumn("_home", home).where("_home is not null").select(
+        "path", "_home", "byte_offset", "piece", "text", "modified_at").repartition(tasks, "path", "_home")
+    # copies of a tag have the same mark, so they start one record
+    mark = F.when(opens, F.struct("byte_offset", "piece", F.col("text").rlike(rf"\A{head}").alias("starts")))
+    so_far = Window.partitionBy("path", "_home").orderBy("byte_offset", "piece").rowsBetween(Window.unboundedPreceding, 0)
+    found = placed.withColumn("_tag", F.max(mark).over(so_far)).where("_tag.starts").groupBy("path", "_home", "_tag").agg(
+        F.sort_array(F.collect_set(F.struct("byte_offset", "piece", "text"))).alias("parts"),
+        F.max(F.when(F.col("byte_offset") == F.col("_tag.byte_offset"), F.col("modified_at"))).alias("modified_at"))
+    start_tag = F.regexp_substr(F.col("parts")[0]["text"], F.lit(rf"\A{head}"))
+    return found.select(
+        "path", F.struct("_tag.byte_offset", "_tag.piece", start_tag.alias("head"), "modified_at").alias("record"),
+        F.array_join("parts.text", "\n").alias("text"))
 
 
 def attribute(head: Column | str, name: str) -> Column:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tagtally.session import new_work_dir
 from tagtally.sources import fs
 
+TASK_ROWS = 250_000  # dump lines that one task sorts or groups
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -34,6 +35,14 @@ def pub_types(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "pub_types")
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """The number of tasks for a shuffle of ``rows`` rows that are sorted or grouped.
+
+    A task gets about ``TASK_ROWS`` rows, so its memory stays the same for
+    tables of any size; small tables still use every core."""
+    return max(spark.sparkContext.defaultParallelism, -(-rows // TASK_ROWS))
+
+
 def save(df: DataFrame, label: str = "saved") -> DataFrame:
     """Write ``df`` once as a Parquet table in a new folder of the shared
     checkpoint folder and return the table read back.

@@ -9,7 +9,9 @@ import pytest
 from conftest import sorted_rows
 from pyspark.sql import functions as F
 
-from tagtally.operators.records import record_start, with_enclosing_record
+from tagtally.operators.records import record_start, record_texts, with_enclosing_record
+from tagtally.sources import tables
+from tagtally.sources.landing import landed_lines
 
 TYPES = ["article", "inproceedings", "www", "mastersthesis", "masterthesis"]
 
@@ -166,3 +168,15 @@ def test_lines_are_shuffled_once(spark):
     plan = with_enclosing_record(events, TYPES)._jdf.queryExecution().executedPlan().toString()
     whole = [x for x in plan.split("\n") if "Exchange hashpartitioning(path" in x and "REPARTITION" in x]
     assert len(whole) == 1
+
+
+def test_whole_records_are_read_with_one_shuffle_of_their_lines(spark):
+    rows = spark.createDataFrame([(p, o, None, t) for p, o, t in _files(1)], "path STRING, byte_offset BIGINT, modified_at TIMESTAMP, line STRING")
+    plan = record_texts(rows, TYPES, ["author"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY_NUM") == 1 and plan.count("Generate posexplode") == 1
+
+
+def test_more_lines_take_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(tables, "TASK_ROWS", 5)
+    rows = spark.createDataFrame([("f", i, "x") for i in range(200)], "path STRING, byte_offset BIGINT, line STRING")
+    assert landed_lines(rows).rdd.getNumPartitions() == 40
