@@ -57,6 +57,11 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return visible_lines(tables.bib_lines(spark, folder))
 
 
+def _tasks(spark: SparkSession, folder: str) -> int:
+    """The tasks for a shuffle of all dump lines; counting a stored table reads no lines."""
+    return tables.tasks_for(spark, tables.bib_lines(spark, folder).count())
+
+
 def _count_lines(spark: SparkSession, folder: str) -> DataFrame:
     return tables.count_lines(spark, folder).select("path", "byte_offset", "line")
 
@@ -739,7 +744,7 @@ def record_lines(spark: SparkSession, folder: str) -> DataFrame:
         record_start("line", types).alias("start"),
         F.when(tagged, checked_first_element_value("line", "author")).alias("author"),
     ).where(F.col("start").isNotNull() | F.col("author").isNotNull())
-    return with_enclosing_record(events, types)
+    return with_enclosing_record(events, types, tasks=_tasks(spark, folder))
 
 
 def record_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -757,7 +762,7 @@ def record_summary(spark: SparkSession, folder: str) -> DataFrame:
         record_start("line", types).alias("start"),
         F.when(tagged, checked_first_element_value("line", "author")).alias("author"),
     )
-    inside = with_enclosing_record(events, types).where(F.col("record_offset").isNotNull())
+    inside = with_enclosing_record(events, types, tasks=_tasks(spark, folder)).where(F.col("record_offset").isNotNull())
     return inside.groupBy("record_type").agg(
         F.count("start").alias("records"),
         F.count("author").alias("author_lines"),
@@ -787,7 +792,7 @@ def author_active_years(spark: SparkSession, folder: str) -> DataFrame:
         F.when(tagged, checked_first_element_value("line", "author")).alias("author"),
         F.when(year.rlike(YEAR_PATTERN), year.try_cast("int")).alias("year"),
     ).where(F.col("start").isNotNull() | F.col("author").isNotNull() | F.col("year").isNotNull())
-    inside = with_enclosing_record(events, types).where(F.col("record_offset").isNotNull())
+    inside = with_enclosing_record(events, types, tasks=_tasks(spark, folder)).where(F.col("record_offset").isNotNull())
     record = ["path", "record_offset"]
     years = inside.where(F.col("year").isNotNull()).groupBy(*record).agg(F.min("year").alias("year"))
     authors = inside.where(F.col("author").isNotNull()).select(*record, "author")
