@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtally.functions.text import is_hidden_file, strip_leading_bom
+from tagtally.sources.tables import tasks_for
 
 LINE_KEY = ["path", "byte_offset"]
 LINE_SCHEMA = "path STRING, byte_offset BIGINT, modified_at TIMESTAMP, line STRING"
@@ -41,7 +42,7 @@ def without_bom(df: DataFrame) -> DataFrame:
     return df.withColumn("line", strip_leading_bom("line", "byte_offset"))
 
 
-def drop_copies(df: DataFrame) -> DataFrame:
+def drop_copies(df: DataFrame, tasks: int | None = None) -> DataFrame:
     """One row per landed line and derived value.
 
     ``df`` holds the line key (path, byte_offset) and columns computed from
@@ -54,17 +55,22 @@ def drop_copies(df: DataFrame) -> DataFrame:
     (``dropDuplicates``) would need a sort of every row.  A line that gives
     several rows (several record types or closing tags) keeps them all.
 
+    With ``tasks`` the rows are first dealt to so many tasks by line.  This
+    suits rows that hold nearly the whole table: the task that reads a file
+    then groups nothing, and memory does not grow with the files.
+
     Input read straight from files has no byte offsets and no copies, and is
     returned as it is."""
     if not set(LINE_KEY) <= set(df.columns):
         return df
-    return df.distinct()
+    return (df.repartition(tasks, *LINE_KEY) if tasks else df).distinct()
 
 
 def landed_lines(raw: DataFrame, columns=("path", "byte_offset", "line")) -> DataFrame:
     """Every landed line once, as ``columns``, with the opening byte-order
     mark of a file removed."""
-    return drop_copies(without_bom(visible_lines(raw)).select(*columns))
+    tasks = tasks_for(raw.sparkSession, raw.count()) if "byte_offset" in columns else None
+    return drop_copies(without_bom(visible_lines(raw)).select(*columns), tasks)
 
 
 def read_dump_files(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
