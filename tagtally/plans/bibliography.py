@@ -477,7 +477,7 @@ TOP_EDITORS_SQL = top_elements_sql("editor")
 
 def end_tag_census(spark: SparkSession, folder: str) -> DataFrame:
     """(tag, n): every distinct closing-tag text and the lines holding it."""
-    mentions = drop_copies(closing_tag_mentions(_lines(spark, folder)))
+    mentions = drop_copies(closing_tag_mentions(_lines(spark, folder)), _tasks(spark, folder))
     return count_by_key(mentions, "tag")
 
 
