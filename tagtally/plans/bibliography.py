@@ -669,15 +669,17 @@ def input_file_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per landed file: lines, copies, lost lines, BOM and whether readers
     skip it.
 
-    Rows are first folded per (path, byte_offset), which spreads evenly even
+    Rows are first dealt and folded per (path, byte_offset), which spreads evenly even
     when one file holds a large share of all lines; the per-file totals are
     then partial aggregates, so a huge file never lands in one task."""
-    raw = tables.bib_lines(spark, folder)
-    per_line = raw.groupBy("path", "byte_offset").agg(
+    marked = tables.bib_lines(spark, folder).select(
+        "path", "byte_offset", "modified_at", F.col("line").isNull().cast("int").alias("null_line"),
+        ((F.col("byte_offset") == 0) & F.col("line").startswith(BOM)).cast("int").alias("bom"))
+    per_line = marked.repartition(_tasks(spark, folder), "path", "byte_offset").groupBy("path", "byte_offset").agg(
         F.max("modified_at").alias("modified_at"),
         F.count(F.lit(1)).alias("rows"),
-        F.max(F.col("line").isNull().cast("int")).alias("null_line"),
-        F.max(((F.col("byte_offset") == 0) & F.col("line").startswith(BOM)).cast("int")).alias("bom"),
+        F.max("null_line").alias("null_line"),
+        F.max("bom").alias("bom"),
     )
     return per_line.groupBy("path").agg(
         F.max("modified_at").alias("modified_at"),
