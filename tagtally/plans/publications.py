@@ -10,7 +10,7 @@ take no part in the reports on authors.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagtally.functions.markup import WHITE_SPACE, WORD, decode_entities, element_values, plain_text, without_markup
@@ -100,14 +100,15 @@ def author_disambiguation(spark: SparkSession, folder: str) -> DataFrame:
     # numbered by author and key: the smallest number of a person has the smallest key
     numbered = work.put("numbered", number_in_order(
         key_authors(spark, folder), [F.col("member"), F.col("key")], "id"))
-    pairs = work.put("pairs", pairs_in_groups(numbered.select("key", F.struct("member", "id").alias("member"))).select(
-        F.col("a.member").alias("one"), F.col("b.member").alias("two"), F.col("a.id").alias("id_one"), F.col("b.id").alias("id_two")))
-    first = pairs.groupBy("one", "two").agg(
-        F.min("id_one").alias("first_one"), F.min("id_two").alias("first_two"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = pairs.join(first, ["one", "two"])
-    links = shared.selectExpr("id_one as a", "first_one as b").union(shared.selectExpr("id_two as a", "first_two as b")).where("a <> b")
+    # an author's smallest number stands for the name, so that the many pairs are short rows
+    first_ids = numbered.groupBy("member").agg(F.min("id").alias("author"))
+    members = work.put("members", numbered.join(first_ids, "member").select("key", F.struct("author", "id").alias("member")))
+    pairs = pairs_in_groups(members).select(*(F.col(f"{x}.{c}").alias(f"{c}_{x}") for x in "ab" for c in ("author", "id")))
+    both = Window.partitionBy("author_a", "author_b")
+    first = pairs.select("id_a", "id_b", F.min("id_a").over(both).alias("first_a"), F.min("id_b").over(both).alias("first_b"))
+    links = first.selectExpr("explode(array(struct(id_a as a, first_a as b), struct(id_b as a, first_b as b))) as link").select("link.*").where("a <> b")
     persons = connected_components(links).select(F.col("node").alias("id"), "component")
-    work.drop("pairs")
+    work.drop("members")
     first_keys = numbered.select(F.col("id").alias("component"), F.col("key").alias("person"))
     return numbered.join(persons.join(first_keys, "component"), "id", "left").select(
         F.col("member").alias("author"), "key", F.coalesce("person", "key").alias("person"))
