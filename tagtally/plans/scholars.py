@@ -24,12 +24,15 @@ HOME_PAGE = "www"  # the record type of authors' home pages
 def topic_experts(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """(word, rank, author, n): the ``k`` authors with the most publications whose title has a word.
 
-    Ties go to the smaller name.  The ranking keeps ``k`` rows a word in each
+    Ties go to the smaller name.  Words and authors are paired within each
+    publication, so only their pairs move, not every publication of a pair.  The ranking keeps ``k`` rows a word in each
     task before the shuffle, so a word of every title is no burden."""
     titled = publication_records(spark, folder, "author", "title").select(
         "key", title_words().alias("words"), author_names().alias("authors"))
-    uses = titled.select("key", "authors", F.explode("words").alias("word")).select("word", F.explode("authors").alias("author"), "key")
-    counts = uses.distinct().groupBy("word", "author").agg(F.count(F.lit(1)).alias("n"))
+    records = titled.where("size(words) > 0 and size(authors) > 0").groupBy("key").agg(F.collect_set(F.struct("words", "authors")).alias("records"))
+    pairs = F.flatten(F.transform("records", lambda r: F.flatten(F.transform(
+        r["words"], lambda w: F.transform(r["authors"], lambda a: F.struct(w.alias("word"), a.alias("author")))))))
+    counts = records.select(F.explode(F.array_distinct(pairs)).alias("use")).groupBy("use.word", "use.author").agg(F.count(F.lit(1)).alias("n"))
     best = Window.partitionBy("word").orderBy(F.desc("n"), "author")
     return counts.select("word", F.row_number().over(best).alias("rank"), "author", "n").where(F.col("rank") <= k)
 
