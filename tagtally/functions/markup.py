@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from html.entities import name2codepoint
 
 from pyspark.sql import Column
@@ -12,6 +13,11 @@ WORD = r"[\p{L}\p{Nd}]+"
 ENTITY = r"&(?:#0*[0-9]{1,7}|#[xX]0*[0-9A-Fa-f]{1,6}|[A-Za-z][A-Za-z0-9]*);"
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """What ``use`` makes of a value that is computed once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def element_values(text: Column, tag: str) -> Column:
     """The values of all ``tag`` elements of a text, in order and verbatim.
 
@@ -43,9 +49,12 @@ def decode_entities(text: Column) -> Column:
             name.startswith("#"), name.substr(F.lit(2), F.length(name)))
         return F.coalesce(_character(code.cast("bigint")), F.element_at(named, name), entity)
 
-    found = F.transform(F.regexp_extract_all(text, F.lit(ENTITY), 0), decoded)
-    pieces = F.zip_with(F.split(text, ENTITY), found, lambda piece, entity: F.concat(piece, F.coalesce(entity, F.lit(""))))
-    return F.when(text.contains("&"), F.array_join(pieces, "")).otherwise(text)
+    def whole(text: Column) -> Column:
+        found = F.transform(F.regexp_extract_all(text, F.lit(ENTITY), 0), decoded)
+        pieces = F.zip_with(F.split(text, ENTITY), found, lambda piece, entity: F.concat(piece, F.coalesce(entity, F.lit(""))))
+        return F.when(text.contains("&"), F.array_join(pieces, "")).otherwise(text)
+
+    return once(text, whole)
 
 
 def plain_text(text: Column) -> Column:

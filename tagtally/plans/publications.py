@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tagtally.functions.markup import WHITE_SPACE, WORD, decode_entities, element_values, plain_text, without_markup
+from tagtally.functions.markup import WHITE_SPACE, WORD, decode_entities, element_values, once, plain_text, without_markup
 from tagtally.operators.aggregate import count_by_key
 from tagtally.operators.graph import connected_components, pairs_in_groups, steps_from
 from tagtally.operators.ranking import number_in_order
@@ -130,13 +130,14 @@ def duplicate_publications(spark: SparkSession, folder: str) -> DataFrame:
 
     Records are equal if the letters and digits of their titles, their years
     and their sets of authors agree, without markup, entities and case.
-    Records without authors or title text are not compared."""
+    Records without authors or title text are not compared.  The fingerprints are
+    saved, so that no filter or join takes the texts of a record apart again."""
     title = F.lower(F.regexp_replace(plain_text(first_value("title")), r"[^\p{L}\p{Nd}]+", ""))
-    authors = F.array_sort(F.array_distinct(F.array_remove(F.transform(author_names(), plain_text), "")))
-    compared = publication_records(spark, folder, "author", "title", "year").select(
-        "key", title.alias("title"), plain_text(first_value("year")).alias("year"), authors.alias("authors"),
-    ).where("title <> '' and size(authors) > 0")
-    prints = compared.select("key", F.sha2(F.to_json(F.struct("title", "year", "authors")), 256).alias("same")).distinct()
+    authors = F.sort_array(F.array_distinct(F.array_remove(F.transform(author_names(), plain_text), "")))
+    record = F.struct(title.alias("title"), plain_text(first_value("year")).alias("year"), authors.alias("authors"))
+    same = once(record, lambda r: F.when((r["title"] != "") & (F.size(r["authors"]) > 0), F.sha2(F.to_json(r), 256)))
+    records = publication_records(spark, folder, "author", "title", "year")
+    prints = tables.save(records.select("key", same.alias("same")), "prints").where("same is not null").distinct()
     first = prints.groupBy("same").agg(F.min("key").alias("duplicate_of"), F.count(F.lit(1)).alias("n")).where("n > 1")
     return prints.join(first, "same").where("key <> duplicate_of").select("key", "duplicate_of").distinct()
 

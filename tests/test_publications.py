@@ -294,6 +294,17 @@ def test_entities_and_markup(spark):
     assert df.where(decode_entities(F.col("t")) == "").count() == 1
 
 
+def test_a_text_is_worked_out_once_for_its_entities(spark):
+    texts = spark.createDataFrame([("a &amp; b",), ("c",), (None,)], "text string").select(decode_entities(F.reverse(F.reverse("text"))).alias("text"))
+    assert sorted_rows(texts.where("text is not null")) == [("a & b",), ("c",)]
+    assert texts._jdf.queryExecution().optimizedPlan().toString().count("reverse(reverse(") == 1
+
+
+def test_duplicates_are_joined_without_taking_records_apart_again(spark, dump):
+    plan = pubs.duplicate_publications(spark, dump[0])._jdf.queryExecution().optimizedPlan().toString()
+    assert "same" in plan and "regexp" not in plan
+
+
 def test_large_groups_give_every_pair_once(spark):
     sizes = {"one": 1, "two": 2, "many": 1000}
     members = spark.createDataFrame([(k, i) for k, n in sizes.items() for i in range(n)], "key string, member long")
