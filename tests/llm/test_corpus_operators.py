@@ -123,7 +123,9 @@ def test_copies_without_an_id_do_not_hide_the_others(spark):
 
 def test_links_found_in_blocks_connect_the_same_groups(docs):
     groups = docs.where(F.length("text") > 20).select(F.col("doc_id").alias("node"), F.lit(0).cast("long").alias("component"))
-    whole, cut = (near_copies.connected_components(near_copies.confirmed_links(docs, groups, 85, size)) for size in (500, 6))
+    classes = near_copies.sketch_documents(docs, near_copies.BANDS, near_copies.ROWS).where("n_shingles > 0")
+    whole, cut = (near_copies.connected_components(
+        near_copies.confirmed_links(docs, near_copies.meetings(classes, groups, size), 85)) for size in (500, 6))
     assert rows_of(whole, "node", "component") == rows_of(cut, "node", "component")
 
 
