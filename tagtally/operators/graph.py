@@ -1,11 +1,13 @@
 """Graphs given as tables: pairs within groups, connected components, distances, influence.
 
 Every round of an iterative operator writes its result to the shared folder
-and removes the one before it.  Only single counts come to the driver.
+and removes the one before it; only influence keeps its rounds on the
+executors' disks.  Only single figures come to the driver.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -96,28 +98,54 @@ def link_scores(members: DataFrame, base: float = BASE_SCORE, precision: float =
     What a key's members hand out is added up by key, so links are never
     listed and a round's work grows with the rows of ``members``.
 
-    Rounds are combined by Chebyshev's rule, which needs about a third of the
-    plain rounds.  If no score differs from its successor by more than e times
-    the member's links, none is further than e / ``base`` times its links from
-    the exact score; the rounds end when that is precise enough."""
-    tables = WorkTables(members.sparkSession)
+    Members and keys are numbered, and both orders of their table and the
+    scores stay where they are between rounds, so a round moves a number and a
+    part for each row and not the table itself.  Seven digits of a part are
+    plenty for the precision, and short numbers pack better.
+
+    Scores start in proportion to the links, and rounds are combined by
+    Chebyshev's rule, which needs about a third of the plain rounds.  Let no
+    member have more than m times as many links as its score.  If no score
+    differs from its successor by more than e * (1 + links / m), none is
+    further than 2 * e / ``base`` of itself from the exact score; the rounds
+    end when that is precise enough."""
+    spark = members.sparkSession
+    tables, tasks = WorkTables(spark), int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def kept(df: DataFrame, by: str) -> DataFrame:
+        return df.repartition(tasks, by).sortWithinPartitions(by).localCheckpoint(storageLevel=StorageLevel.DISK_ONLY)
+
+    number = F.monotonically_increasing_id()
     sizes = members.groupBy("key").agg((F.count(F.lit(1)) - 1).alias("others")).where("others > 0")
-    linked = tables.put("linked", members.join(sizes, "key").select("key", "member", "others"))
-    scores = linked.groupBy("member").agg(
-        F.count(F.lit(1)).alias("keys"), F.sum("others").alias("links")).withColumns({"score": F.lit(1.0), "before": F.lit(0.0)})
-    weight, rounds = 1.0, 0
-    while True:
-        part = F.col("score") / F.col("links")
-        handed = linked.join(scores.select("member", part.alias("part")), "member").groupBy("key").agg(F.sum("part").alias("total"))
-        got = linked.join(handed, "key").groupBy("member").agg(F.sum("total").alias("total"))
-        follows = base + (1 - base) * (F.col("total") - F.col("keys") * part)  # without the member's own parts
-        after = tables.put("scores", scores.join(got, "member").withColumn("next", follows).select(
-            "member", "keys", "links", "next", F.abs(F.col("next") - F.col("score")).alias("change"),
-            (weight * (F.col("next") - F.col("before")) + F.col("before")).alias("combined"), F.col("score").alias("before")))
-        change, most = after.agg(F.max(F.col("change") / F.col("links")), F.max(F.col("links") / F.greatest("next", F.lit(base)))).first()
-        if change is None or change / base * most <= precision / 2:
-            tables.drop("linked")
-            return after.select("member", F.col("next").alias("score"))
-        scores = after.select("member", "keys", "links", F.col("combined").alias("score"), "before")
-        rounds += 1
-        weight = 1 / (1 - (1 - base) ** 2 * (weight / 4 if rounds > 1 else 1 / 2))
+    keys = tables.put("keys", sizes.withColumn("key_id", number))
+    names = tables.put("names", members.select("member").distinct().withColumn("id", number))
+    linked = tables.put("linked", members.join(keys, "key").join(names, "member").select("key_id", "id", "others"))
+    links = linked.groupBy("id").agg(F.count(F.lit(1)).alias("keys"), F.sum("others").alias("links"))
+    mean = F.lit(links.agg(F.avg("links")).first()[0])
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # an adaptive plan forgets how its rows are dealt
+    try:
+        by_member, by_key = kept(linked.select("id", "key_id"), "id"), kept(linked.select("key_id", "id"), "key_id")
+        scores = kept(links.withColumns({"score": base + (1 - base) * F.col("links") / mean, "before": F.lit(0.0)}), "id")
+        weight, rounds = 1.0, 0
+        while True:
+            part = F.col("score") / F.col("links")
+            handed = by_member.join(scores.select("id", part.cast("float").alias("part")), "id").groupBy("key_id").agg(F.sum("part").alias("total"))
+            handed = handed.withColumn("total", F.col("total").cast("float"))
+            got = by_key.join(handed, "key_id").groupBy("id").agg(F.sum("total").alias("total"))
+            follows = base + (1 - base) * (F.col("total") - F.col("keys") * part)  # without the member's own parts
+            after = scores.join(got, "id").withColumn("next", follows).select(
+                "id", "keys", "links", "next", F.abs(F.col("next") - F.col("score")).alias("change"),
+                (weight * (F.col("next") - F.col("before")) + F.col("before")).alias("combined"), F.col("score").alias("before"),
+            ).localCheckpoint(storageLevel=StorageLevel.DISK_ONLY)
+            most = after.agg(F.max(F.col("links") / F.greatest("next", F.lit(base)))).first()[0]
+            change = after.agg(F.max(F.col("change") / (1 + F.col("links") / F.lit(most)))).first()[0]
+            if change is None or 2 * change / base <= 0.9 * precision:
+                found = tables.put("scores", names.join(after, "id").select("member", F.col("next").alias("score")))
+                tables.drop("keys", "names", "linked")
+                return found
+            scores = after.select("id", "keys", "links", F.col("combined").alias("score"), "before")
+            rounds += 1
+            weight = 1 / (1 - (1 - base) ** 2 * (weight / 4 if rounds > 1 else 1 / 2))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
