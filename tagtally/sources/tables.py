@@ -19,7 +19,26 @@ from tagtally.sources import fs
 
 TASK_ROWS = 250_000  # dump lines that one task sorts or groups
 
+# What one task reads at most, of files and of shuffled rows, and Spark's own defaults for it.
+TASK_BYTES = {
+    "spark.sql.files.maxPartitionBytes": ("32m", "134217728b"),
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": ("16m", "67108864b"),
+}
+
+
+def bound_tasks(spark: SparkSession) -> None:
+    """Give tasks at most a quarter of the data that Spark gives them, unless the session chose a size.
+
+    The dump is compressed tenfold and more, and a task that sorts or groups
+    holds its rows unpacked, so Spark's own sizes come to gigabytes a task on
+    large tables.  Smaller tasks do the same work in more pieces."""
+    for setting, (size, default) in TASK_BYTES.items():
+        if spark.conf.get(setting) == default:
+            spark.conf.set(setting, size)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    bound_tasks(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
