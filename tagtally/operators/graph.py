@@ -40,6 +40,19 @@ def pairs_in_groups(members: DataFrame, block: int = BLOCK) -> DataFrame:
     )
 
 
+def pairs_in_lists(lists: DataFrame, block: int = BLOCK) -> DataFrame:
+    """(key, a, b) for every two different members of a list, ``a`` below ``b``.
+
+    ``lists`` holds rows (key, members), each key once and its members distinct.
+    The members of a list lie together already, so they are paired where they
+    are; only lists of more than ``block`` members are spread over many tasks."""
+    size = F.size("members")
+    first = lists.where(size.between(2, block)).select("key", F.sort_array("members").alias("members")).select(
+        "key", "members", F.posexplode("members").alias("place", "a"))
+    near = first.select("key", "a", F.explode(F.slice("members", F.col("place") + 2, F.lit(block))).alias("b"))
+    return near.union(pairs_in_groups(lists.where(size > block).select("key", F.explode("members").alias("member")), block))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links`` (a, b); a component is its smallest node.
 

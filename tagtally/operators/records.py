@@ -135,14 +135,14 @@ def record_texts(lines: DataFrame, types: Sequence[str], tags: Sequence[str],
     if not names:
         names = r"(?!)"  # matches nothing
     head = rf"<(?:{names})(?:\s[^>]*)?>"
-    tag = rf"{head}|</(?:{names})>"
-    wanted = lines.where(F.col("line").rlike(rf"<(?:/?(?:{names})|{'|'.join(tags)})[\s>]")).withColumn(
-        "_chunk", F.floor(F.col("byte_offset") / F.lit(chunk_bytes)).cast("bigint"))
+    tag = rf"<(?:(?:{names})(?:\s[^>]*)?|/(?:{names}))>"
+    lines = lines.where("line is not null").withColumn("_chunk", F.floor(F.col("byte_offset") / F.lit(chunk_bytes)).cast("bigint"))
     has_tag = F.col("line").rlike(tag)
     tag_offset = F.when(has_tag, F.col("byte_offset"))
-    chunks = save(wanted.groupBy("path", "_chunk").agg(
+    chunks = save(lines.groupBy("path", "_chunk").agg(
         F.min(tag_offset).alias("_first"), F.max(tag_offset).alias("_last"), F.count(F.lit(1)).alias("_lines")), "chunks")
     tasks = tasks_for(lines.sparkSession, chunks.agg(F.sum("_lines")).first()[0] or 0)
+    wanted = lines.where(F.col("line").rlike(rf"<(?:/?(?:{names})|{'|'.join(tags)})[\s>]"))
     # few lines hold a record tag, and looking for one costs less than a split
     cut = F.when(has_tag, F.split("line", f"(?={tag})")).otherwise(F.array("line"))
     pieces = wanted.select("path", "byte_offset", "modified_at", "_chunk", F.posexplode(cut).alias("piece", "text"))

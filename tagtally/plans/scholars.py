@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tagtally.functions.markup import element_values
 from tagtally.operators.aggregate import count_by_key
-from tagtally.operators.graph import BASE_SCORE, link_scores, pairs_in_groups
+from tagtally.operators.graph import BASE_SCORE, link_scores, pairs_in_groups, pairs_in_lists
 from tagtally.plans.publications import (
     PUBLICATION_RECORDS_SQL, YEAR, author_names, first_value, key_authors, publication_records, title_words,
 )
@@ -51,21 +51,24 @@ def author_profiles(spark: SparkSession, folder: str) -> DataFrame:
         author_names().alias("authors"), years.alias("years"), element_values(text, "url").alias("urls"),
         F.array_remove(F.concat(element_values(text, "journal"), element_values(text, "booktitle")), "").alias("venues"),
     ), "records")
-    named = records.withColumn("author", F.explode("authors"))
-    papers = named.where("not home")
-    people = named.groupBy("author").agg(
-        F.min(F.when(~F.col("home"), F.array_min("years"))).alias("first_year"),
-        F.max(F.when(~F.col("home"), F.array_max("years"))).alias("last_year"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_set(F.when(F.col("home"), F.col("urls")))))).alias("home_pages"))
-    published = count_by_key(papers.select("author", "key").distinct(), "author").withColumnRenamed("n", "publications")
-    at_venue = papers.select("author", F.explode("venues").alias("venue"), "key").distinct().groupBy("author", "venue").agg(
-        F.count(F.lit(1)).alias("n"))
-    main = at_venue.groupBy("author").agg(F.min(F.struct(-F.col("n"), "venue")).getField("venue").alias("main_venue"))
-    pairs = pairs_in_groups(papers.select(F.col("id").alias("key"), F.col("author").alias("member"))).select("a", "b").distinct()
+    papers = records.where("not home")
+    # one use for the publication itself, without a venue, and one for each of its venues
+    uses = papers.select(
+        "key", F.array_min("years").alias("first_year"), F.array_max("years").alias("last_year"), F.explode("authors").alias("author"),
+        F.concat(F.array(F.lit(None).cast("string")), "venues").alias("venues")).withColumn("venue", F.explode("venues"))
+    span = F.min("first_year").alias("first_year"), F.max("last_year").alias("last_year")
+    at_venue = uses.groupBy("author", "venue", "key").agg(*span).groupBy("author", "venue").agg(F.count(F.lit(1)).alias("n"), *span)
+    published = at_venue.groupBy("author").agg(
+        F.max(F.when(F.col("venue").isNull(), F.col("n"))).alias("publications"), *span,
+        F.min(F.when(F.col("venue").isNotNull(), F.struct(-F.col("n"), "venue"))).getField("venue").alias("main_venue"))
+    homes = records.where("home").select(F.explode("authors").alias("author"), "urls").groupBy("author").agg(
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set("urls")))).alias("home_pages"))
+    pairs = pairs_in_lists(papers.select(F.col("id").alias("key"), F.col("authors").alias("members"))).select("a", "b").distinct()
     together = count_by_key(pairs.select(F.explode(F.array("a", "b")).alias("author")), "author").withColumnRenamed("n", "coauthors")
-    whole = people.join(published, "author", "left").join(together, "author", "left").join(main, "author", "left")
+    whole = published.join(homes, "author", "full").join(together, "author", "left")
     return whole.na.fill(0, ["publications", "coauthors"]).select(
-        "author", "publications", "coauthors", "first_year", "last_year", "main_venue", "home_pages")
+        "author", "publications", "coauthors", "first_year", "last_year", "main_venue",
+        F.coalesce("home_pages", F.array().cast("array<string>")).alias("home_pages"))
 
 
 def author_influence(spark: SparkSession, folder: str) -> DataFrame:

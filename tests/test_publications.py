@@ -17,7 +17,7 @@ from conftest import sorted_rows
 from pyspark.sql import functions as F
 
 from tagtally.functions.markup import decode_entities, element_values, plain_text
-from tagtally.operators.graph import connected_components, link_scores, pairs_in_groups, steps_from
+from tagtally.operators.graph import connected_components, link_scores, pairs_in_groups, pairs_in_lists, steps_from
 from tagtally.operators.records import attribute, record_texts
 from tagtally.plans import publications as pubs
 from tagtally.plans import scholars
@@ -255,6 +255,13 @@ def test_author_influence(spark, dump, authors):
     assert got.keys() == expected.keys() and all(abs(got[a] / s - 1) < 0.01 for a, s in expected.items())
 
 
+def test_lists_of_any_length_give_each_pair_once(spark):
+    lists = {0: [], 1: ["a"], 2: ["b", "a"], 3: ["é", "a", "z", "B"], 4: [f"n{i}" for i in range(23)], 5: [f"m{i}" for i in range(4)]}
+    got = pairs_in_lists(spark.createDataFrame(list(lists.items()), "key long, members array<string>"), block=4).collect()
+    expected = [(k, a, b) for k, names in lists.items() for a, b in combinations(sorted(names, key=str.encode), 2)]
+    assert sorted(map(tuple, got)) == sorted(expected)
+
+
 def test_scores_of_a_hub_a_chain_and_a_large_group(spark):
     groups = [*((0, i) for i in range(1, 200)), *((i, i + 1) for i in range(300, 340)), range(195, 305), (999,)]
     members = spark.createDataFrame([(k, m) for k, g in enumerate(groups) for m in g], "key long, member long")
