@@ -18,6 +18,8 @@ from tagtally.session import new_work_dir
 from tagtally.sources import fs
 
 TASK_ROWS = 250_000  # dump lines that one task sorts or groups
+SHUFFLE_ROWS = 1_000_000  # dump lines behind one part of a later shuffle, which moves fewer and shorter rows
+SHUFFLE_PARTS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 # What one task reads at most, of files and of shuffled rows, and Spark's own defaults for it.
 TASK_BYTES = {
@@ -58,10 +60,22 @@ def tasks_for(spark: SparkSession, rows: int) -> int:
     """The number of tasks for a shuffle of ``rows`` rows that are sorted or grouped.
 
     A task gets about ``TASK_ROWS`` rows, so its memory stays the same for
-    tables of any size; small tables still use every core."""
+    tables of any size; small tables still use every core.  What these tasks
+    make is shuffled again by later steps, so those are spread as well."""
+    spread_shuffles(spark, rows)
     return max(spark.sparkContext.defaultParallelism, -(-rows // TASK_ROWS))
 
 
+def spread_shuffles(spark: SparkSession, rows: int) -> None:
+    """Let shuffles start with a part for every ``SHUFFLE_ROWS`` rows of the table, if that is more than the session has.
+
+    With a fixed number of parts, each would grow with the table, and so would
+    the memory of the task that groups or joins it.  Spark merges small parts."""
+    parts = -(-rows // SHUFFLE_ROWS)
+    if parts > int(spark.conf.get(SHUFFLE_PARTS, None) or spark.conf.get("spark.sql.shuffle.partitions")):
+        spark.conf.set(SHUFFLE_PARTS, str(parts))
+
+
 def save(df: DataFrame, label: str = "saved") -> DataFrame:
     """Write ``df`` once as a Parquet table in a new folder of the shared
     checkpoint folder and return the table read back.
