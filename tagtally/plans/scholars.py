topic_experts: move publications of an author, not pairs of words and authors

Symptom: topic_experts shuffled more than six times what it reads.
Evidence: Over 0.10 GB of dump lines it wrote 635 MB of shuffle data; 374 MB were 14 million pairs of a word and an author, nearly all different, so counting them in part first saved little. Another 126 MB only brought together the records of one publication.
Fix: An author's publications now meet in one task, which merges records of one publication and counts the words there. The few authors on a large share of all publications are still counted over many tasks. Titles are taken apart once and saved.
Effect: at 1 GB of input CPU 2541 -> 1372 s, shuffle 7.00 -> 3.34 GB, spill 0.00 -> 0.00 GB, read 1.92 -> 3.57 GB, longest task 23 -> 6 s, peak JVM execution memory of a task 201 -> 185 MB; at 6 GB of input CPU 10499 -> 6172 s, shuffle 42.11 -> 20.99 GB, spill 0.00 -> 0.00 GB, read 11.52 -> 21.45 GB, longest task 17 -> 6 s, peak JVM execution memory of a task 470 -> 187 MB; with hot keys, at 1 GB of input CPU 1993 -> 1109 s, shuffle 7.00 -> 3.34 GB, spill 0.00 -> 0.00 GB, read 1.92 -> 3.57 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 201 -> 185 MB.

@@ -24,17 +24,29 @@ HOME_PAGE = "www"  # the record type of authors' home pages
 def topic_experts(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """(word, rank, author, n): the ``k`` authors with the most publications whose title has a word.
 
-    Ties go to the smaller name.  Words and authors are paired within each
-    publication, so only their pairs move, not every publication of a pair.  The ranking keeps ``k`` rows a word in each
-    task before the shuffle, so a word of every title is no burden."""
-    titled = publication_records(spark, folder, "author", "title").select(
-        "key", title_words().alias("words"), author_names().alias("authors"))
-    records = titled.where("size(words) > 0 and size(authors) > 0").groupBy("key").agg(F.collect_set(F.struct("words", "authors")).alias("records"))
-    pairs = F.flatten(F.transform("records", lambda r: F.flatten(F.transform(
-        r["words"], lambda w: F.transform(r["authors"], lambda a: F.struct(w.alias("word"), a.alias("author")))))))
-    counts = records.select(F.explode(F.array_distinct(pairs)).alias("use")).groupBy("use.word", "use.author").agg(F.count(F.lit(1)).alias("n"))
+    Ties go to the smaller name.  All publications of an author meet in one
+    task that counts their words, so a row moves for each publication of an
+    author and not for each of its words.  Authors on a large share of all
+    publications, of whom there can be only a few, are counted in many tasks.
+    The ranking keeps ``k`` rows a word in each task before the shuffle, so a
+    word of every title is no burden."""
+    # words are letters and digits, so spaces can part them; one text is shorter than an array
+    titled = tables.save(publication_records(spark, folder, "author", "title").select(
+        "key", F.array_join(title_words(), " ").alias("words"), author_names().alias("authors")), "titled")
+    uses = titled.where("words <> ''").select("key", "words", F.explode("authors").alias("author"))
+    # a summary of fixed size that holds every author with one in 200 uses or more
+    frequent, pairs = uses.agg(F.expr("approx_top_k(author, 200, 2000)"), F.sum(F.size(F.split("words", " ")))).first()
+    is_frequent = F.col("author").isin([x["item"] for x in frequent])
+
+    def counts(uses: DataFrame) -> DataFrame:
+        words = F.array_distinct(F.split(F.array_join(F.collect_set("words"), " "), " "))  # of all records of a publication
+        return uses.groupBy("author", "key").agg(words.alias("words")).select("author", F.explode("words").alias("word")).groupBy(
+            "author", "word").agg(F.count(F.lit(1)).alias("n"))
+
+    tasks = tables.tasks_for(spark, pairs or 0)
+    every = counts(uses.where(~is_frequent).repartition(tasks, "author")).union(counts(uses.where(is_frequent)))
     best = Window.partitionBy("word").orderBy(F.desc("n"), "author")
-    return counts.select("word", F.row_number().over(best).alias("rank"), "author", "n").where(F.col("rank") <= k)
+    return every.select("word", F.row_number().over(best).alias("rank"), "author", "n").where(F.col("rank") <= k)
 
 
 def author_profiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -223,6 +223,25 @@ def test_topic_experts(spark, dump, records):
     assert {tuple(r) for r in scholars.topic_experts(spark, dump[0]).collect()} == expected and expected
 
 
+def test_topic_experts_count_an_author_in_one_task_unless_frequent(spark, scratch):
+    """Made-up publications, some entered twice with other titles: one author on all of them and 400 on a few each."""
+    words, used, lines = ["ant", "bee", "cat", "dog", "elk"], defaultdict(set), []
+    for i in range(900):
+        key, people, title = f"k{i % 700}", ["Zoe", f"A{i % 400}"], [words[i % 5], words[i % 3], words[i // 700]]
+        lines += [f'<article key="{key}">', *(f"<author>{a}</author>" for a in people), f"<title>{' '.join(title)}</title>", "</article>"]
+        for word, author in ((w, a) for w in title for a in people):
+            used[word, author].add(key)
+    lines += ['<article key="no title">', "<author>Zoe</author>", "</article>", '<article key="no author">', "<title>ant</title>", "</article>"]
+    spark.createDataFrame([("/in/a.xml", 100 * i, DAY, x) for i, x in enumerate(lines)],
+                          "path string, byte_offset long, modified_at timestamp, line string").write.parquet(f"{scratch}/bib_lines.parquet")
+    spark.createDataFrame([("article", True)], "pub_type string, in_default boolean").write.parquet(f"{scratch}/pub_types.parquet")
+    best = {w: sorted((-len(keys), a) for (x, a), keys in used.items() if x == w)[:5] for w in words}
+    found = scholars.topic_experts(spark, scratch)
+    assert sorted_rows(found) == sorted((w, i, a, -n) for w in words for i, (n, a) in enumerate(best[w], 1))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Exchange hashpartitioning\(author#\d+, \d+\)", plan)  # whole authors move, not their words
+
+
 def test_author_profiles(spark, dump, records):
     expected = {}
     for name in {a for r in records for a in r["author"]} - {""}:
