@@ -16,22 +16,27 @@ from tagtally.sources import fs
 from tagtally.sources.tables import WorkTables
 
 BLOCK = 256        # members of a group that meet in one task
+TASK_PAIRS = 1_000_000  # pairs of lists that one task makes
 BASE_SCORE = 0.15  # what a member has without any link
 
 
-def pairs_in_groups(members: DataFrame, block: int = BLOCK) -> DataFrame:
+def pairs_in_groups(members: DataFrame, block: int = BLOCK, tasks: int | None = None) -> DataFrame:
     """(key, a, b) for every two different members of a key, ``a`` below ``b``.
 
     ``members`` holds distinct rows (key, member).  The members of a large key
     are dealt into blocks of about ``block``, and any two blocks meet in a row
-    of their own, so its pairs spread over many tasks."""
+    of their own, so its pairs spread over many tasks: over ``tasks``, if given,
+    else over as many as Spark makes of their bytes."""
     large = members.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks")).where("blocks > 1")
     dealt = (
         members.join(large, "key", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
         .withColumn("block", F.pmod(F.xxhash64("member"), "blocks").cast("int"))
         .select("key", "member", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+        .select("key", "member", "block", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"))
     )
-    meetings = dealt.groupBy("key", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two")).agg(
+    if tasks:
+        dealt = dealt.repartition(tasks, "key", "one", "two")
+    meetings = dealt.groupBy("key", "one", "two").agg(
         F.collect_list(F.struct("member", "block")).alias("all")).where(F.size("all") > 1)
     return (
         meetings.select("*", F.explode("all").alias("x")).select("key", "one", "two", "x", F.explode("all").alias("y"))
@@ -44,13 +49,19 @@ def pairs_in_lists(lists: DataFrame, block: int = BLOCK) -> DataFrame:
     """(key, a, b) for every two different members of a list, ``a`` below ``b``.
 
     ``lists`` holds rows (key, members), each key once and its members distinct.
-    The members of a list lie together already, so they are paired where they
-    are; only lists of more than ``block`` members are spread over many tasks."""
+    The members of a list lie together already, so a list is paired in one
+    task; only lists of more than ``block`` members are spread over many tasks.
+    Few bytes of lists can make very many pairs, so lists are dealt to tasks of
+    about ``TASK_PAIRS`` pairs: in tasks sized by bytes, a later step that
+    groups pairs would have to hold too many."""
     size = F.size("members")
-    first = lists.where(size.between(2, block)).select("key", F.sort_array("members").alias("members")).select(
+    pairs = (lists.where(size > 1).agg(F.sum(size.cast("long") * (size - 1))).first()[0] or 0) // 2
+    tasks = max(lists.sparkSession.sparkContext.defaultParallelism, -(-pairs // TASK_PAIRS))
+    first = lists.where(size.between(2, block)).repartition(tasks, "key").select("key", F.sort_array("members").alias("members")).select(
         "key", "members", F.posexplode("members").alias("place", "a"))
     near = first.select("key", "a", F.explode(F.slice("members", F.col("place") + 2, F.lit(block))).alias("b"))
-    return near.union(pairs_in_groups(lists.where(size > block).select("key", F.explode("members").alias("member")), block))
+    far = pairs_in_groups(lists.where(size > block).select("key", F.explode("members").alias("member")), block, tasks)
+    return near.union(far)
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from conftest import sorted_rows
 from pyspark.sql import functions as F
 
 from tagtally.functions.markup import decode_entities, element_values, plain_text
+from tagtally.operators import graph
 from tagtally.operators.graph import connected_components, link_scores, pairs_in_groups, pairs_in_lists, steps_from
 from tagtally.operators.records import attribute, record_texts
 from tagtally.plans import publications as pubs
@@ -281,6 +282,16 @@ def test_lists_of_any_length_give_each_pair_once(spark):
     assert sorted(map(tuple, got)) == sorted(expected)
 
 
+def test_lists_are_dealt_to_tasks_by_their_pairs(spark, monkeypatch):
+    monkeypatch.setattr(graph, "TASK_PAIRS", 500)
+    lists = spark.createDataFrame([(i, [f"n{j}" for j in range(20)]) for i in range(40)], "key long, members array<string>")
+    for block in (4, 100):  # above and below the length of the lists
+        made = pairs_in_lists(lists, block).groupBy(F.spark_partition_id()).count().collect()
+        assert sum(r["count"] for r in made) == 40 * 190
+        assert max(r["count"] for r in made) < 40 * 190 / 4
+    assert pairs_in_lists(lists.select("key", F.lit(None).cast("array<string>").alias("members"))).count() == 0
+
+
 def test_scores_of_a_hub_a_chain_and_a_large_group(spark):
     groups = [*((0, i) for i in range(1, 200)), *((i, i + 1) for i in range(300, 340)), range(195, 305), (999,)]
     members = spark.createDataFrame([(k, m) for k, g in enumerate(groups) for m in g], "key long, member long")
