op5_nearest_neighbours: let queries that visit the same vectors share the work

Symptom: op5_nearest_neighbours needs much CPU for a small table, nearly all of it in Python.
Evidence: Over 0.02 GB of vectors it took 1758 task seconds per GB, 1567 of them Python CPU. Each query walked the tree alone and copied the vectors of its leaves at every step, in the end nearly the whole block.
Fix: 64 queries search a block at the same time. Each still visits leaves in its own order and stops by its own test, but a leaf's vectors are multiplied with all queries due there at once. The best are scored again one by one, so scores and ties stay exactly as they were.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 175 -> 120 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.10 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 7450 -> 1557 s, shuffle 4.91 -> 4.91 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.02 GB, longest task 90 -> 20 s, peak JVM execution memory of a task 174 -> 174 MB; with hot keys, at 0.6 GB of input CPU 152 -> 105 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.10 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -7,12 +7,14 @@ block of candidates has a kd-tree over its projections.  A query visits the
 tree's leaves by projected distance, scores their vectors exactly, and stops
 when the chi-square test says that a better vector would have shown up with
 near certainty.  Queries are a stated part of the table and meet all rows in
-blocks of bounded size.
+blocks of bounded size, where several search at a time: each for itself, but
+those that visit the same leaf share the work on its vectors.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,7 @@ DIMENSIONS = 8   # of the projection; even
 BLOCK = 8192     # candidates with a kd-tree of their own
 QUERIES = 4096   # queries that meet a block in one task
 LEAF = 64
+TOGETHER = 64    # queries that search a block at the same time
 CERTAINTY = 0.99
 
 
@@ -64,26 +67,46 @@ class Block:
         self.low = np.array([points[x].min(axis=0) for x in leaves])
         self.high = np.array([points[x].max(axis=0) for x in leaves])
 
-    def nearest(self, own: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and inner products of the ``k`` best candidates found, ``own`` left out."""
-        point = query @ self.matrix[:-1]
-        far = (np.maximum(np.maximum(self.low - point, point - self.high), 0) ** 2).sum(axis=1)
-        order = np.argsort(far)
-        ids, scores = np.zeros(0, np.int64), np.zeros(0)
-        at, step = 0, 4
-        while at < len(order):
-            if len(ids) == k:
-                worst = max(self.longest + query @ query - 2 * scores[-1], 1e-12)
-                if chi_square(far[order[at]] / worst) >= CERTAINTY:
-                    break
-            rows = np.concatenate([np.arange(self.ends[i - 1] if i else 0, self.ends[i]) for i in order[at:at + step]])
-            rows = rows[self.ids[rows] != own]
-            ids = np.concatenate([ids, self.ids[rows]])
-            scores = np.concatenate([scores, np.einsum("ij,j->i", self.vectors[rows], query)])
-            best = np.lexsort((ids, -scores))[:k]
-            ids, scores = ids[best], scores[best]
+    def nearest(self, own: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each query, ids and inner products of the ``k`` best candidates found, its ``own`` id left out.
+
+        Each query visits leaves in its own order and stops by itself; queries
+        that are due at the same leaf score its vectors in one product."""
+        points = np.array([query @ self.matrix[:-1] for query in queries])[:, None]
+        far = (np.maximum(np.maximum(self.low - points, points - self.high), 0) ** 2).sum(axis=2)
+        order = np.argsort(far, axis=1)
+        turn = np.argsort(order, axis=1)
+        sizes = np.diff(self.ends, prepend=0)
+        starts = self.ends - sizes
+        asks, at_own = np.nonzero(self.ids == own[:, None])
+        own_leaf = np.searchsorted(self.ends, at_own, side="right")
+        scores = np.full((len(queries), len(sizes), sizes.max()), -np.inf)  # by query, turn and place in the leaf
+        top = np.full((len(queries), k), -np.inf)                           # the best so far, the k-th first
+        squares = np.einsum("ij,ij->i", queries, queries)
+        searching, at, step = np.arange(len(queries)), 0, 4
+        while at < len(sizes) and len(searching):
+            due = (turn[searching] >= at) & (turn[searching] < at + step)
+            for leaf in np.flatnonzero(due.any(axis=0)):
+                here = searching[due[:, leaf]]
+                scores[here, turn[here, leaf], :sizes[leaf]] = queries[here] @ self.vectors[starts[leaf]:self.ends[leaf]].T
+            scores[asks, turn[asks, own_leaf], at_own - starts[own_leaf]] = -np.inf
+            seen = np.hstack([top[searching], scores[searching, at:at + step].reshape(len(searching), -1)])
+            top[searching] = np.partition(seen, -k, axis=1)[:, -k:]
             at, step = at + step, step * 2
-        return ids, scores
+            if at < len(sizes):
+                last = top[searching, 0]
+                worst = np.maximum(self.longest + squares[searching] - 2 * last, 1e-12)
+                done = chi_square(far[searching, order[searching, at]] / worst) >= CERTAINTY
+                searching = searching[~done | np.isinf(last)]
+        # a product's last digits depend on its place in a matrix, so all that may be among the best are scored again alone
+        rounding = 4 * queries.shape[1] * np.finfo(float).eps * np.sqrt(self.longest * squares)
+        least = np.maximum(top[:, 0] - rounding, np.finfo(float).min)
+        for i, query in enumerate(queries):
+            turns, places = np.nonzero(scores[i] >= least[i])
+            rows = starts[order[i, turns]] + places
+            exact = np.einsum("ij,j->i", self.vectors[rows], query)
+            best = np.lexsort((self.ids[rows], -exact))[:k]
+            yield self.ids[rows[best]], exact[best]
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -117,9 +140,10 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20) -> Data
         if left.num_rows and right.num_rows:
             matrix = lambda t: t.column("v").combine_chunks().flatten().to_numpy().reshape(t.num_rows, -1)
             tree = Block(left.column("vec_id").to_numpy(), matrix(left), longest)
-            for own, query in zip(right.column("vec_id").to_numpy(), matrix(right)):
-                ids, scores = tree.nearest(own, query, k)
-                found.append((np.full(len(ids), own), ids, scores))
+            own, queries = right.column("vec_id").to_numpy(), matrix(right)
+            for at in range(0, len(own), TOGETHER):
+                some = slice(at, at + TOGETHER)
+                found += [(np.full(len(ids), x), ids, scores) for x, (ids, scores) in zip(own[some], tree.nearest(own[some], queries[some], k))]
         columns = [np.concatenate(x) for x in zip(*found)] or [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
         return pa.table(dict(zip(("query_id", "vec_id", "score"), columns)))
 

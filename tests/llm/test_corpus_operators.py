@@ -246,6 +246,24 @@ def test_neighbours(spark):
     assert neighbours.nearest_vectors(df.where("false"), df.where("false")).count() == 0
 
 
+def test_queries_find_the_same_together_as_alone():
+    """Vectors near a few centres, with copies, repeated ids and queries that are rows themselves."""
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(12, 24))[rng.integers(0, 12, 3000)] + rng.normal(size=(3000, 24)) * 0.02
+    vectors[::5] = vectors[0]
+    ids = rng.permutation(3000) // 2
+    tree = neighbours.Block(ids, vectors, (vectors**2).sum(axis=1).max())
+    together = list(tree.nearest(ids[:90], vectors[:90], 10))
+    for own, query, (found, scores) in zip(ids, vectors, together, strict=False):
+        (alone, alone_scores), = tree.nearest(np.array([own]), query[None], 10)
+        assert found.tolist() == alone.tolist() and scores.tolist() == alone_scores.tolist()
+        assert own not in found and sorted(zip(-scores, found)) == list(zip(-scores, found))
+        products = np.sort(np.einsum("ij,j->i", vectors[ids != own], query))[::-1][:10]
+        assert np.allclose(scores, products)
+    (few, _), = neighbours.Block(ids[:4], vectors[:4], 99.0).nearest(ids[:1], vectors[:1], 10)
+    assert set(few) == set(ids[:4]) - {ids[0]}
+
+
 def test_benchmark_items_in_documents(spark, docs, none):
     rng = random.Random(9)
     items = [sentence(rng, n) for n in (20, 40, 6, 3)]
