op5_nearest_neighbours: find the usual length and the longest vector in one reading

Symptom: op5_nearest_neighbours read and checked all vectors twice before the search began.
Evidence: One reading found the usual number of components, another counted those vectors and found the longest. The tool counted 256,410 rows read for 51,282 vectors, and 192 JVM CPU seconds per GB.
Fix: One aggregate by number of components gives all three figures. Two equally frequent lengths are still settled for the shorter one, which a new test holds.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 175 -> 120 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.10 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 7450 -> 1557 s, shuffle 4.91 -> 4.91 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.02 GB, longest task 90 -> 20 s, peak JVM execution memory of a task 174 -> 174 MB; with hot keys, at 0.6 GB of input CPU 152 -> 105 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.10 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -124,10 +124,10 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20) -> Data
     finite take no part, nor do those of another length than most of
     ``vectors``.  A query never finds rows with its own id; ties go to the
     smaller id."""
-    usual = usable(vectors).agg(F.mode(F.size("v"), True)).first()[0] or 0
-    rows, asked = (usable(table).where(F.size("v") == usual) for table in (vectors, queries))
     squares = F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x)
-    count, longest = rows.agg(F.count(F.lit(1)), F.max(squares)).first()
+    sizes = usable(vectors).groupBy(F.size("v").alias("size")).agg(F.count(F.lit(1)).alias("n"), F.max(squares))
+    usual, count, longest = sizes.orderBy(F.desc("n"), "size").first() or (0, 0, None)
+    rows, asked = (usable(table).where(F.size("v") == usual) for table in (vectors, queries))
     blocks, parts = -(-count // BLOCK) or 1, -(-asked.count() // QUERIES) or 1
     block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block")
     part = F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(parts)).cast("int").alias("part")

@@ -246,6 +246,12 @@ def test_neighbours(spark):
     assert neighbours.nearest_vectors(df.where("false"), df.where("false")).count() == 0
 
 
+def test_vectors_of_the_shorter_length_count_if_two_are_as_frequent(spark):
+    rows = [(1, [1.0, 0.0, 0.0]), (2, [0.0, 1.0, 0.0]), (3, [1.0, 1.0]), (4, [2.0, 0.0]), (5, [0.0, 0.0, 0.0]), (6, None)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    assert sorted(map(tuple, neighbours.nearest_vectors(df, df).collect())) == [(3, 1, 4, 2.0), (4, 1, 3, 2.0)]
+
+
 def test_queries_find_the_same_together_as_alone():
     """Vectors near a few centres, with copies, repeated ids and queries that are rows themselves."""
     rng = np.random.default_rng(4)
